@@ -228,25 +228,30 @@ def upbit_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.normalized_candles(classified_frames(spark, data_dir), "upbit")
 
 
-def publish_normalized(classified: DataFrame, out_dir: str) -> None:
-    """Publish one normalisation run in a single pass over the frames.
+def publishable(classified: DataFrame) -> DataFrame:
+    """Rows to publish from classified frames, tagged with their destination.
 
-    Tick and candle records (``key`` = market, ``value`` = record JSON) and the
-    quarantined frames land in one table partitioned by destination:
-    ``market-ticker``, ``market-candle-1s`` and ``quarantine``.
+    Tick and candle records (``key`` = market, ``value`` = record JSON) go to
+    ``market-ticker`` and ``market-candle-1s``; rejected frames, with payload
+    and reason, to ``quarantine``. Dropped frames give no row.
     """
     from spikewatch.schemas import CANDLE_COLUMNS, TICK_COLUMNS
     kind = F.col("kind")
     tick_value = F.to_json(F.struct(*TICK_COLUMNS), {"ignoreNullFields": "false"})
     candle_value = F.to_json(F.struct(*CANDLE_COLUMNS), {"ignoreNullFields": "false"})
-    rows = classified.filter(kind.isNotNull() | F.col("reject_reason").isNotNull()).select(
+    return classified.filter(kind.isNotNull() | F.col("reject_reason").isNotNull()).select(
         F.when(kind == "tick", F.lit("market-ticker")).when(kind == "candle", F.lit("market-candle-1s"))
         .otherwise(F.lit("quarantine")).alias("destination"),
         "frame_id",
         F.when(kind.isNotNull(), F.col("market").cast("binary")).alias("key"),
         F.when(kind == "tick", tick_value).when(kind == "candle", candle_value).cast("binary").alias("value"),
         "feed", F.when(kind.isNull(), F.col("payload")).alias("payload"), "reject_reason")
-    rows.write.mode("overwrite").partitionBy("destination").parquet(out_dir)
+
+
+def publish_normalized(classified: DataFrame, out_dir: str) -> None:
+    """Publish one normalisation run in a single pass over the frames, as one
+    table partitioned by destination (see :func:`publishable`)."""
+    publishable(classified).write.mode("overwrite").partitionBy("destination").parquet(out_dir)
 
 
 def normalize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
