@@ -25,21 +25,35 @@ def utf8_text(binary: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_object(text: Column, fields: list[tuple[str, T.DataType]]) -> tuple[Column, Column]:
-    """Parse JSON text into a struct of ``fields`` and tell whether it is an object.
+def json_struct(text: Column, fields: list[tuple[str, T.DataType]]) -> Column:
+    """Parse JSON text into a struct of ``fields`` (plus a corrupt-record flag).
 
-    Returns ``(struct, is_object)``. ``is_object`` is false for NULL, invalid or
-    cut-off JSON and for JSON that is not an object. The second, lenient parse
-    only runs for the rare records the typed parse flags.
+    Fields are matched by exact name; a field of the wrong kind is NULL on its
+    own while the other fields keep their values.
     """
     schema = T.StructType([T.StructField(n, t) for n, t in fields] + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, schema, _OPTIONS)
+    return F.from_json(text, schema, _OPTIONS)
+
+
+def is_json_object(parsed: Column, text: Column) -> Column:
+    """Whether ``text`` is a well-formed JSON object, given its parse ``parsed``.
+
+    False for NULL, invalid or cut-off JSON and for JSON that is not an object.
+    A record the typed parse flags may still be a well-formed object whose
+    fields have the wrong kinds; only those rare records are parsed again,
+    leniently, to tell the two apart.
+    """
     well_formed = F.from_json(text, _PROBE, _OPTIONS)[CORRUPT].isNull()
-    is_object = F.coalesce(
+    return F.coalesce(
         parsed.isNotNull() & F.when(parsed[CORRUPT].isNull(), F.lit(True)).otherwise(well_formed),
         F.lit(False),
     )
-    return parsed, is_object
+
+
+def parse_object(text: Column, fields: list[tuple[str, T.DataType]]) -> tuple[Column, Column]:
+    """``(struct, is_object)`` of JSON text, as two expressions over the text."""
+    parsed = json_struct(text, fields)
+    return parsed, is_json_object(parsed, text)
 
 
 def finite(x: Column) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spikewatch.functions import finite, market_base, millis_ts, parse_object, utf8_text
+from spikewatch.functions import finite, market_base, millis_ts, utf8_text
+from spikewatch.functions.jsonfields import is_json_object, json_struct
 from spikewatch.schemas import CANDLE_FIELDS, TICK_FIELDS
 
 
@@ -27,9 +28,18 @@ def _typed(parsed, fields):
     return cols
 
 
-def _parsed(records: DataFrame, fields):
-    parsed, is_object = parse_object(utf8_text(F.col("value")), fields)
-    return records.select(F.col("offset").alias("seq"), parsed.alias("d"), is_object.alias("is_object"))
+def _parsed(records: DataFrame, fields, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each record parsed once, with ``is_object`` telling whether it is a JSON object.
+
+    The parsed struct comes out of a one-row ``inline``, so later filters and
+    columns read its fields instead of re-running the parser: without it the
+    optimizer pushes each filter below the projection and parses every record
+    once per condition.
+    """
+    text = utf8_text(F.col("value"))
+    rows = records.select(F.col("offset").alias("seq"), "value", *keep,
+                          F.inline(F.array(F.struct(json_struct(text, fields).alias("d")))))
+    return rows.withColumn("is_object", is_json_object(F.col("d"), utf8_text(F.col("value"))))
 
 
 def decode_ticks(records: DataFrame) -> DataFrame:
@@ -74,10 +84,10 @@ def undecodable(records: DataFrame, log: str, fields) -> DataFrame:
     only the rejected rows are kept.
     """
     time_field = "event_time_ms" if ("event_time_ms", T.LongType()) in fields else "timestamp"
-    parsed, is_object = parse_object(utf8_text(F.col("value")), fields)
-    reason = (F.when(~is_object, F.lit("not_json"))
-              .when(millis_ts(parsed[time_field]).isNull(), F.lit("no_event_time")))
-    return (records.select(F.lit(log).alias("log"), "offset", reason.alias("reason"),
-                           F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
-                           F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
+    p = _parsed(records.select("offset", "key", "value"), fields, keep=("key",))
+    reason = (F.when(~F.col("is_object"), F.lit("not_json"))
+              .when(millis_ts(F.col("d")[time_field]).isNull(), F.lit("no_event_time")))
+    return (p.select(F.lit(log).alias("log"), F.col("seq").alias("offset"), reason.alias("reason"),
+                     F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
+                     F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
             .filter(F.col("reason").isNotNull()))
