@@ -31,34 +31,36 @@ def epoch_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_millis(ts) / DAY_MS).cast("int"))
 
 
-def _clock(ms_of_day: Column) -> Column:
-    return F.format_string(
-        "%02d:%02d:%02d",
-        (ms_of_day / 3_600_000).cast("int"),
-        (F.pmod(ms_of_day, F.lit(3_600_000)) / 60_000).cast("int"),
-        (F.pmod(ms_of_day, F.lit(60_000)) / 1000).cast("int"),
-    )
-
-
-def iso_utc(ms: Column) -> Column:
-    """ISO-8601 UTC text of an epoch-millisecond instant.
+def iso_utc_sql(ms: str) -> str:
+    """ISO-8601 UTC text of an epoch-millisecond instant, as SQL.
 
     ``yyyy-MM-ddTHH:mm:ss``, then ``.`` and six fraction digits only when the
     millisecond part is non-zero, then ``+00:00``, the way Python's
     ``datetime.isoformat`` writes an aware UTC time.
     """
-    valid = ms.between(MIN_MS, MAX_MS)
-    day = F.floor(ms / DAY_MS)
-    of_day = ms - day * DAY_MS
-    frac = F.pmod(ms, F.lit(1000))
-    text = F.concat(
-        F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"), F.lit("T"), _clock(of_day),
-        F.when(frac != 0, F.concat(F.lit("."), F.lpad((frac * 1000).cast("string"), 6, "0"))).otherwise(F.lit("")),
-        F.lit("+00:00"),
+    day = f"floor({ms} / {DAY_MS})"
+    of_day = f"({ms} - {day} * {DAY_MS})"
+    frac = f"pmod({ms}, 1000)"
+    return (
+        f"(CASE WHEN {ms} BETWEEN {MIN_MS} AND {MAX_MS} THEN concat("
+        f"date_format(date_from_unix_date(CAST({day} AS INT)), 'yyyy-MM-dd'), 'T', "
+        f"format_string('%02d:%02d:%02d', CAST({of_day} DIV 3600000 AS INT), "
+        f"CAST(pmod({of_day}, 3600000) DIV 60000 AS INT), CAST(pmod({of_day}, 60000) DIV 1000 AS INT)), "
+        f"CASE WHEN {frac} <> 0 THEN concat('.', lpad(CAST({frac} * 1000 AS STRING), 6, '0')) ELSE '' END, "
+        f"'+00:00') END)"
     )
-    return F.when(valid, text)
 
 
-def iso_utc_minute(ms: Column) -> Column:
-    """ISO-8601 UTC text of the instant floored to its minute."""
-    return iso_utc(floor_ms(ms, 60_000))
+def iso_utc_minute_sql(ms: str) -> str:
+    """ISO-8601 UTC text of the instant floored to its minute, as SQL."""
+    return iso_utc_sql(f"({ms} - pmod({ms}, 60000))")
+
+
+def iso_utc(ms: str) -> Column:
+    """ISO-8601 UTC text of the epoch milliseconds in column ``ms``."""
+    return F.expr(iso_utc_sql(ms))
+
+
+def iso_utc_minute(ms: str) -> Column:
+    """ISO-8601 UTC text of the minute of the epoch milliseconds in column ``ms``."""
+    return F.expr(iso_utc_minute_sql(ms))

@@ -26,7 +26,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions import binance_asset, binance_quote, iso_utc, iso_utc_minute, upbit_asset
+from spikewatch.functions.symbols import (
+    binance_asset_sql, binance_market_sql, binance_quote_sql, upbit_asset_sql, upbit_quote_sql,
+)
+from spikewatch.functions.timefmt import iso_utc_minute_sql, iso_utc_sql
 
 _OBJECT_PROBE = "struct<_object_probe:variant>"
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -50,28 +53,10 @@ UNIFIED_OUT = ["frame_id", "kind", "exchange", "market", "asset", "price", "acc_
                "trade_price", "candle_acc_trade_volume", "candle_acc_trade_price", "timestamp"]
 
 
-def _get(msg: Column, path: str, dtype: str) -> Column:
-    return F.try_variant_get(msg, "$." + path, dtype)
-
-
-def _is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", _OBJECT_PROBE).isNotNull()
-
-
 def _col(path: str) -> str:
     return "f_" + path.replace(".", "_")
 
 
-def _number_ok(field: Column, null_ok: bool) -> Column:
-    """A JSON number, or a string holding a finite decimal number."""
-    kind = F.schema_of_variant(field)
-    value = F.try_variant_get(field, "$", "double")
-    ok = (kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL") | (kind == "STRING")) & (F.abs(value) < float("inf"))
-    if null_ok:
-        ok = ok | F.is_variant_null(field)
-    return F.coalesce(ok, F.lit(False))
-
-
 def _all_paths() -> list[str]:
     seen: dict[str, None] = {}
     for texts, numbers, nullable in REQUIRED.values():
@@ -80,6 +65,25 @@ def _all_paths() -> list[str]:
     return list(seen)
 
 
+def _get(v: str, path: str, dtype: str) -> str:
+    return f"try_variant_get({v}, '$.{path}', '{dtype}')"
+
+
+def _is_object(v: str) -> str:
+    return f"(try_variant_get({v}, '$', '{_OBJECT_PROBE}') IS NOT NULL)"
+
+
+def _number_ok(field: str, null_ok: bool) -> str:
+    """A JSON number, or a string holding a finite decimal number."""
+    kinds = ", ".join(f"'{k}'" for k in _NUMBER_KINDS)
+    kind = f"schema_of_variant({field})"
+    ok = (f"(({kind} IN ({kinds}) OR startswith({kind}, 'DECIMAL') OR {kind} = 'STRING') "
+          f"AND abs(try_variant_get({field}, '$', 'double')) < double('inf'))")
+    if null_ok:
+        ok = f"({ok} OR is_variant_null({field}))"
+    return f"coalesce({ok}, false)"
+
+
 def classify_frames(frames: DataFrame) -> DataFrame:
     """Every frame with its route, reject reason, outcome and canonical columns.
 
@@ -89,106 +93,92 @@ def classify_frames(frames: DataFrame) -> DataFrame:
 
     The work is staged so each JSON path is looked up once per frame: parse,
     unwrap, extract the fields, then route, check and emit from flat columns.
+    Columns are written as SQL expressions, so a wide projection costs one call
+    to build rather than one per operator.
     """
     paths = _all_paths()
-    v = F.try_parse_json(F.col("payload"))
-    parsed = frames.select("frame_id", "feed", "payload", v.alias("v"))
-    is_obj = _is_object(F.col("v"))
-    data = _get(F.col("v"), "data", "variant")
-    wrapped = F.coalesce((F.col("feed") == "binance") & is_obj & _is_object(data), F.lit(False))
-    unwrapped = parsed.select("frame_id", "feed", "payload", F.col("v").isNull().alias("bad_json"),
-                              F.coalesce(is_obj, F.lit(False)).alias("is_obj"), wrapped.alias("wrapped"),
-                              F.when(wrapped, data).otherwise(F.col("v")).alias("msg"))
-    m = F.col("msg")
+    parsed = frames.selectExpr("frame_id", "feed", "payload", "try_parse_json(payload) AS v")
+    data = _get("v", "data", "variant")
+    wrapped = f"coalesce(feed = 'binance' AND {_is_object('v')} AND {_is_object(data)}, false)"
+    unwrapped = parsed.selectExpr(
+        "frame_id", "feed", "payload", "v IS NULL AS bad_json", f"coalesce({_is_object('v')}, false) AS is_obj",
+        f"{wrapped} AS wrapped", f"CASE WHEN {wrapped} THEN {data} ELSE v END AS msg")
     # The looked-up fields come out of a one-row inline. Filters on anything
     # derived from them (accepted, kind, reason) are then evaluated over these
     # columns instead of being pushed down and re-derived from the JSON text
     # once per use, which would parse each frame hundreds of times.
-    extracted = F.struct(_get(m, "e", "string").alias("e"), _get(m, "type", "string").alias("msg_type"),
-                         *[_get(m, p, "variant").alias(_col(p)) for p in paths])
-    fields = unwrapped.select("frame_id", "feed", "payload", "bad_json", "is_obj", "wrapped",
-                              F.inline(F.array(extracted)))
-
-    feed = F.col("feed")
-    binance, upbit = feed == "binance", feed == "upbit"
-    e, typ = F.col("e"), F.col("msg_type")
-    route = (F.when(F.col("bad_json"), F.lit("bad_json"))
-             .when(~F.col("is_obj"), F.lit("not_object"))
-             .when(binance & (e == "24hrTicker"), F.lit("tick"))
-             .when(binance & (e == "kline"), F.lit("candle"))
-             .when(upbit & (typ == "ticker"), F.lit("tick"))
-             .when(upbit & (typ == "candle.1s"), F.lit("candle"))
-             .otherwise(F.lit("unknown")))
+    lookups = [f"'e', {_get('msg', 'e', 'string')}", f"'msg_type', {_get('msg', 'type', 'string')}"]
+    lookups += [f"'{_col(p)}', {_get('msg', p, 'variant')}" for p in paths]
+    fields = unwrapped.selectExpr("frame_id", "feed", "payload", "bad_json", "is_obj", "wrapped",
+                                  f"inline(array(named_struct({', '.join(lookups)})))")
+
+    route = ("CASE WHEN bad_json THEN 'bad_json' WHEN NOT is_obj THEN 'not_object' "
+             "WHEN feed = 'binance' AND e = '24hrTicker' THEN 'tick' WHEN feed = 'binance' AND e = 'kline' THEN 'candle' "
+             "WHEN feed = 'upbit' AND msg_type = 'ticker' THEN 'tick' "
+             "WHEN feed = 'upbit' AND msg_type = 'candle.1s' THEN 'candle' ELSE 'unknown' END")
     nullable_paths = {p for _, _, nl in REQUIRED.values() for p in nl}
     number_paths = {p for _, nums, _ in REQUIRED.values() for p in nums}
-    checks = {"route": route}
-    for p in number_paths | nullable_paths:
-        checks["ok_" + _col(p)] = _number_ok(F.col(_col(p)), False)
+    checks = [f"{route} AS route"]
+    for p in sorted(number_paths | nullable_paths):
+        checks.append(f"{_number_ok(_col(p), False)} AS ok_{_col(p)}")
         if p in nullable_paths:
-            checks["okn_" + _col(p)] = _number_ok(F.col(_col(p)), True)
-        checks["d_" + _col(p)] = F.try_variant_get(F.col(_col(p)), "$", "double")
+            checks.append(f"{_number_ok(_col(p), True)} AS okn_{_col(p)}")
+        checks.append(f"try_variant_get({_col(p)}, '$', 'double') AS d_{_col(p)}")
     for p in ("s", "code", "k.i"):
-        checks["s_" + _col(p)] = F.try_variant_get(F.col(_col(p)), "$", "string")
-    checked = fields.withColumns(checks)
+        checks.append(f"try_variant_get({_col(p)}, '$', 'string') AS s_{_col(p)}")
+    keep = ["frame_id", "feed", "payload", "wrapped", "e", "msg_type"] + [_col(p) for p in paths]
+    checked = fields.selectExpr(*keep, *checks)
 
-    r = F.col("route")
-    reason = F.when(r == "bad_json", F.lit("bad_json"))
+    reason = ["CASE WHEN route = 'bad_json' THEN 'bad_json'"]
     for (fd, rt), (texts, numbers, nullable) in REQUIRED.items():
-        here = (feed == fd) & (r == rt)
-        missing = F.lit(False)
-        for p in texts + numbers + nullable:
-            missing = missing | F.col(_col(p)).isNull()
-        bad = F.lit(False)
-        for p in numbers:
-            bad = bad | ~F.col("ok_" + _col(p))
-        for p in nullable:
-            bad = bad | ~F.col("okn_" + _col(p))
-        reason = reason.when(here & missing, F.lit("missing_field")).when(here & bad, F.lit("bad_number"))
-    code = F.col("s_f_code")
-    reason = reason.when(upbit & r.isin("tick", "candle") & ~F.coalesce(code.contains("-"), F.lit(False)),
-                         F.lit("bad_symbol"))
-    accepted = r.isin("tick", "candle") & reason.isNull()
+        here = f"feed = '{fd}' AND route = '{rt}'"
+        missing = " OR ".join(f"{_col(p)} IS NULL" for p in texts + numbers + nullable)
+        bad = " OR ".join([f"NOT ok_{_col(p)}" for p in numbers] + [f"NOT okn_{_col(p)}" for p in nullable])
+        reason.append(f"WHEN {here} AND ({missing}) THEN 'missing_field' WHEN {here} AND ({bad}) THEN 'bad_number'")
+    reason.append("WHEN feed = 'upbit' AND route IN ('tick', 'candle') AND NOT coalesce(contains(s_f_code, '-'), false) "
+                  "THEN 'bad_symbol' END")
+    reason_sql = " ".join(reason)
     # The verdict also comes out of a one-row inline, so that later filters on
     # it (accepted records of one kind, quarantined frames) stay plain column
     # tests and are not rewritten into the whole chain of checks.
-    verdict = F.struct(r.alias("route_"), reason.alias("reject_reason"), F.when(accepted, r).alias("kind"))
-    judged = checked.select(*checked.columns, F.inline(F.array(verdict))).drop("route").withColumnRenamed(
-        "route_", "route")
-
-    # Canonical columns, filled for accepted frames only.
-    kind = F.col("kind")
-    s = F.col("s_f_s")
-    tick, candle = kind == "tick", kind == "candle"
-    b_tick, b_candle, u_tick, u_candle = tick & binance, candle & binance, tick & upbit, candle & upbit
-    d = lambda p: F.col("d_" + _col(p))
-    b_any, u_any = kind.isNotNull() & binance, kind.isNotNull() & upbit
-    event_ms = F.when(b_any, d("E").cast("long")).when(u_any, d("timestamp").cast("long"))
-    out = judged.withColumn("event_ms", event_ms)
-    ems = F.col("event_ms")
-    cols = {
-        "outcome": F.coalesce(kind, F.col("reject_reason"), F.lit("dropped")),
-        "symbol": F.when(b_any, s).when(u_any, code),
-        "exchange": F.when(kind.isNotNull(), feed),
-        "market": F.when(b_any, F.concat(binance_quote(s), F.lit("-"), binance_asset(s))).when(u_any, code),
-        "asset": F.when(b_any, binance_asset(s)).when(u_any, upbit_asset(code)),
-        "price": F.when(b_tick, d("c")).when(u_tick, d("trade_price")),
-        "acc_vol_24h": F.when(b_tick, d("v")).when(u_tick, d("acc_trade_volume_24h")),
-        "signed_change_rate": F.when(b_tick, d("P") / F.lit(100.0)).when(u_tick, d("signed_change_rate")),
-        "event_time_ms": F.when(tick, ems),
-        "event_time": F.when(tick, iso_utc(ems)),
-        "minute_ts": F.when(tick, iso_utc_minute(ems)),
-        "type": F.when(b_candle, F.concat(F.lit("kline."), F.col("s_f_k_i"))).when(u_candle, typ),
-        "opening_price": F.when(b_candle, d("k.o")).when(u_candle, d("opening_price")),
-        "high_price": F.when(b_candle, d("k.h")).when(u_candle, d("high_price")),
-        "low_price": F.when(b_candle, d("k.l")).when(u_candle, d("low_price")),
-        "trade_price": F.when(b_candle, d("k.c")).when(u_candle, d("trade_price")),
-        "candle_acc_trade_volume": F.when(b_candle, d("k.v")).when(u_candle, d("candle_acc_trade_volume")),
-        "candle_acc_trade_price": F.when(b_candle, d("k.q")).when(u_candle, d("candle_acc_trade_price")),
-        "timestamp": ems,
-    }
-    out = out.withColumns(cols)
-    return out.select("frame_id", "feed", "payload", "route", "wrapped", "reject_reason", "outcome", "kind",
-                      "symbol", *[c for c in UNIFIED_OUT if c not in ("frame_id", "kind")])
+    verdict = (f"inline(array(named_struct('route_', route, 'reject_reason', {reason_sql}, "
+               f"'kind', CASE WHEN route IN ('tick', 'candle') AND ({reason_sql}) IS NULL THEN route END)))")
+    judged = checked.selectExpr(*[c for c in checked.columns if c != "route"], verdict)
+
+    def d(p):
+        return f"d_{_col(p)}"
+    b_tick, b_candle = "kind = 'tick' AND feed = 'binance'", "kind = 'candle' AND feed = 'binance'"
+    u_tick, u_candle = "kind = 'tick' AND feed = 'upbit'", "kind = 'candle' AND feed = 'upbit'"
+    b_any, u_any = "kind IS NOT NULL AND feed = 'binance'", "kind IS NOT NULL AND feed = 'upbit'"
+    with_ms = judged.selectExpr(
+        "*", f"CASE WHEN {b_any} THEN CAST({d('E')} AS BIGINT) WHEN {u_any} THEN CAST({d('timestamp')} AS BIGINT) "
+             "END AS event_ms")
+
+    def pick(b_cond, b_expr, u_cond, u_expr, name):
+        return f"CASE WHEN {b_cond} THEN {b_expr} WHEN {u_cond} THEN {u_expr} END AS {name}"
+    out = with_ms.selectExpr(
+        "frame_id", "feed", "payload", "route_ AS route", "wrapped", "reject_reason",
+        "coalesce(kind, reject_reason, 'dropped') AS outcome", "kind",
+        pick(b_any, "s_f_s", u_any, "s_f_code", "symbol"),
+        "CASE WHEN kind IS NOT NULL THEN feed END AS exchange",
+        pick(b_any, binance_market_sql("s_f_s"), u_any, "s_f_code", "market"),
+        pick(b_any, binance_asset_sql("s_f_s"), u_any, upbit_asset_sql("s_f_code"), "asset"),
+        pick(b_tick, d("c"), u_tick, d("trade_price"), "price"),
+        pick(b_tick, d("v"), u_tick, d("acc_trade_volume_24h"), "acc_vol_24h"),
+        pick(b_tick, f"{d('P')} / 100.0D", u_tick, d("signed_change_rate"), "signed_change_rate"),
+        "CASE WHEN kind = 'tick' THEN event_ms END AS event_time_ms",
+        f"CASE WHEN kind = 'tick' THEN {iso_utc_sql('event_ms')} END AS event_time",
+        f"CASE WHEN kind = 'tick' THEN {iso_utc_minute_sql('event_ms')} END AS minute_ts",
+        pick(b_candle, "concat('kline.', s_f_k_i)", u_candle, "msg_type", "type"),
+        pick(b_candle, d("k.o"), u_candle, d("opening_price"), "opening_price"),
+        pick(b_candle, d("k.h"), u_candle, d("high_price"), "high_price"),
+        pick(b_candle, d("k.l"), u_candle, d("low_price"), "low_price"),
+        pick(b_candle, d("k.c"), u_candle, d("trade_price"), "trade_price"),
+        pick(b_candle, d("k.v"), u_candle, d("candle_acc_trade_volume"), "candle_acc_trade_volume"),
+        pick(b_candle, d("k.q"), u_candle, d("candle_acc_trade_price"), "candle_acc_trade_price"),
+        "event_ms AS timestamp",
+    )
+    return out
 
 
 def route_frames(classified: DataFrame) -> DataFrame:
@@ -224,12 +214,13 @@ def normalize_feeds(classified: DataFrame) -> DataFrame:
 def canonical_symbols(classified: DataFrame) -> DataFrame:
     """Each (exchange, symbol) of accepted frames with its market, quote and asset."""
     counts = accepted_records(classified).groupBy("exchange", "symbol").agg(F.count(F.lit(1)).alias("frame_count"))
-    sym, binance = F.col("symbol"), F.col("exchange") == "binance"
-    quote = F.when(binance, binance_quote(sym)).otherwise(F.get(F.split(sym, "-", -1), 0))
-    asset = F.when(binance, binance_asset(sym)).otherwise(upbit_asset(sym))
-    market = F.when(binance, F.concat(quote, F.lit("-"), asset)).otherwise(sym)
-    return counts.select("exchange", "symbol", market.alias("market"), quote.alias("quote"),
-                         asset.alias("asset"), "frame_count")
+    binance = "exchange = 'binance'"
+    return counts.selectExpr(
+        "exchange", "symbol",
+        f"CASE WHEN {binance} THEN {binance_market_sql('symbol')} ELSE symbol END AS market",
+        f"CASE WHEN {binance} THEN {binance_quote_sql('symbol')} ELSE {upbit_quote_sql('symbol')} END AS quote",
+        f"CASE WHEN {binance} THEN {binance_asset_sql('symbol')} ELSE {upbit_asset_sql('symbol')} END AS asset",
+        "frame_count")
 
 
 def subscribed_records(classified: DataFrame, subscriptions: DataFrame) -> DataFrame:
