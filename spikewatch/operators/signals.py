@@ -48,7 +48,12 @@ def _ticks_and_candles(ticks: DataFrame, candles: DataFrame, keys, exchange: str
     tick_ok = F.col("event_ts").isNotNull()
     if need_price:
         tick_ok = tick_ok & F.col("price").isNotNull()
+    # Candles meet bars by SQL equality, so a candle with a NULL key never
+    # contributes volume; dropping it here keeps the single aggregation
+    # equivalent to the equality join.
     candle_ok = F.col("event_ts").isNotNull()
+    for k in keys:
+        candle_ok = candle_ok & F.col(k).isNotNull()
     if exchange is not None:
         tick_ok = tick_ok & (F.col("exchange") == exchange)
         candle_ok = candle_ok & (F.col("exchange") == exchange)
@@ -135,6 +140,14 @@ def volume_confirm(candles: DataFrame, keys=PAIR_KEYS, seconds: int = 10, share:
                         F.coalesce("baseline_vol_1m", F.lit(0.0)).alias("baseline_vol_1m"),
                         F.coalesce("baseline_notional_1m", F.lit(0.0)).alias("baseline_notional_1m"),
                         F.inline("bars"))
+    # The baseline is looked up by SQL equality: a bar with a NULL key finds none.
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    out = out.withColumns({
+        "baseline_vol_1m": F.when(keyed, F.col("baseline_vol_1m")).otherwise(F.lit(0.0)),
+        "baseline_notional_1m": F.when(keyed, F.col("baseline_notional_1m")).otherwise(F.lit(0.0)),
+    })
     out = out.withColumn("volume_confirm", _confirm(share))
     return out.select(*keys, "minute_ts", "window_start", "window_end", "vol_10s", "notional_10s",
                       "baseline_vol_1m", "baseline_notional_1m", "volume_confirm")
@@ -154,6 +167,9 @@ def minute_pairs(ticks: DataFrame, candles: DataFrame, keys=PAIR_KEYS, seconds:
     window, so the watermark carries through both stateful steps.
     """
     rows = _ticks_and_candles(ticks, candles, keys, None, need_price=False)
+    # Bars pair by SQL equality of their keys: a bar with a NULL key pairs with nothing.
+    for k in keys:
+        rows = rows.filter(F.col(k).isNotNull())
     rows = rows.withColumn("window", tumbling(seconds))
     is_tick = F.col("is_tick")
     bars = rows.groupBy(*keys, "window").agg(
