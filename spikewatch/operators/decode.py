@@ -42,22 +42,26 @@ def _parsed(records: DataFrame, fields, keep: tuple[str, ...] = ()) -> DataFrame
     return rows.withColumn("is_object", is_json_object(F.col("d"), utf8_text(F.col("value"))))
 
 
-def decode_ticks(records: DataFrame) -> DataFrame:
-    """Tick-topic records (``offset``, ``value``) to typed tick rows."""
-    p = _parsed(records, TICK_FIELDS).filter("is_object")
-    return p.select("seq", *_typed(F.col("d"), TICK_FIELDS)).withColumn("event_ts", millis_ts(F.col("event_time_ms")))
+def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tick-topic records (``offset``, ``value``) to typed tick rows.
+
+    ``keep`` names record columns (such as ``log_time``) to carry along.
+    """
+    p = _parsed(records, TICK_FIELDS, keep).filter("is_object")
+    return (p.select("seq", *_typed(F.col("d"), TICK_FIELDS), *keep)
+            .withColumn("event_ts", millis_ts(F.col("event_time_ms"))))
 
 
-def decode_candles(records: DataFrame) -> DataFrame:
+def decode_candles(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Candle-topic records to typed candle rows.
 
     The asset is the base of the market (the text after its first ``-``), so a
     binance candle published with the quote glued onto the asset (``BTCUSDC``)
     still meets the ticks of its market.
     """
-    p = _parsed(records, CANDLE_FIELDS).filter("is_object")
+    p = _parsed(records, CANDLE_FIELDS, keep).filter("is_object")
     cols = _typed(F.col("d"), CANDLE_FIELDS)
-    out = p.select("seq", *cols)
+    out = p.select("seq", *cols, *keep)
     out = out.withColumn("asset", market_base(F.col("market"), F.col("asset")))
     return out.withColumn("event_ts", millis_ts(F.col("timestamp")))
 

@@ -78,3 +78,25 @@ def series_coverage(ticks: DataFrame, candles: DataFrame) -> DataFrame:
             .agg(F.count_if("is_tick").alias("tick_count"), F.count_if(~F.col("is_tick")).alias("candle_count"),
                  F.min("event_ts").alias("first_event_ts"), F.max("event_ts").alias("last_event_ts"),
                  F.count_distinct(F.when(F.col("is_tick"), minute)).alias("tick_minutes")))
+
+
+def ingest_delay(rows: DataFrame, log: str, accuracy: int = 10_000) -> DataFrame:
+    """How long records took from their event time to the log, per exchange.
+
+    ``rows`` are decoded records carrying ``log_time``. Delay is
+    ``log_time - event_ts`` in milliseconds; the result gives the record
+    count, the extremes, approximate median, 90th and 99th percentiles, and how
+    many records arrived more than 30 s late, the allowance of the 10-second
+    streaming bars.
+    """
+    delay = F.unix_millis(F.col("log_time")) - F.unix_millis(F.col("event_ts"))
+    q = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
+    agg = (rows.filter(F.col("event_ts").isNotNull() & F.col("log_time").isNotNull())
+           .select("exchange", delay.alias("delay_ms"))
+           .groupBy("exchange")
+           .agg(F.count(F.lit(1)).alias("records"), F.min("delay_ms").alias("min_delay_ms"),
+                F.max("delay_ms").alias("max_delay_ms"), q.alias("q"),
+                F.count_if(F.col("delay_ms") > 30_000).alias("over_30s")))
+    return agg.select(F.lit(log).alias("log"), "exchange", "records", "min_delay_ms",
+                      F.col("q")[0].alias("p50_delay_ms"), F.col("q")[1].alias("p90_delay_ms"),
+                      F.col("q")[2].alias("p99_delay_ms"), "max_delay_ms", "over_30s")

@@ -194,6 +194,16 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.unionByName(c)
 
 
+def ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-to-log delay per log and exchange."""
+    from spikewatch.sources.tables import read_table, spread
+    t = decode.decode_ticks(spread(read_table(spark, data_dir, "ticker_log").select("offset", "value", "log_time")),
+                            keep=("log_time",))
+    c = decode.decode_candles(spread(read_table(spark, data_dir, "candle_log").select("offset", "value", "log_time")),
+                              keep=("log_time",))
+    return quality.ingest_delay(t, "tick").unionByName(quality.ingest_delay(c, "candle"))
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_coverage(ticks(spark, data_dir), candles(spark, data_dir))
 

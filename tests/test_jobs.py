@@ -68,3 +68,16 @@ def test_null_keys_never_pair(spark):
     assert signals.minute_pairs(ticks, candles).count() == 0
     confirm = signals.volume_confirm(candles).collect()
     assert len(confirm) == 1 and confirm[0].baseline_vol_1m == 0.0 and confirm[0].volume_confirm is False
+
+
+def test_ingest_delay(spark, sf001):
+    got = {(r.log, r.exchange): r for r in jobs.ingest_delay(spark, sf001).collect()}
+    logs = pd.read_parquet(f"{sf001}/ticker_log.parquet")
+    ticks = jobs.ticks(spark, sf001).select("seq", "exchange", "event_ts").toPandas()
+    merged = ticks.merge(logs[["offset", "log_time"]], left_on="seq", right_on="offset")
+    merged = merged[merged.event_ts.notna()]
+    delay = (merged.log_time.dt.tz_localize(None) - merged.event_ts).dt.total_seconds() * 1000
+    for ex, d in delay.groupby(merged.exchange):
+        r = got[("tick", ex)]
+        assert r.records == len(d) and r.max_delay_ms == round(d.max()) and r.over_30s == int((d > 30000).sum())
+        assert r.min_delay_ms <= r.p50_delay_ms <= r.p90_delay_ms <= r.p99_delay_ms <= r.max_delay_ms
