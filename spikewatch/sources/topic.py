@@ -17,38 +17,72 @@ from spikewatch.schemas import RAW_FRAME, TOPIC_RECORD
 
 def read_topic_stream(spark: SparkSession, bootstrap: str, topic: str,
                       starting_offsets: str = "earliest", **options: str) -> DataFrame:
-    """Subscribe to a Kafka topic; keep offset, key and value like a log dump."""
+    """Subscribe to a Kafka topic; keep offset, key and value like a log dump.
+
+    Offset ranges are split into at least as many tasks as the session has
+    cores (``minPartitions``), so a topic with few partitions still parses in
+    parallel.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
+              .option("startingOffsets", starting_offsets)
+              .option("minPartitions", str(spark.sparkContext.defaultParallelism)))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().select("offset", "partition", "key", "value", F.col("timestamp").alias("log_time"))
 
 
 def read_log_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                    files_per_trigger: int = 1) -> DataFrame:
-    """A topic log archived as parquet files, replayed as a stream."""
-    return (spark.readStream.schema(TOPIC_RECORD)
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+                    files_per_trigger: int = 1, spread_to: int | None = None) -> DataFrame:
+    """A topic log archived as parquet files, replayed as a stream.
+
+    ``spread_to`` redistributes each micro-batch round-robin over that many
+    tasks, for archives written as a few large files.
+    """
+    df = (spark.readStream.schema(TOPIC_RECORD)
+          .option("pathGlobFilter", glob)
+          .option("maxFilesPerTrigger", files_per_trigger)
+          .parquet(folder))
+    return df.repartition(spread_to) if spread_to else df
 
 
 def read_frame_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                      files_per_trigger: int = 1) -> DataFrame:
+                      files_per_trigger: int = 1, spread_to: int | None = None) -> DataFrame:
     """Captured frames archived as parquet files, replayed as a stream."""
-    return (spark.readStream.schema(RAW_FRAME)
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+    df = (spark.readStream.schema(RAW_FRAME)
+          .option("pathGlobFilter", glob)
+          .option("maxFilesPerTrigger", files_per_trigger)
+          .parquet(folder))
+    return df.repartition(spread_to) if spread_to else df
+
+
+# Producer settings of the feed publishers: wait for all replicas, retry three
+# times, at most five requests in flight, and linger 5 ms to batch sends.
+PRODUCER_OPTIONS = {
+    "kafka.acks": "all",
+    "kafka.retries": "3",
+    "kafka.max.in.flight.requests.per.connection": "5",
+    "kafka.linger.ms": "5",
+}
 
 
 def write_topic(records: DataFrame, bootstrap: str, topic: str) -> None:
     """Publish ``key``/``value`` records to a Kafka topic (batch)."""
-    (records.select("key", "value").write.format("kafka")
-     .option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save())
+    w = records.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+    for k, v in PRODUCER_OPTIONS.items():
+        w = w.option(k, v)
+    w.option("topic", topic).save()
+
+
+def write_topic_stream(records: DataFrame, bootstrap: str, topic: str, checkpoint: str, trigger: dict):
+    """Publish ``key``/``value`` records to a Kafka topic continuously."""
+    w = (records.select("key", "value").writeStream.format("kafka")
+         .option("kafka.bootstrap.servers", bootstrap).option("topic", topic)
+         .option("checkpointLocation", checkpoint).trigger(**trigger))
+    for k, v in PRODUCER_OPTIONS.items():
+        w = w.option(k, v)
+    return w.start()
 
 
 def topic_record_sink(records: DataFrame, folder: str, mode: str = "append") -> None:

@@ -19,7 +19,8 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_log_stream(spark, data_dir, glob=f"{name}.parquet")
+    return read_log_stream(spark, data_dir, glob=f"{name}.parquet",
+                           spread_to=spark.sparkContext.defaultParallelism)
 
 
 def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_normalize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_normalize_feeds")
-    frames = read_frame_stream(spark, data_dir, glob="raw_frames.parquet")
+    frames = read_frame_stream(spark, data_dir, glob="raw_frames.parquet",
+                               spread_to=spark.sparkContext.defaultParallelism)
     q.run_to_end(q.start_normalize_feeds(frames, f"{run}/out", f"{run}/ckpt", AVAILABLE_NOW))
     from spikewatch.plans.jobs import published_records
     return published_records(spark, f"{run}/out")
@@ -72,7 +74,10 @@ def stream_spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_spike_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _spike_run(spark, data_dir)
-    return spark.read.parquet(f"{run}/report")
+    from spikewatch.operators.reports import EVENT_REPORT_COLUMNS
+    return spark.read.parquet(f"{run}/report").select(
+        F.col("batch_id").cast("long").alias("batch_id"), "event_count", "th_return", "use_range", "th_range",
+        "rank_no", *EVENT_REPORT_COLUMNS)
 
 
 def stream_confirmed_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

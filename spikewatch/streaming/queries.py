@@ -36,9 +36,19 @@ def _candles(records: DataFrame, watermark: str | None) -> DataFrame:
     return c.withWatermark("event_ts", watermark) if watermark else c
 
 
-def start_tap(rows: DataFrame, out: str, checkpoint: str, trigger: dict, name: str | None = None) -> StreamingQuery:
-    """Append parsed input rows to a parquet folder, as an input tap."""
-    return _writer(rows, checkpoint, trigger, name).format("parquet").option("path", out).start()
+def start_tap(rows: DataFrame, out: str | None, checkpoint: str, trigger: dict, name: str | None = None,
+              fmt: str = "parquet", rows_shown: int = 30) -> StreamingQuery:
+    """Append parsed input rows to a sink, as an input tap.
+
+    ``fmt`` is ``parquet`` (into ``out``), ``memory`` (a table named ``name``)
+    or ``console`` (the first ``rows_shown`` rows of each batch, untruncated).
+    """
+    w = _writer(rows, checkpoint, trigger, name).format(fmt)
+    if fmt == "console":
+        w = w.option("numRows", rows_shown).option("truncate", "false")
+    elif out is not None:
+        w = w.option("path", out)
+    return w.start()
 
 
 def start_archive_ticks(tick_records: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -109,17 +119,18 @@ def batch_report(events: DataFrame, batch_id: int, th_return: float, use_range:
                  n: int) -> DataFrame:
     """One micro-batch's report: its event count and thresholds with its newest ``n`` events.
 
-    A batch without events gives one row with the count and no event.
+    A batch without events gives one row with the count and no event. The
+    batch id is not a column: the report is stored under ``batch_id=N``.
     """
     from pyspark.sql import Window
     count = events.agg(F.count(F.lit(1)).alias("event_count"))
     order = [F.col("window_start").desc(), "exchange", "market", "asset"]
     top = (events.select(*EVENT_REPORT_COLUMNS).orderBy(*order).limit(n)
            .withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("int")))
-    head = count.select(F.lit(batch_id).cast("long").alias("batch_id"), "event_count",
-                        F.lit(th_return).alias("th_return"), F.lit(use_range).alias("use_range"),
+    head = count.select("event_count", F.lit(th_return).alias("th_return"), F.lit(use_range).alias("use_range"),
                         F.lit(th_range).alias("th_range"))
-    return head.join(top, how="left").select("batch_id", "event_count", "th_return", "use_range", "th_range",
+    # The batch id is the partition the report is written to (batch_id=N).
+    return head.join(top, how="left").select("event_count", "th_return", "use_range", "th_range",
                                              "rank_no", *EVENT_REPORT_COLUMNS)
 
 
@@ -160,6 +171,18 @@ def minute_close_table(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.max_by("close", "batch_id").alias("close")))
 
 
+def run_until_any_stops(spark: SparkSession) -> None:
+    """Block until any active query of the session stops, then stop the rest.
+
+    A job that fans one stream out into several queries ends as a whole.
+    """
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in spark.streams.active:
+            q.stop()
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for queries started with an ``availableNow`` trigger to finish."""
     for q in queries:
