@@ -84,13 +84,15 @@ def volume_baseline(candles: DataFrame, keys=PAIR_KEYS) -> DataFrame:
     return bars.select(*keys, F.col("window.start").alias("minute_ts"), "baseline_vol_1m", "baseline_notional_1m")
 
 
-def minute_close(ticks: DataFrame, keys=CLOSE_KEYS) -> DataFrame:
+def minute_close(ticks: DataFrame, keys=CLOSE_KEYS, required=CLOSE_KEYS) -> DataFrame:
     """Close per key and UTC minute: the price of the last tick by (event time, seq).
 
-    NULL prices are kept, so a minute whose last tick has no price closes NULL.
+    Ticks need an event time and the ``required`` columns; other key columns
+    may be NULL and then form their own group. NULL prices are kept, so a
+    minute whose last tick has no price closes NULL.
     """
     need = F.col("event_ts").isNotNull()
-    for k in keys:
+    for k in required:
         need = need & F.col(k).isNotNull()
     rows = ticks.filter(need).select(*keys, "seq", "price", "event_ts", tumbling(60).alias("window"))
     key = order_key(F.col("event_ts"), F.col("seq"), F.col("window.start"), 60_000)

@@ -156,10 +156,7 @@ def minute_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_close_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = ticks(spark, data_dir)
-    need = F.col("event_ts").isNotNull() & F.col("asset").isNotNull() & F.col("exchange").isNotNull()
-    closes = bars.minute_close(t.filter(need), ("exchange", "asset", "market"))
-    return closes
+    return bars.minute_close(ticks(spark, data_dir), ("exchange", "asset", "market"), bars.CLOSE_KEYS)
 
 
 def minute_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,10 @@ def test_swapping_exchanges_negates_the_gap(spark):
     assert set(a) == set(b)
     for k in a:
         assert (a[k] is None and b[k] is None) or abs(a[k] + b[k]) < 1e-9
+
+
+def test_null_market_forms_its_own_close(spark):
+    values = [tick_value(1000, 1.0, market=None), tick_value(2000, 2.0), tick_value(3000, 3.0, market=None)]
+    closes = bars.minute_close(decode.decode_ticks(log_frame(spark, values)), ("exchange", "asset", "market"),
+                               bars.CLOSE_KEYS).collect()
+    assert sorted((r.market or "", r.close) for r in closes) == [("", 3.0), ("USDT-BTC", 2.0)]
