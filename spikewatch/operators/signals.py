@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions import direction, pct_round, ratio_change
-from spikewatch.operators.bars import PAIR_KEYS, PRICE_BAR_KEYS, price_aggs, tumbling, window_bounds
+from spikewatch.operators.bars import (
+    PAIR_KEYS, PRICE_BAR_KEYS, price_aggs, price_bars, tumbling, volume_bars, window_bounds,
+)
 
 SPIKE_EVENT_TYPE = "spike_ticker_10s"
 
@@ -108,7 +110,6 @@ def price_spike_flags(ticks: DataFrame, keys=PAIR_KEYS, seconds: int = 10, thres
     Ticks need only an event time; NULL prices are kept, so a bar's first or
     last price may be NULL and its return with it.
     """
-    from spikewatch.operators.bars import price_bars
     bars = price_bars(ticks.filter(F.col("event_ts").isNotNull()), keys, seconds, extremes=False)
     bars = with_features(bars, with_range=False).withColumns({
         "price_spike": F.col("abs_return_10s") >= threshold,
@@ -130,7 +131,6 @@ def volume_confirm(candles: DataFrame, keys=PAIR_KEYS, seconds: int = 10, share:
     minute total is summed there and the bars are unpacked again: no join and
     no unbounded group.
     """
-    from spikewatch.operators.bars import volume_bars
     bars = volume_bars(candles, keys, seconds, keep_window=True)
     minute = bars.groupBy(*keys, F.window(F.window_time("window"), "1 minute").alias("minute")).agg(
         F.collect_list(F.struct(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikewatch.operators.decode import decode_candles, decode_ticks
+from spikewatch.operators.publish import published_records, read_tick_archive
+from spikewatch.operators.reports import EVENT_REPORT_COLUMNS
+from spikewatch.operators.signals import CONFIRMED_COLUMNS, SPIKE_EVENT_COLUMNS
 from spikewatch.session import run_folder
 from spikewatch.sources import read_frame_stream, read_log_stream
 from spikewatch.streaming import queries as q
@@ -27,7 +31,6 @@ def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_archive_ticks")
     q.run_to_end(q.start_archive_ticks(_log(spark, data_dir, "ticker_log"), f"{run}/table", f"{run}/ckpt",
                                        AVAILABLE_NOW))
-    from spikewatch.plans.jobs import read_tick_archive
     return read_tick_archive(spark, f"{run}/table")
 
 
@@ -36,7 +39,6 @@ def stream_normalize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = read_frame_stream(spark, data_dir, glob="raw_frames.parquet",
                                spread_to=spark.sparkContext.defaultParallelism)
     q.run_to_end(q.start_normalize_feeds(frames, f"{run}/out", f"{run}/ckpt", AVAILABLE_NOW))
-    from spikewatch.plans.jobs import published_records
     return published_records(spark, f"{run}/out")
 
 
@@ -56,7 +58,6 @@ def stream_volume_bars_10s(spark: SparkSession, data_dir: str) -> DataFrame:
 def _spike_run(spark: SparkSession, data_dir: str) -> str:
     run = run_folder(spark, "stream_spike_events")
     ticks, candles = _log(spark, data_dir, "ticker_log"), _log(spark, data_dir, "candle_log")
-    from spikewatch.operators.decode import decode_candles, decode_ticks
     taps = [q.start_tap(decode_ticks(_log(spark, data_dir, "ticker_log")), f"{run}/tap_ticks",
                         f"{run}/ckpt_tap_ticks", AVAILABLE_NOW),
             q.start_tap(decode_candles(_log(spark, data_dir, "candle_log")), f"{run}/tap_candles",
@@ -68,13 +69,11 @@ def _spike_run(spark: SparkSession, data_dir: str) -> str:
 
 def stream_spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _spike_run(spark, data_dir)
-    from spikewatch.operators.signals import SPIKE_EVENT_COLUMNS
     return spark.read.parquet(f"{run}/events").select(*SPIKE_EVENT_COLUMNS)
 
 
 def stream_spike_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _spike_run(spark, data_dir)
-    from spikewatch.operators.reports import EVENT_REPORT_COLUMNS
     return spark.read.parquet(f"{run}/report").select(
         F.col("batch_id").cast("long").alias("batch_id"), "event_count", "th_return", "use_range", "th_range",
         "rank_no", *EVENT_REPORT_COLUMNS)
@@ -82,7 +81,6 @@ def stream_spike_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_confirmed_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_confirmed_spikes")
-    from spikewatch.operators.decode import decode_candles, decode_ticks
     taps = [q.start_tap(decode_ticks(_log(spark, data_dir, "ticker_log")), f"{run}/tap_ticks",
                         f"{run}/ckpt_tap_ticks", AVAILABLE_NOW),
             q.start_tap(decode_candles(_log(spark, data_dir, "candle_log")), f"{run}/tap_candles",
@@ -90,7 +88,6 @@ def stream_confirmed_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     main = q.start_confirmed_spikes(_log(spark, data_dir, "ticker_log"), _log(spark, data_dir, "candle_log"),
                                     f"{run}/out", f"{run}/ckpt", AVAILABLE_NOW)
     q.run_to_end(main, *taps)
-    from spikewatch.operators.signals import CONFIRMED_COLUMNS
     return spark.read.parquet(f"{run}/out").select(*CONFIRMED_COLUMNS)
 
 

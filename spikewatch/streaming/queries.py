@@ -12,12 +12,13 @@ a batch replayed after a failure replaces rather than repeats its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spikewatch.functions import epoch_date
 from spikewatch.operators import bars, decode, normalize, returns, signals
+from spikewatch.operators.publish import publishable
 from spikewatch.operators.reports import EVENT_REPORT_COLUMNS
 
 
@@ -65,7 +66,6 @@ def start_normalize_feeds(frames: DataFrame, out: str, checkpoint: str, trigger:
     ``market-candle-1s``, ``quarantine``), as the batch publisher writes it. The
     job holds no state across frames.
     """
-    from spikewatch.plans.jobs import publishable
     rows = publishable(normalize.classify_frames(frames))
     return (_writer(rows, checkpoint, trigger, None).format("parquet").partitionBy("destination")
             .option("path", out).start())
@@ -122,7 +122,6 @@ def batch_report(events: DataFrame, batch_id: int, th_return: float, use_range:
     A batch without events gives one row with the count and no event. The
     batch id is not a column: the report is stored under ``batch_id=N``.
     """
-    from pyspark.sql import Window
     count = events.agg(F.count(F.lit(1)).alias("event_count"))
     order = [F.col("window_start").desc(), "exchange", "market", "asset"]
     top = (events.select(*EVENT_REPORT_COLUMNS).orderBy(*order).limit(n)
