@@ -56,3 +56,14 @@ def test_undecodable(spark):
     values = [tick_value(0, 1.0), "{bad", '{"exchange": "binance"}', "[]"]
     got = {(r.offset, r.reason) for r in decode.undecodable(log_frame(spark, values), "tick", TICK_FIELDS).collect()}
     assert got == {(1, "not_json"), (2, "no_event_time"), (3, "not_json")}
+
+
+def test_invalid_utf8_gives_no_row(spark):
+    from spikewatch.schemas import TOPIC_RECORD
+    good = tick_value(0, 1.0).encode("utf-8")
+    bad = good.replace(b'"BTC"', b'"\xff\xfe"')  # made-up corrupt bytes
+    df = spark.createDataFrame([(0, 0, None, good, None), (1, 0, None, bad, None)], TOPIC_RECORD)
+    assert [r.seq for r in decode.decode_ticks(df).collect()] == [0]
+    from spikewatch.schemas import TICK_FIELDS
+    rows = decode.undecodable(df, "tick", TICK_FIELDS).collect()
+    assert [(r.offset, r.reason) for r in rows] == [(1, "not_json")]
