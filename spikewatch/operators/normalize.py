@@ -116,25 +116,25 @@ def classify_frames(frames: DataFrame) -> DataFrame:
              "WHEN feed = 'binance' AND e = '24hrTicker' THEN 'tick' WHEN feed = 'binance' AND e = 'kline' THEN 'candle' "
              "WHEN feed = 'upbit' AND msg_type = 'ticker' THEN 'tick' "
              "WHEN feed = 'upbit' AND msg_type = 'candle.1s' THEN 'candle' ELSE 'unknown' END")
-    nullable_paths = {p for _, _, nl in REQUIRED.values() for p in nl}
-    number_paths = {p for _, nums, _ in REQUIRED.values() for p in nums}
-    checks = [f"{route} AS route"]
-    for p in sorted(number_paths | nullable_paths):
-        checks.append(f"{_number_ok(_col(p), False)} AS ok_{_col(p)}")
-        if p in nullable_paths:
-            checks.append(f"{_number_ok(_col(p), True)} AS okn_{_col(p)}")
-        checks.append(f"try_variant_get({_col(p)}, '$', 'double') AS d_{_col(p)}")
-    for p in ("s", "code", "k.i"):
-        checks.append(f"try_variant_get({_col(p)}, '$', 'string') AS s_{_col(p)}")
-    keep = ["frame_id", "feed", "payload", "wrapped", "e", "msg_type"] + [_col(p) for p in paths]
-    checked = fields.selectExpr(*keep, *checks)
+    routed = fields.selectExpr("*", f"{route} AS route")
 
-    reason = ["CASE WHEN route = 'bad_json' THEN 'bad_json'"]
-    for (fd, rt), (texts, numbers, nullable) in REQUIRED.items():
+    # Field checks run only for frames of the feed and route they belong to.
+    checks = []
+    for i, ((fd, rt), (texts, numbers, nullable)) in enumerate(REQUIRED.items()):
         here = f"feed = '{fd}' AND route = '{rt}'"
         missing = " OR ".join(f"{_col(p)} IS NULL" for p in texts + numbers + nullable)
-        bad = " OR ".join([f"NOT ok_{_col(p)}" for p in numbers] + [f"NOT okn_{_col(p)}" for p in nullable])
-        reason.append(f"WHEN {here} AND ({missing}) THEN 'missing_field' WHEN {here} AND ({bad}) THEN 'bad_number'")
+        bad = " OR ".join([f"NOT {_number_ok(_col(p), False)}" for p in numbers]
+                          + [f"NOT {_number_ok(_col(p), True)}" for p in nullable])
+        checks.append(f"CASE WHEN {here} THEN {missing} ELSE false END AS missing_{i}")
+        checks.append(f"CASE WHEN {here} THEN {bad} ELSE false END AS bad_{i}")
+    number_paths = sorted({p for _, nums, nl in REQUIRED.values() for p in nums + nl})
+    checks += [f"try_variant_get({_col(p)}, '$', 'double') AS d_{_col(p)}" for p in number_paths]
+    checks += [f"try_variant_get({_col(p)}, '$', 'string') AS s_{_col(p)}" for p in ("s", "code", "k.i")]
+    checked = routed.selectExpr("frame_id", "feed", "payload", "wrapped", "e", "msg_type", "route", *checks)
+
+    reason = ["CASE WHEN route = 'bad_json' THEN 'bad_json'"]
+    for i in range(len(REQUIRED)):
+        reason.append(f"WHEN missing_{i} THEN 'missing_field' WHEN bad_{i} THEN 'bad_number'")
     reason.append("WHEN feed = 'upbit' AND route IN ('tick', 'candle') AND NOT coalesce(contains(s_f_code, '-'), false) "
                   "THEN 'bad_symbol' END")
     reason_sql = " ".join(reason)
