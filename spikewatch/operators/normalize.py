@@ -138,19 +138,19 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     reason.append("WHEN feed = 'upbit' AND route IN ('tick', 'candle') AND NOT coalesce(contains(s_f_code, '-'), false) "
                   "THEN 'bad_symbol' END")
     reason_sql = " ".join(reason)
-    # The verdict also comes out of a one-row inline, so that later filters on
+    # The decision also comes out of a one-row inline, so that later filters on
     # it (accepted records of one kind, quarantined frames) stay plain column
     # tests and are not rewritten into the whole chain of checks.
-    verdict = (f"inline(array(named_struct('route_', route, 'reject_reason', {reason_sql}, "
+    decision = (f"inline(array(named_struct('route_', route, 'reject_reason', {reason_sql}, "
                f"'kind', CASE WHEN route IN ('tick', 'candle') AND ({reason_sql}) IS NULL THEN route END)))")
-    judged = checked.selectExpr(*[c for c in checked.columns if c != "route"], verdict)
+    decided = checked.selectExpr(*[c for c in checked.columns if c != "route"], decision)
 
     def d(p):
         return f"d_{_col(p)}"
     b_tick, b_candle = "kind = 'tick' AND feed = 'binance'", "kind = 'candle' AND feed = 'binance'"
     u_tick, u_candle = "kind = 'tick' AND feed = 'upbit'", "kind = 'candle' AND feed = 'upbit'"
     b_any, u_any = "kind IS NOT NULL AND feed = 'binance'", "kind IS NOT NULL AND feed = 'upbit'"
-    with_ms = judged.selectExpr(
+    with_ms = decided.selectExpr(
         "*", f"CASE WHEN {b_any} THEN CAST({d('E')} AS BIGINT) WHEN {u_any} THEN CAST({d('timestamp')} AS BIGINT) "
              "END AS event_ms")
 
