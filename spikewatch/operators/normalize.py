@@ -84,7 +84,7 @@ def _number_ok(field: str, null_ok: bool) -> str:
     return f"coalesce({ok}, false)"
 
 
-def classify_frames(frames: DataFrame) -> DataFrame:
+def classify_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every frame with its route, reject reason, outcome and canonical columns.
 
     ``outcome`` is ``tick`` or ``candle`` for accepted frames, the reject
@@ -94,14 +94,16 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     The work is staged so each JSON path is looked up once per frame: parse,
     unwrap, extract the fields, then route, check and emit from flat columns.
     Columns are written as SQL expressions, so a wide projection costs one call
-    to build rather than one per operator.
+    to build rather than one per operator. ``keep`` names frame columns (such
+    as ``received_at``) to carry along.
     """
     paths = _all_paths()
-    parsed = frames.selectExpr("frame_id", "feed", "payload", "try_parse_json(payload) AS v")
+    keep = list(keep)
+    parsed = frames.selectExpr("frame_id", "feed", "payload", *keep, "try_parse_json(payload) AS v")
     data = _get("v", "data", "variant")
     wrapped = f"coalesce(feed = 'binance' AND {_is_object('v')} AND {_is_object(data)}, false)"
     unwrapped = parsed.selectExpr(
-        "frame_id", "feed", "payload", "v IS NULL AS bad_json", f"coalesce({_is_object('v')}, false) AS is_obj",
+        "frame_id", "feed", "payload", *keep, "v IS NULL AS bad_json", f"coalesce({_is_object('v')}, false) AS is_obj",
         f"{wrapped} AS wrapped", f"CASE WHEN {wrapped} THEN {data} ELSE v END AS msg")
     # The looked-up fields come out of a one-row inline. Filters on anything
     # derived from them (accepted, kind, reason) are then evaluated over these
@@ -109,7 +111,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     # once per use, which would parse each frame hundreds of times.
     lookups = [f"'e', {_get('msg', 'e', 'string')}", f"'msg_type', {_get('msg', 'type', 'string')}"]
     lookups += [f"'{_col(p)}', {_get('msg', p, 'variant')}" for p in paths]
-    fields = unwrapped.selectExpr("frame_id", "feed", "payload", "bad_json", "is_obj", "wrapped",
+    fields = unwrapped.selectExpr("frame_id", "feed", "payload", *keep, "bad_json", "is_obj", "wrapped",
                                   f"inline(array(named_struct({', '.join(lookups)})))")
 
     route = ("CASE WHEN bad_json THEN 'bad_json' WHEN NOT is_obj THEN 'not_object' "
@@ -130,7 +132,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     number_paths = sorted({p for _, nums, nl in REQUIRED.values() for p in nums + nl})
     checks += [f"try_variant_get({_col(p)}, '$', 'double') AS d_{_col(p)}" for p in number_paths]
     checks += [f"try_variant_get({_col(p)}, '$', 'string') AS s_{_col(p)}" for p in ("s", "code", "k.i")]
-    checked = routed.selectExpr("frame_id", "feed", "payload", "wrapped", "e", "msg_type", "route", *checks)
+    checked = routed.selectExpr("frame_id", "feed", "payload", *keep, "wrapped", "e", "msg_type", "route", *checks)
 
     reason = ["CASE WHEN route = 'bad_json' THEN 'bad_json'"]
     for i in range(len(REQUIRED)):
@@ -157,7 +159,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     def pick(b_cond, b_expr, u_cond, u_expr, name):
         return f"CASE WHEN {b_cond} THEN {b_expr} WHEN {u_cond} THEN {u_expr} END AS {name}"
     out = with_ms.selectExpr(
-        "frame_id", "feed", "payload", "route_ AS route", "wrapped", "reject_reason",
+        "frame_id", "feed", "payload", *keep, "route_ AS route", "wrapped", "reject_reason",
         "coalesce(kind, reject_reason, 'dropped') AS outcome", "kind",
         pick(b_any, "s_f_s", u_any, "s_f_code", "symbol"),
         "CASE WHEN kind IS NOT NULL THEN feed END AS exchange",
@@ -240,6 +242,20 @@ def subscribed_records(classified: DataFrame, subscriptions: DataFrame) -> DataF
     return joined.select(*UNIFIED_OUT)
 
 
+def quarantine_by_hour(classified: DataFrame) -> DataFrame:
+    """Quarantined frames per feed, reject reason and UTC hour of capture.
+
+    A sudden rise for one feed and reason shows an exchange changing its
+    message format or a connection going bad. Needs ``received_at`` carried
+    through :func:`classify_frames`.
+    """
+    hour = F.window("received_at", "1 hour").start.alias("hour_ts")
+    return (classified.filter(F.col("reject_reason").isNotNull())
+            .groupBy("feed", "reject_reason", hour)
+            .agg(F.count(F.lit(1)).alias("frame_count"), F.min("received_at").alias("first_received_at"),
+                 F.max("received_at").alias("last_received_at")))
+
+
 def validation_summary(classified: DataFrame) -> DataFrame:
     """Frames per feed and outcome."""
     return classified.groupBy("feed", "outcome").agg(F.count(F.lit(1)).alias("frame_count"))

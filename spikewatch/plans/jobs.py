@@ -239,5 +239,11 @@ def subscribed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.subscribed_records(classified_frames(spark, data_dir), read_subscriptions(spark, data_dir))
 
 
+def quarantine_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined frames per feed, reason and capture hour."""
+    frames = spread(read_table(spark, data_dir, "raw_frames").select("frame_id", "feed", "payload", "received_at"))
+    return normalize.quarantine_by_hour(normalize.classify_frames(frames, keep=("received_at",)))
+
+
 def frame_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.validation_summary(classified_frames(spark, data_dir))

@@ -81,3 +81,16 @@ def test_ingest_delay(spark, sf001):
         r = got[("tick", ex)]
         assert r.records == len(d) and r.max_delay_ms == round(d.max()) and r.over_30s == int((d > 30000).sum())
         assert r.min_delay_ms <= r.p50_delay_ms <= r.p90_delay_ms <= r.p99_delay_ms <= r.max_delay_ms
+
+
+def test_quarantine_by_hour(spark, sf001):
+    raw = pd.read_parquet(f"{sf001}/raw_frames.parquet")
+    want = {}
+    for fid, feed, payload, at in zip(raw.frame_id, raw.feed, raw.payload, raw.received_at):
+        reason = normalise(fid, feed, payload)[2]
+        if reason:
+            hour = at.tz_convert("UTC").tz_localize(None).floor("h")
+            want[(feed, reason, hour)] = want.get((feed, reason, hour), 0) + 1
+    got = {(r.feed, r.reject_reason, pd.Timestamp(r.hour_ts)): r.frame_count
+           for r in jobs.quarantine_by_hour(spark, sf001).collect()}
+    assert got == want
