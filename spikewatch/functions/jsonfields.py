@@ -28,13 +28,22 @@ def utf8_text(binary: Column) -> Column:
 def json_struct(text: Column, fields: list[tuple[str, T.DataType]]) -> Column:
     """Parse JSON text into a struct of ``fields`` (plus a corrupt-record flag).
 
-    Fields are matched by exact name; a field of the wrong kind is NULL on its
-    own while the other fields keep their values.
+    Fields are matched by exact name; a number field of the wrong kind is NULL
+    on its own while the other fields keep their values. Text fields are read
+    as variants, so :func:`text_field` can tell a JSON string from a number or
+    object in the same place (a plain string schema would take any value's
+    JSON text).
     """
-    schema = T.StructType([T.StructField(n, t) for n, t in fields] + [T.StructField(CORRUPT, T.StringType())])
+    schema = T.StructType([T.StructField(n, T.VariantType() if isinstance(t, T.StringType) else t)
+                           for n, t in fields] + [T.StructField(CORRUPT, T.StringType())])
     return F.from_json(text, schema, _OPTIONS)
 
 
+def text_field(field: Column) -> Column:
+    """A variant field's text when it holds a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+
+
 def is_json_object(parsed: Column, text: Column) -> Column:
     """Whether ``text`` is a well-formed JSON object, given its parse ``parsed``.
 

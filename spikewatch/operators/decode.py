@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spikewatch.functions import finite, market_base, millis_ts, utf8_text
-from spikewatch.functions.jsonfields import is_json_object, json_struct
+from spikewatch.functions.jsonfields import is_json_object, json_struct, text_field
 from spikewatch.schemas import CANDLE_FIELDS, TICK_FIELDS
 
 
@@ -24,6 +24,8 @@ def _typed(parsed, fields):
         c = parsed[name]
         if isinstance(dtype, T.DoubleType):
             c = finite(c)
+        elif isinstance(dtype, T.StringType):
+            c = text_field(c)
         cols.append(c.alias(name))
     return cols
 

@@ -67,3 +67,9 @@ def test_invalid_utf8_gives_no_row(spark):
     from spikewatch.schemas import TICK_FIELDS
     rows = decode.undecodable(df, "tick", TICK_FIELDS).collect()
     assert [(r.offset, r.reason) for r in rows] == [(1, "not_json")]
+
+
+def test_text_field_of_wrong_kind_is_null(spark):
+    values = ['{"exchange": 7, "market": "USDT-BTC", "asset": {"a": 1}, "price": 1.0, "event_time_ms": 1704067200000}']
+    r = decode.decode_ticks(log_frame(spark, values)).first()
+    assert (r.exchange, r.market, r.asset, r.price) == (None, "USDT-BTC", None, 1.0)
