@@ -132,6 +132,10 @@ def classify_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     number_paths = sorted({p for _, nums, nl in REQUIRED.values() for p in nums + nl})
     checks += [f"try_variant_get({_col(p)}, '$', 'double') AS d_{_col(p)}" for p in number_paths]
     checks += [f"try_variant_get({_col(p)}, '$', 'string') AS s_{_col(p)}" for p in ("s", "code", "k.i")]
+    # Event times are read as exact longs; a number beyond the long range gives NULL.
+    checks += [f"coalesce(try_variant_get({_col(p)}, '$', 'bigint'), "
+               f"try_cast(try_variant_get({_col(p)}, '$', 'double') AS BIGINT)) AS l_{_col(p)}"
+               for p in ("E", "timestamp")]
     checked = routed.selectExpr("frame_id", "feed", "payload", *keep, "wrapped", "e", "msg_type", "route", *checks)
 
     reason = ["CASE WHEN route = 'bad_json' THEN 'bad_json'"]
@@ -153,8 +157,7 @@ def classify_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     u_tick, u_candle = "kind = 'tick' AND feed = 'upbit'", "kind = 'candle' AND feed = 'upbit'"
     b_any, u_any = "kind IS NOT NULL AND feed = 'binance'", "kind IS NOT NULL AND feed = 'upbit'"
     with_ms = decided.selectExpr(
-        "*", f"CASE WHEN {b_any} THEN CAST({d('E')} AS BIGINT) WHEN {u_any} THEN CAST({d('timestamp')} AS BIGINT) "
-             "END AS event_ms")
+        "*", f"CASE WHEN {b_any} THEN l_{_col('E')} WHEN {u_any} THEN l_{_col('timestamp')} END AS event_ms")
 
     def pick(b_cond, b_expr, u_cond, u_expr, name):
         return f"CASE WHEN {b_cond} THEN {b_expr} WHEN {u_cond} THEN {u_expr} END AS {name}"

@@ -33,6 +33,7 @@ def _norm(v):
 
 
 def rows_by_key(df: pd.DataFrame, key: list[str], cols: list[str]) -> dict:
+    cols = list(dict.fromkeys(list(key) + list(cols)))
     out = {}
     for rec in df[cols].itertuples(index=False):
         d = {c: _norm(v) for c, v in zip(cols, rec)}

@@ -54,9 +54,27 @@ def as_number(x):
     return v if math.isfinite(v) else None
 
 
+def as_long(x):
+    """An event time as a 64-bit integer: exact for integers, truncated otherwise."""
+    if isinstance(x, int) and not isinstance(x, bool):
+        v = x
+    elif isinstance(x, str):
+        try:
+            v = int(x)
+        except ValueError:
+            v = int(float(x))
+    else:
+        v = int(x)
+    return v if -2**63 <= v < 2**63 else None
+
+
 def iso(ms):
-    t = EPOCH + dt.timedelta(milliseconds=ms)
-    return t.isoformat()
+    if ms is None:
+        return None
+    try:
+        return (EPOCH + dt.timedelta(milliseconds=ms)).isoformat()
+    except OverflowError:
+        return None
 
 
 def route(feed, payload):
@@ -112,11 +130,11 @@ def normalise(frame_id, feed, payload):
     if feed == "binance":
         quote, asset = binance_symbol(msg["s"])
         rec.update(market=f"{quote}-{asset}", asset=asset)
-        ms = int(num("E"))
+        ms = as_long(lookup(msg, "E"))
     else:
         code = msg["code"]
         rec.update(market=code, asset=code.split("-")[1])
-        ms = int(num("timestamp"))
+        ms = as_long(lookup(msg, "timestamp"))
     rec["timestamp"] = ms
     if r == "tick":
         if feed == "binance":
@@ -124,7 +142,7 @@ def normalise(frame_id, feed, payload):
         else:
             rec.update(price=num("trade_price"), acc_vol_24h=num("acc_trade_volume_24h"),
                        signed_change_rate=num("signed_change_rate"))
-        rec.update(event_time_ms=ms, event_time=iso(ms), minute_ts=iso(ms - ms % 60000))
+        rec.update(event_time_ms=ms, event_time=iso(ms), minute_ts=None if ms is None else iso(ms - ms % 60000))
     else:
         if feed == "binance":
             rec.update(type="kline." + str(lookup(msg, "k.i")), opening_price=num("k.o"), high_price=num("k.h"),
