@@ -53,7 +53,7 @@ def iso_utc_sql(ms: str) -> str:
 
 def iso_utc_minute_sql(ms: str) -> str:
     """ISO-8601 UTC text of the instant floored to its minute, as SQL."""
-    return iso_utc_sql(f"({ms} - pmod({ms}, 60000))")
+    return f"(CASE WHEN {ms} BETWEEN {MIN_MS} AND {MAX_MS} THEN {iso_utc_sql(f'({ms} - pmod({ms}, 60000))')} END)"
 
 
 def iso_utc(ms: str) -> Column:

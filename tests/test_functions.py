@@ -39,3 +39,9 @@ def test_pct_round_halves_away_from_zero_on_shortest_spelling(spark):
     df = spark.createDataFrame([(0.005005,), (-0.005005,), (0.0,), (None,)], "r double")
     got = [r.p for r in df.select(pct_round(F.col("r")).alias("p")).collect()]
     assert got == [0.501, -0.501, 0.0, None]
+
+
+def test_iso_utc_extreme_longs_are_null(spark):
+    df = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "ms long")
+    rows = df.select(iso_utc("ms").alias("t"), iso_utc_minute("ms").alias("m")).collect()
+    assert [(r.t, r.m) for r in rows] == [(None, None), (None, None)]
