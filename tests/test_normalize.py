@@ -83,3 +83,37 @@ def test_subscribed_frames_match_case_rules(spark, sf001):
     allowed |= {("upbit", c) for c in upbit}
     assert got.frame_id.is_unique
     assert all((e, m) in allowed for e, m in zip(got.exchange, got.market))
+
+
+def _python_outcomes(sf):
+    import json
+    raw = pd.read_parquet(f"{sf}/raw_frames.parquet")
+    out = []
+    for fid, feed, payload in zip(raw.frame_id, raw.feed, raw.payload):
+        r, w, reason, rec = normalise(fid, feed, payload)
+        symbol = None
+        if rec is not None:
+            msg = json.loads(payload)
+            msg = msg["data"] if feed == "binance" and isinstance(msg.get("data"), dict) else msg
+            symbol = msg["s"] if feed == "binance" else msg["code"]
+        out.append((fid, feed, rec["kind"] if rec else (reason or "dropped"), symbol))
+    return out
+
+
+def test_subscribed_frames_exact(spark, sf001):
+    subs = pd.read_parquet(f"{sf001}/subscriptions.parquet")
+    active = subs[subs.active]
+    binance = set(active[active.exchange == "binance"].symbol.str.upper())
+    upbit = set(active[active.exchange == "upbit"].symbol)
+    want = {fid for fid, feed, outcome, sym in _python_outcomes(sf001)
+            if sym is not None and ((feed == "binance" and sym.upper() in binance) or (feed == "upbit" and sym in upbit))}
+    got = [r.frame_id for r in jobs.subscribed_frames(spark, sf001).select("frame_id").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_frame_validation_summary_exact(spark, sf001):
+    want = {}
+    for _, feed, outcome, _ in _python_outcomes(sf001):
+        want[(feed, outcome)] = want.get((feed, outcome), 0) + 1
+    got = {(r.feed, r.outcome): r.frame_count for r in jobs.frame_validation_summary(spark, sf001).collect()}
+    assert got == want
