@@ -104,17 +104,25 @@ def start_spike_events(tick_records: DataFrame, candle_records: DataFrame, out:
     th_range = th_return if th_range is None else th_range
     events = signals.spike_events(_ticks(tick_records, lateness), _candles(candle_records, lateness),
                                   exchange=exchange, th_return=th_return, use_range=use_range, th_range=th_range)
-    spark = tick_records.sparkSession
-
     def emit(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, f"{out}/events", batch_id)
-        written = spark.read.parquet(f"{out}/events/batch_id={batch_id}")
-        report = batch_report(written, batch_id, th_return, use_range, th_range, report_rows)
-        _overwrite_batch(report, f"{out}/report", batch_id)
+        write_event_batch(batch, batch_id, out, th_return, use_range, th_range, report_rows)
 
     return _writer(events, checkpoint, trigger, None).foreachBatch(emit).start()
 
 
+def write_event_batch(batch: DataFrame, batch_id: int, out: str, th_return: float, use_range: bool,
+                      th_range: float, report_rows: int = 50) -> None:
+    """Write one micro-batch of spike events and its report.
+
+    Both land in the partition of the batch id, overwritten as a whole, so a
+    batch that runs again after a failure replaces its earlier output.
+    """
+    _overwrite_batch(batch, f"{out}/events", batch_id)
+    written = batch.sparkSession.read.parquet(f"{out}/events/batch_id={batch_id}")
+    report = batch_report(written, batch_id, th_return, use_range, th_range, report_rows)
+    _overwrite_batch(report, f"{out}/report", batch_id)
+
+
 def batch_report(events: DataFrame, batch_id: int, th_return: float, use_range: bool, th_range: float,
                  n: int) -> DataFrame:
     """One micro-batch's report: its event count and thresholds with its newest ``n`` events.

@@ -118,3 +118,16 @@ def test_stream_confirmed_spikes_equal_batch(spark, tmp_path):
     batch = signals.minute_pairs(decode.decode_ticks(log_frame(spark, ticks)),
                                  decode.decode_candles(log_frame(spark, candles)))
     assert sorted(map(tuple, streamed.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_rerun_batch_replaces_its_output(spark, tmp_path):
+    from test_signals import CANDLES, TICKS
+    ticks = decode.decode_ticks(log_frame(spark, [tick_value(ms, p) for ms, p in TICKS]))
+    candles = decode.decode_candles(log_frame(spark, [candle_value(ms, v, n) for ms, v, n in CANDLES]))
+    events = signals.spike_events(ticks, candles)
+    out = str(tmp_path / "out")
+    for _ in range(2):  # the same micro-batch delivered twice
+        q.write_event_batch(events, 7, out, 0.001, True, 0.001)
+    assert spark.read.parquet(f"{out}/events").count() == 3
+    report = spark.read.parquet(f"{out}/report")
+    assert report.count() == 3 and {r.event_count for r in report.collect()} == {3}
