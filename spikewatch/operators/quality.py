@@ -16,10 +16,13 @@ def late_records(rows: DataFrame, lateness_seconds: int = 30, block_rows: int =
 
     The running maximum over the whole log is computed as a two-level prefix
     scan: logs are cut into blocks of ``block_rows`` consecutive sequence
-    numbers; each block's maximum is aggregated, the maxima of all earlier
-    blocks are combined over the small block table, and the running maximum
-    inside a block comes from a window bounded by the block. No task ever holds
-    more than one block, whatever the log's length.
+    numbers; each block's maximum is aggregated (map-side combined), the maxima
+    of all earlier blocks are combined over the block table (one row per block:
+    a billion records make about a thousand rows, so it is broadcast when
+    adaptive execution measures it small), and the running maximum inside a
+    block comes from a window bounded by the block. No task ever holds more
+    than one block, whatever the log's length. The log is read twice, once per
+    level.
     """
     r = (rows.filter(F.col("event_ts").isNotNull())
          .select("seq", "exchange", "market", "asset", "event_ts")
