@@ -26,24 +26,29 @@ def candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticks_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded ticks with event time, asset and exchange, bucketed into their UTC minute."""
     return decode.ticks_by_minute(ticks(spark, data_dir))
 
 
 def complete_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded ticks that carry both an event time and a price."""
     return decode.complete_ticks(ticks(spark, data_dir))
 
 
 def undecodable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of either log that no job can use: not a JSON object, or no event time."""
     t = decode.undecodable(read_topic_log(spark, data_dir, "ticker_log", with_key=True), "tick", TICK_FIELDS)
     c = decode.undecodable(read_topic_log(spark, data_dir, "candle_log", with_key=True), "candle", CANDLE_FIELDS)
     return t.unionByName(c)
 
 
 def tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded ticks encoded back into topic records keyed by market."""
     return encode.encode_ticks(ticks(spark, data_dir))
 
 
 def candle_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded candles encoded back into topic records keyed by market."""
     return encode.encode_candles(candles(spark, data_dir))
 
 
@@ -62,30 +67,37 @@ def archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 # Bars --------------------------------------------------------------------
 
 def price_bars_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-second price bars per exchange, asset and market."""
     return bars.price_bars(decode.complete_ticks(ticks(spark, data_dir)), bars.PRICE_BAR_KEYS, 10)
 
 
 def price_bars_1m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute price bars per exchange, asset and market."""
     return bars.price_bars(decode.complete_ticks(ticks(spark, data_dir)), bars.PRICE_BAR_KEYS, 60)
 
 
 def bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ten-second price bar with return, range, rounded percent move and direction."""
     return signals.with_features(price_bars_10s(spark, data_dir))
 
 
 def volume_bars_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-second candle volume and notional per exchange, asset and market."""
     return bars.volume_bars(candles(spark, data_dir), bars.PRICE_BAR_KEYS, 10)
 
 
 def volume_baseline_1m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute candle volume and notional per asset and market."""
     return bars.volume_baseline(candles(spark, data_dir))
 
 
 def volume_confirm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ten-second volume bar flagged when it holds 30% of its minute's volume."""
     return signals.volume_confirm(candles(spark, data_dir))
 
 
 def price_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ten-second price bar per asset and market flagged at a 0.3% move."""
     return signals.price_spike_flags(ticks(spark, data_dir))
 
 
@@ -97,81 +109,99 @@ def spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spike_events_return_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binance spike events selected by return alone (range reported, not used)."""
     return signals.spike_events(ticks(spark, data_dir), candles(spark, data_dir), use_range=False)
 
 
 def spike_events_all_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spike events of every exchange, each with its own exchange's volume."""
     return signals.spike_events(ticks(spark, data_dir), candles(spark, data_dir), exchange=None)
 
 
 def latest_spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 newest spike events by window start, numbered."""
     return reports.latest_events(spike_events(spark, data_dir), 50)
 
 
 def cross_exchange_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binance and upbit spike events on the same asset and window, paired."""
     return reports.cross_exchange_spikes(spike_events_all_exchanges(spark, data_dir))
 
 
 def spike_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spike events per exchange, asset and UTC hour, split by direction."""
     return reports.spike_counts_by_hour(spike_events_all_exchanges(spark, data_dir))
 
 
 def abs_return_quantiles_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of the absolute ten-second return per series."""
     return reports.abs_return_quantiles(bar_features(spark, data_dir))
 
 
 # Confirmed spikes --------------------------------------------------------
 
 def confirmed_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price bar paired with every volume bar of its minute, with spike flags."""
     return signals.minute_pairs(ticks(spark, data_dir), candles(spark, data_dir))
 
 
 def same_window_confirmed_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed spikes whose price move and volume share one window."""
     pairs = confirmed_spikes(spark, data_dir)
     return pairs.filter(F.col("is_spike") & (F.col("volume_window_start") == F.col("window_start")))
 
 
 def confirmed_spike_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed-spike pairs per asset and market: true, false, unknown, same window."""
     return reports.confirmed_spike_counts(confirmed_spikes(spark, data_dir))
 
 
 # Closes and returns ------------------------------------------------------
 
 def minute_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute close per exchange and asset."""
     return bars.minute_close(ticks(spark, data_dir), bars.CLOSE_KEYS)
 
 
 def minute_close_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute close per exchange, asset and market."""
     return bars.minute_close(ticks(spark, data_dir), ("exchange", "asset", "market"), bars.CLOSE_KEYS)
 
 
 def minute_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute returns against the immediately preceding minute's close."""
     return returns.minute_returns(ticks(spark, data_dir))
 
 
 def return_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upbit minus binance one-minute return per asset, in percentage points."""
     return returns.return_gap(ticks(spark, data_dir))
 
 
 def return_gap_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset, the ten minutes with the widest return gap."""
     return reports.return_gap_extremes(return_gap(spark, data_dir), 10)
 
 
 # Log quality -------------------------------------------------------------
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks more than 30 s behind the newest earlier event time of the log."""
     return quality.late_records(ticks(spark, data_dir), 30)
 
 
 def late_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles more than 30 s behind the newest earlier event time of the log."""
     return quality.late_records(candles(spark, data_dir), 30)
 
 
 def tied_tick_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series-milliseconds holding two or more ticks."""
     return quality.tied_tick_groups(ticks(spark, data_dir))
 
 
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of either log whose value repeats an earlier record byte for byte."""
     t = quality.repeated_records(read_topic_log(spark, data_dir, "ticker_log"), "tick")
     c = quality.repeated_records(read_topic_log(spark, data_dir, "candle_log"), "candle")
     return t.unionByName(c)
@@ -187,36 +217,44 @@ def ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tick and candle counts, event-time span and tick minutes per exchange and market."""
     return quality.series_coverage(ticks(spark, data_dir), candles(spark, data_dir))
 
 
 # Feed normalisation ------------------------------------------------------
 
 def classified_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured frame with its route, outcome and canonical columns."""
     return normalize.classify_frames(read_frames(spark, data_dir))
 
 
 def route_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured frame with its route: tick, candle, unknown, not an object, bad JSON."""
     return normalize.route_frames(classified_frames(spark, data_dir))
 
 
 def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames of a known kind that fail parsing or checks, with the reason."""
     return normalize.rejected_frames(classified_frames(spark, data_dir))
 
 
 def binance_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binance 24-hour ticker frames as canonical ticks."""
     return normalize.normalized_ticks(classified_frames(spark, data_dir), "binance")
 
 
 def binance_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binance kline frames as canonical candles."""
     return normalize.normalized_candles(classified_frames(spark, data_dir), "binance")
 
 
 def upbit_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upbit ticker frames as canonical ticks."""
     return normalize.normalized_ticks(classified_frames(spark, data_dir), "upbit")
 
 
 def upbit_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upbit one-second candle frames as canonical candles."""
     return normalize.normalized_candles(classified_frames(spark, data_dir), "upbit")
 
 
@@ -232,10 +270,12 @@ def normalize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exchange symbol of accepted frames with its market, quote and asset."""
     return normalize.canonical_symbols(classified_frames(spark, data_dir))
 
 
 def subscribed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted records whose symbol is actively subscribed on its exchange."""
     return normalize.subscribed_records(classified_frames(spark, data_dir), read_subscriptions(spark, data_dir))
 
 
@@ -246,4 +286,5 @@ def quarantine_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames per feed and outcome."""
     return normalize.validation_summary(classified_frames(spark, data_dir))
