@@ -15,8 +15,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "spikewatch",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with UTC time, adaptive execution and no web UI."""
+                  shuffle_partitions: int = 8, rocksdb_state: bool = False, **conf: str) -> SparkSession:
+    """A session with UTC time, adaptive execution and no web UI.
+
+    ``rocksdb_state`` keeps streaming operator state in RocksDB on local disk
+    (with changelog checkpoints) instead of executor memory, for long windows
+    or many keys. Further settings are passed as keyword arguments with ``__``
+    for dots (``spark__sql__files__maxPartitionBytes="256m"``).
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -25,6 +31,11 @@ def build_session(master: str = "local[*]", app_name: str = "spikewatch",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if rocksdb_state:
+        builder = (builder
+                   .config("spark.sql.streaming.stateStore.providerClass",
+                           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+                   .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
