@@ -33,14 +33,26 @@ def spike_counts_by_hour(events: DataFrame) -> DataFrame:
 
 
 def cross_exchange_spikes(events: DataFrame, first: str = "binance", second: str = "upbit") -> DataFrame:
-    """Pairs of events of two exchanges on the same asset and window."""
-    def side(name):
-        return events.filter(F.col("exchange") == name).select(
-            "asset", "window_start", F.col("market").alias(f"{name}_market"),
-            F.col("pct_10s_round").alias(f"{name}_pct"), F.col("direction").alias(f"{name}_direction"))
-    pairs = side(first).join(side(second), ["asset", "window_start"])
-    return pairs.select("asset", "window_start", f"{first}_market", f"{second}_market", f"{first}_pct",
-                        f"{second}_pct", (F.col(f"{first}_direction") == F.col(f"{second}_direction")).alias("same_direction"))
+    """Pairs of events of two exchanges on the same asset and window.
+
+    The events are grouped once by asset and window, collecting each
+    exchange's events (at most one per market of the asset, so the lists stay
+    as short as the market list), and the pairs are unpacked from the two
+    lists. A self-join would compute the whole event pipeline twice, since
+    each side's exchange filter is pushed below the aggregation.
+    """
+    ev = F.struct(F.col("market"), F.col("pct_10s_round").alias("pct"), F.col("direction"))
+    ex = F.col("exchange")
+    grouped = (events.filter(F.col("asset").isNotNull() & ex.isin(first, second))
+               .groupBy("asset", "window_start")
+               .agg(F.collect_list(F.when(ex == first, ev)).alias("a"),
+                    F.collect_list(F.when(ex == second, ev)).alias("b")))
+    pairs = (grouped.select("asset", "window_start", "b", F.explode("a").alias("x"))
+             .select("asset", "window_start", "x", F.explode("b").alias("y")))
+    return pairs.select("asset", "window_start", F.col("x.market").alias(f"{first}_market"),
+                        F.col("y.market").alias(f"{second}_market"), F.col("x.pct").alias(f"{first}_pct"),
+                        F.col("y.pct").alias(f"{second}_pct"),
+                        (F.col("x.direction") == F.col("y.direction")).alias("same_direction"))
 
 
 def return_gap_extremes(gaps: DataFrame, n: int = 10) -> DataFrame:
