@@ -131,3 +131,42 @@ def test_rerun_batch_replaces_its_output(spark, tmp_path):
     assert spark.read.parquet(f"{out}/events").count() == 3
     report = spark.read.parquet(f"{out}/report")
     assert report.count() == 3 and {r.event_count for r in report.collect()} == {3}
+
+
+def test_multi_batch_replay_of_real_log(spark, sf001, tmp_path):
+    """Stream the tick log in offset order, five files, one per micro-batch."""
+    import pandas as pd
+
+    from spikewatch.operators import quality
+    from spikewatch.plans import jobs
+
+    log = pd.read_parquet(f"{sf001}/ticker_log.parquet").sort_values("offset")
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    stamp = time.time() - 10_000
+    size = -(-len(log) // 5)
+    for i, chunk in enumerate(log.iloc[j:j + size] for j in range(0, len(log), size)):
+        path = f"{src}/part_{i:03d}.parquet"
+        chunk.to_parquet(path, index=False)
+        os.utime(path, (stamp + i, stamp + i))
+    out = str(tmp_path / "out")
+    q.run_to_end(q.start_price_bars(read_log_stream(spark, src), out, str(tmp_path / "ckpt"), NOW))
+    streamed = spark.read.parquet(out).toPandas()
+    batch = jobs.price_bars_10s(spark, sf001).toPandas()
+    key = ["exchange", "asset", "market", "window_start"]
+    late = quality.late_records(jobs.ticks(spark, sf001), 30).toPandas()
+    late["window_start"] = late.event_ts.dt.floor("10s")
+    late_windows = set(map(tuple, late[["exchange", "asset", "market", "window_start"]].values))
+    horizon = jobs.ticks(spark, sf001).agg(F.max("event_ts")).first()[0] - pd.Timedelta(seconds=40)
+    b = {tuple(r[k] for k in key): r for _, r in batch.iterrows()}
+    for _, r in streamed.iterrows():
+        k = tuple(r[c] for c in key)
+        if k in late_windows:
+            continue
+        assert k in b
+        assert (r.first_price, r.last_price, r.min_price, r.max_price) == (
+            b[k].first_price, b[k].last_price, b[k].min_price, b[k].max_price)
+    missing = set(b) - {tuple(r[c] for c in key) for _, r in streamed.iterrows()}
+    assert all(k in late_windows or k[3] >= horizon for k in missing)
+    assert len(streamed) > 0.9 * len(batch)
+
