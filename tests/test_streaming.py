@@ -136,7 +136,6 @@ def test_rerun_batch_replaces_its_output(spark, tmp_path):
 def test_multi_batch_replay_of_real_log(spark, sf001, tmp_path):
     """Stream the tick log in offset order, five files, one per micro-batch."""
     import pandas as pd
-
     from spikewatch.operators import quality
     from spikewatch.plans import jobs
 
@@ -169,4 +168,3 @@ def test_multi_batch_replay_of_real_log(spark, sf001, tmp_path):
     missing = set(b) - {tuple(r[c] for c in key) for _, r in streamed.iterrows()}
     assert all(k in late_windows or k[3] >= horizon for k in missing)
     assert len(streamed) > 0.9 * len(batch)
-
