@@ -52,22 +52,28 @@ def _stream(args, spark) -> None:
                                    spread_to=spark.sparkContext.defaultParallelism)
         q.start_normalize_feeds(frames, out, ck, trigger)
     elif job == "price_bars":
-        q.start_price_bars(ticks(), out, ck, trigger)
+        q.start_price_bars(ticks(), out, ck, trigger, args.tick_lateness or "30 seconds")
     elif job == "volume_bars":
-        q.start_volume_bars(candles(), out, ck, trigger)
+        q.start_volume_bars(candles(), out, ck, trigger, args.candle_lateness or "30 seconds")
     elif job == "spike_events":
         from spikewatch.operators.decode import decode_candles, decode_ticks
         q.start_tap(decode_ticks(ticks()), None, f"{ck}/tap_ticks", trigger, fmt="console")
         q.start_tap(decode_candles(candles()), None, f"{ck}/tap_candles", trigger, fmt="console")
-        q.start_spike_events(ticks(), candles(), out, f"{ck}/events", trigger, th_return=args.th_return,
-                             use_range=not args.no_range)
+        q.start_spike_events(ticks(), candles(), out, f"{ck}/events", trigger,
+                             tick_lateness=args.tick_lateness or "30 seconds",
+                             candle_lateness=args.candle_lateness or "30 seconds",
+                             th_return=args.th_return, use_range=not args.no_range, th_range=args.th_range,
+                             report_rows=args.report_rows,
+                             exchange=None if args.all_exchanges else "binance")
     elif job == "confirmed_spikes":
-        q.start_confirmed_spikes(ticks(), candles(), out, ck, trigger)
+        q.start_confirmed_spikes(ticks(), candles(), out, ck, trigger, args.tick_lateness or "2 minutes",
+                                 args.candle_lateness or "2 minutes")
     elif job == "return_gap":
-        q.start_minute_close(ticks(), f"{out}/closes", f"{ck}/closes", trigger)
-        q.start_return_gap(ticks(), f"{out}/gaps", f"{ck}/gaps", trigger)
+        lateness = args.tick_lateness or "10 minutes"
+        q.start_minute_close(ticks(), f"{out}/closes", f"{ck}/closes", trigger, lateness)
+        q.start_return_gap(ticks(), f"{out}/gaps", f"{ck}/gaps", trigger, lateness)
     elif job == "minute_close":
-        q.start_minute_close(ticks(), out, ck, trigger)
+        q.start_minute_close(ticks(), out, ck, trigger, args.tick_lateness or "10 minutes")
     if args.trigger == "available-now":
         q.run_to_end(*spark.streams.active)
     else:
@@ -96,8 +102,13 @@ def main(argv=None) -> None:
     s.add_argument("--candle-glob", default="*.parquet", help="file name pattern of the candle archive")
     s.add_argument("--frames-glob", default="*.parquet", help="file name pattern of the frames archive")
     s.add_argument("--trigger", default="10 seconds", help='processing interval, or "available-now"')
-    s.add_argument("--th-return", type=float, default=0.001)
+    s.add_argument("--th-return", type=float, default=0.001, help="spike threshold on the 10 s return")
+    s.add_argument("--th-range", type=float, default=None, help="spike threshold on the 10 s range (default: as return)")
     s.add_argument("--no-range", action="store_true", help="select spike events by return only")
+    s.add_argument("--all-exchanges", action="store_true", help="spike events of every exchange, not only binance")
+    s.add_argument("--report-rows", type=int, default=50, help="newest events shown in each batch report")
+    s.add_argument("--tick-lateness", help="watermark delay of the tick source (job default when omitted)")
+    s.add_argument("--candle-lateness", help="watermark delay of the candle source (job default when omitted)")
     args = p.parse_args(argv)
 
     from pyspark.sql import SparkSession

@@ -91,9 +91,9 @@ def _overwrite_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def start_spike_events(tick_records: DataFrame, candle_records: DataFrame, out: str, checkpoint: str,
-                       trigger: dict, lateness: str = "30 seconds", th_return: float = 0.001,
-                       use_range: bool = True, th_range: float | None = None, report_rows: int = 50,
-                       exchange: str | None = "binance") -> StreamingQuery:
+                       trigger: dict, tick_lateness: str = "30 seconds", candle_lateness: str = "30 seconds",
+                       th_return: float = 0.001, use_range: bool = True, th_range: float | None = None,
+                       report_rows: int = 50, exchange: str | None = "binance") -> StreamingQuery:
     """Spike events with their volume, plus a per-batch report.
 
     Each micro-batch's events are written to ``<out>/events/batch_id=N``; then
@@ -102,7 +102,7 @@ def start_spike_events(tick_records: DataFrame, candle_records: DataFrame, out:
     ``<out>/report/batch_id=N``.
     """
     th_range = th_return if th_range is None else th_range
-    events = signals.spike_events(_ticks(tick_records, lateness), _candles(candle_records, lateness),
+    events = signals.spike_events(_ticks(tick_records, tick_lateness), _candles(candle_records, candle_lateness),
                                   exchange=exchange, th_return=th_return, use_range=use_range, th_range=th_range)
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_event_batch(batch, batch_id, out, th_return, use_range, th_range, report_rows)
@@ -142,9 +142,13 @@ def batch_report(events: DataFrame, batch_id: int, th_return: float, use_range:
 
 
 def start_confirmed_spikes(tick_records: DataFrame, candle_records: DataFrame, out: str, checkpoint: str,
-                           trigger: dict, lateness: str = "2 minutes") -> StreamingQuery:
-    """Append confirmed-spike pairs of each minute once the minute can no longer change."""
-    pairs = signals.minute_pairs(_ticks(tick_records, lateness), _candles(candle_records, lateness))
+                           trigger: dict, tick_lateness: str = "2 minutes",
+                           candle_lateness: str = "2 minutes") -> StreamingQuery:
+    """Append confirmed-spike pairs of each minute once the minute can no longer change.
+
+    Spark holds back output to the slower of the two watermarks.
+    """
+    pairs = signals.minute_pairs(_ticks(tick_records, tick_lateness), _candles(candle_records, candle_lateness))
     return _writer(pairs, checkpoint, trigger, None).format("parquet").option("path", out).start()
 
 
