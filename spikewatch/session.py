@@ -7,7 +7,8 @@ setting gets a private folder of its own, so tests and laptops work unchanged.
 
 from __future__ import annotations
 
-import os
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -66,6 +67,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def table_folder(spark: SparkSession, name: str, *parts: str) -> str:
-    """A stable folder under the work root, so a rerun overwrites it."""
-    tag = "-".join(p.strip("/").replace("/", "_").replace(os.sep, "_") for p in parts)
-    return f"{work_root(spark)}/tables/{name}" + (f"/{tag}" if tag else "")
+    """A stable folder under the work root, so a rerun overwrites it.
+
+    ``parts`` (such as the input folder) name the folder: their characters
+    outside letters, digits, ``.``, ``_`` and ``-`` are replaced, and a short
+    hash keeps different inputs apart, so URIs like ``s3a://bucket/x`` are safe.
+    """
+    if not parts:
+        return f"{work_root(spark)}/tables/{name}"
+    joined = "|".join(parts)
+    readable = re.sub(r"[^A-Za-z0-9._-]+", "_", joined).strip("_")[-80:]
+    digest = hashlib.sha1(joined.encode("utf-8")).hexdigest()[:10]
+    return f"{work_root(spark)}/tables/{name}/{readable}-{digest}"

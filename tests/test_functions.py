@@ -45,3 +45,12 @@ def test_iso_utc_extreme_longs_are_null(spark):
     df = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "ms long")
     rows = df.select(iso_utc("ms").alias("t"), iso_utc_minute("ms").alias("m")).collect()
     assert [(r.t, r.m) for r in rows] == [(None, None), (None, None)]
+
+
+def test_table_folder_names_are_path_safe(spark):
+    from spikewatch.session import table_folder
+    a = table_folder(spark, "archive", "s3a://bucket/market data/2026")
+    b = table_folder(spark, "archive", "s3a://bucket/market_data/2026")
+    leaf = a.rsplit("/", 1)[1]
+    assert ":" not in leaf and " " not in leaf and a != b
+    assert table_folder(spark, "archive", "/data/x") == table_folder(spark, "archive", "/data/x")
