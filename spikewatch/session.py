@@ -50,6 +50,9 @@ def work_root(spark: SparkSession) -> str:
     session without one is an error, since a machine-local folder would not
     survive the loss of an executor.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:

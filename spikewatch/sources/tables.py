@@ -23,10 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
     far more tasks than there are cores and is left as it is, so no shuffle is
     added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the context (Spark Connect) read as they are.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic_log(spark: SparkSession, data_dir: str, log: str, with_key: bool = False) -> DataFrame:
