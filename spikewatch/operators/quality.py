@@ -6,8 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per block of the distributed running maximum in late_records.
+# Rows per block of the distributed running maximum in late_records: the
+# largest size, which keeps the block table small for very long logs.
 LATE_BLOCK_ROWS = 1 << 20
+MIN_BLOCK_ROWS = 1 << 12
+
+
+def block_rows_for(first_seq: int | None, last_seq: int | None, cores: int) -> int:
+    """Block size for a log spanning ``first_seq..last_seq``: about four blocks
+    per core (so the per-block windows run in parallel), as a power of two
+    between 2^12 and 2^20 (so the block table stays small enough to broadcast)."""
+    if first_seq is None or last_seq is None:
+        return LATE_BLOCK_ROWS
+    want = max(1, (last_seq - first_seq + 1) // max(1, 4 * cores))
+    size = 1 << max(0, (want - 1).bit_length())
+    return min(LATE_BLOCK_ROWS, max(MIN_BLOCK_ROWS, size))
 
 
 def late_records(rows: DataFrame, lateness_seconds: int = 30, block_rows: int = LATE_BLOCK_ROWS) -> DataFrame:

@@ -185,14 +185,21 @@ def return_gap_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Log quality -------------------------------------------------------------
 
+def _block_rows(spark: SparkSession, data_dir: str, log: str) -> int:
+    """Block size for the late-record scan, from the log's offset range (one
+    small aggregate over the offset column)."""
+    first, last = read_table(spark, data_dir, log).agg(F.min("offset"), F.max("offset")).first()
+    return quality.block_rows_for(first, last, spark.sparkContext.defaultParallelism)
+
+
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks more than 30 s behind the newest earlier event time of the log."""
-    return quality.late_records(ticks(spark, data_dir), 30)
+    return quality.late_records(ticks(spark, data_dir), 30, _block_rows(spark, data_dir, "ticker_log"))
 
 
 def late_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles more than 30 s behind the newest earlier event time of the log."""
-    return quality.late_records(candles(spark, data_dir), 30)
+    return quality.late_records(candles(spark, data_dir), 30, _block_rows(spark, data_dir, "candle_log"))
 
 
 def tied_tick_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,10 @@ def test_tied_tick_groups(spark):
               tick_value(0, 1.0, exchange="upbit", market="KRW-BTC")]
     rows = quality.tied_tick_groups(decode.decode_ticks(log_frame(spark, values))).collect()
     assert [(r.exchange, r.tick_count, r.distinct_prices, r.min_seq, r.max_seq) for r in rows] == [("binance", 3, 2, 0, 2)]
+
+
+def test_block_size_choice():
+    assert quality.block_rows_for(None, None, 8) == quality.LATE_BLOCK_ROWS
+    assert quality.block_rows_for(0, 1000, 8) == quality.MIN_BLOCK_ROWS
+    assert quality.block_rows_for(0, 1_153_339, 8) == 1 << 16
+    assert quality.block_rows_for(0, 3 * 10**11, 4000) == quality.LATE_BLOCK_ROWS
