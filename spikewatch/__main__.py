@@ -50,7 +50,11 @@ def _stream(args, spark) -> None:
             sys.exit("normalize_feeds reads captured frames: give --frames-folder")
         frames = read_frame_stream(spark, args.frames_folder, glob=args.frames_glob,
                                    spread_to=spark.sparkContext.defaultParallelism)
-        q.start_normalize_feeds(frames, out, ck, trigger)
+        if args.bootstrap:
+            q.start_publish_feeds(frames, args.bootstrap, f"{out}/quarantine", ck, trigger,
+                                  args.tick_topic, args.candle_topic)
+        else:
+            q.start_normalize_feeds(frames, out, ck, trigger)
     elif job == "price_bars":
         q.start_price_bars(ticks(), out, ck, trigger, args.tick_lateness or "30 seconds")
     elif job == "volume_bars":

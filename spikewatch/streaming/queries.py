@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spikewatch.functions import epoch_date
 from spikewatch.operators import bars, decode, normalize, returns, signals
 from spikewatch.operators.publish import publishable
+from spikewatch.sources.topic import write_topic
 from spikewatch.operators.reports import EVENT_REPORT_COLUMNS
 
 
@@ -71,6 +72,32 @@ def start_normalize_feeds(frames: DataFrame, out: str, checkpoint: str, trigger:
             .option("path", out).start())
 
 
+def start_publish_feeds(frames: DataFrame, bootstrap: str, quarantine_out: str, checkpoint: str, trigger: dict,
+                        tick_topic: str = "market-ticker", candle_topic: str = "market-candle-1s") -> StreamingQuery:
+    """Normalise frames as they arrive and publish them to Kafka, keyed by market.
+
+    Each micro-batch is classified once and kept for its three writes: ticks to
+    ``tick_topic``, candles to ``candle_topic`` and quarantined frames to
+    ``<quarantine_out>/batch_id=N`` (overwritten if the batch runs again). Topic
+    writes are at least once, as Kafka producers are: a batch replayed after a
+    failure may publish its records again, each with the same key and value.
+    """
+    rows = publishable(normalize.classify_frames(frames))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            dest = F.col("destination")
+            write_topic(batch.filter(dest == "market-ticker"), bootstrap, tick_topic)
+            write_topic(batch.filter(dest == "market-candle-1s"), bootstrap, candle_topic)
+            _overwrite_batch(batch.filter(dest == "quarantine").select("frame_id", "feed", "payload", "reject_reason"),
+                             quarantine_out, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _writer(rows, checkpoint, trigger, None).foreachBatch(emit).start()
+
+
 def start_price_bars(tick_records: DataFrame, out: str, checkpoint: str, trigger: dict,
                      lateness: str = "30 seconds", seconds: int = 10) -> StreamingQuery:
     """Append each 10 s price bar once its window closes under the lateness allowance."""
