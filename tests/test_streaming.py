@@ -168,3 +168,28 @@ def test_multi_batch_replay_of_real_log(spark, sf001, tmp_path):
     missing = set(b) - {tuple(r[c] for c in key) for _, r in streamed.iterrows()}
     assert all(k in late_windows or k[3] >= horizon for k in missing)
     assert len(streamed) > 0.9 * len(batch)
+
+
+def test_publish_feeds_stream(spark, tmp_path, monkeypatch):
+    """Topic writes are redirected to parquet folders, since no broker runs here."""
+    from test_normalize import KLINE, UPBIT_TICK, WRAPPED_TICK
+    from spikewatch.sources import read_frame_stream
+    published = str(tmp_path / "topics")
+
+    def fake_write_topic(records, bootstrap, topic):
+        records.select("key", "value").write.mode("append").parquet(f"{published}/{topic}")
+    monkeypatch.setattr(q, "write_topic", fake_write_topic)
+    src = str(tmp_path / "frames")
+    os.makedirs(src)
+    frames = [(1, "binance", WRAPPED_TICK), (2, "binance", KLINE), (3, "upbit", UPBIT_TICK), (4, "binance", "{bad")]
+    spark.createDataFrame(frames, "frame_id long, feed string, payload string") \
+        .withColumn("received_at", F.current_timestamp()).select("frame_id", "feed", "received_at", "payload") \
+        .coalesce(1).write.parquet(f"{src}/batch")
+    stream = read_frame_stream(spark, f"{src}/batch")
+    q.run_to_end(q.start_publish_feeds(stream, "unused:9092", str(tmp_path / "quarantine"), str(tmp_path / "ck"), NOW))
+    ticks = spark.read.parquet(f"{published}/market-ticker").collect()
+    candles = spark.read.parquet(f"{published}/market-candle-1s").collect()
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert sorted(bytes(r.key).decode() for r in ticks) == ["KRW-BTC", "USDT-BTC"]
+    assert [bytes(r.key).decode() for r in candles] == ["USDC-BTC"]
+    assert [(r.frame_id, r.reject_reason) for r in quarantine] == [(4, "bad_json")]
