@@ -59,12 +59,6 @@ def is_json_object(parsed: Column, text: Column) -> Column:
     )
 
 
-def parse_object(text: Column, fields: list[tuple[str, T.DataType]]) -> tuple[Column, Column]:
-    """``(struct, is_object)`` of JSON text, as two expressions over the text."""
-    parsed = json_struct(text, fields)
-    return parsed, is_json_object(parsed, text)
-
-
 def finite(x: Column) -> Column:
     """The value when it is a finite number, else NULL (NaN and infinities)."""
     return F.when(F.abs(x) < F.lit(float("inf")), x)

@@ -21,11 +21,6 @@ def millis_ts(ms: Column) -> Column:
     return F.when(ms.between(MIN_MS, MAX_MS), F.timestamp_millis(ms))
 
 
-def floor_ms(ms: Column, unit_ms: int) -> Column:
-    """Epoch milliseconds floored to a multiple of ``unit_ms``."""
-    return ms - F.pmod(ms, F.lit(unit_ms))
-
-
 def epoch_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_millis(ts) / DAY_MS).cast("int"))

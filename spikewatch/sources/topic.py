@@ -83,8 +83,3 @@ def write_topic_stream(records: DataFrame, bootstrap: str, topic: str, checkpoin
     for k, v in PRODUCER_OPTIONS.items():
         w = w.option(k, v)
     return w.start()
-
-
-def topic_record_sink(records: DataFrame, folder: str, mode: str = "append") -> None:
-    """Write ``key``/``value`` records to a parquet topic archive (batch)."""
-    records.write.mode(mode).parquet(folder)
