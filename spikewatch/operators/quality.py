@@ -35,7 +35,7 @@ def late_records(rows: DataFrame, lateness_seconds: int = 30, block_rows: int =
     adaptive execution measures it small), and the running maximum inside a
     block comes from a window bounded by the block. No task ever holds more
     than one block, whatever the log's length. The log is read twice, once per
-    level.
+    level. Batch only.
     """
     r = (rows.filter(F.col("event_ts").isNotNull())
          .select("seq", "exchange", "market", "asset", "event_ts")
@@ -61,7 +61,7 @@ def repeated_records(records: DataFrame, log: str) -> DataFrame:
     occurs twice or more go on to the exact grouping by value bytes, and the
     join back to the groups tolerates a value copied millions of times (the
     group side holds one row per value; adaptive execution splits a skewed
-    partition).
+    partition). Batch only.
     """
     r = records.select("offset", "value", F.xxhash64("value").alias("fp"))
     candidates = r.groupBy("fp").count().filter(F.col("count") >= 2).select("fp")

@@ -16,7 +16,8 @@ def latest_events(events: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` newest events by window start, numbered from 1.
 
     Ordering then limiting plans a top-k (each partition keeps its ``n`` best
-    rows), so only ``n`` rows per partition meet in the final merge.
+    rows), so only ``n`` rows per partition meet in the final merge. Batch
+    only; a stream reports the newest events of each micro-batch instead.
     """
     order = [F.col("window_start").desc(), "exchange", "market", "asset"]
     top = events.select(*EVENT_REPORT_COLUMNS).orderBy(*order).limit(n)
@@ -60,6 +61,7 @@ def return_gap_extremes(gaps: DataFrame, n: int = 10) -> DataFrame:
 
     ``row_number() <= n`` lets Spark limit each partition to ``n`` rows per
     asset before the shuffle, so the per-asset sort never sees a whole series.
+    Batch only.
     """
     w = Window.partitionBy("asset").orderBy(F.abs("ret_gap_pp").desc(), F.col("minute_ts").asc())
     return (gaps.filter(F.col("ret_gap_pp").isNotNull())

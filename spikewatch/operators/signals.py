@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions import direction, pct_round, ratio_change
@@ -69,6 +69,29 @@ def _ticks_and_candles(ticks: DataFrame, candles: DataFrame, keys, exchange: str
     return t.unionByName(c)
 
 
+def _series_bars(ticks: DataFrame, candles: DataFrame, exchange: str | None, keys, seconds: int) -> DataFrame:
+    """Price and volume of each series' windows in one aggregation (ticks with a
+    price and candles together); ``n_ticks`` tells the windows holding ticks."""
+    rows = _ticks_and_candles(ticks, candles, keys, exchange, need_price=True)
+    rows = rows.withColumn("window", tumbling(seconds))
+    is_tick = F.col("is_tick")
+    bars = rows.groupBy(*keys, "window").agg(
+        *price_aggs(seconds, extremes=True, when=is_tick),
+        F.sum("vol").alias("vol_10s"), F.sum("notional").alias("notional_10s"),
+        F.count_if(is_tick).alias("n_ticks"),
+    )
+    return bars.select(*keys, *window_bounds(), "first_price", "last_price", "min_price", "max_price",
+                       "vol_10s", "notional_10s", "n_ticks")
+
+
+def _spike_filter(th_return: float, use_range: bool, th_range: float | None) -> Column:
+    th_range = th_return if th_range is None else th_range
+    hit = F.col("abs_return_10s") >= th_return
+    if use_range:
+        hit = hit | (F.col("range_10s") >= th_range)
+    return hit
+
+
 def spike_events(ticks: DataFrame, candles: DataFrame, exchange: str | None = "binance",
                  th_return: float = 0.001, use_range: bool = True, th_range: float | None = None,
                  keys=PRICE_BAR_KEYS, seconds: int = 10, created_at: Column | None = None) -> DataFrame:
@@ -81,21 +104,8 @@ def spike_events(ticks: DataFrame, candles: DataFrame, exchange: str | None = "b
     shuffle) instead of two aggregations and a join; in a stream that is one
     stateful operator under the sources' common watermark.
     """
-    th_range = th_return if th_range is None else th_range
-    rows = _ticks_and_candles(ticks, candles, keys, exchange, need_price=True)
-    rows = rows.withColumn("window", tumbling(seconds))
-    is_tick = F.col("is_tick")
-    bars = rows.groupBy(*keys, "window").agg(
-        *price_aggs(seconds, extremes=True, when=is_tick),
-        F.sum("vol").alias("vol_10s"), F.sum("notional").alias("notional_10s"),
-        F.count_if(is_tick).alias("n_ticks"),
-    )
-    bars = with_features(bars.filter(F.col("n_ticks") > 0).select(
-        *keys, *window_bounds(), "first_price", "last_price", "min_price", "max_price", "vol_10s", "notional_10s"))
-    hit = F.col("abs_return_10s") >= th_return
-    if use_range:
-        hit = hit | (F.col("range_10s") >= th_range)
-    events = bars.filter(hit).withColumns({
+    bars = _series_bars(ticks, candles, exchange, keys, seconds).filter(F.col("n_ticks") > 0)
+    events = with_features(bars).filter(_spike_filter(th_return, use_range, th_range)).withColumns({
         "event_type": F.lit(SPIKE_EVENT_TYPE),
         "event_created_at": created_at if created_at is not None else F.current_timestamp(),
         "vol_10s": F.coalesce(F.col("vol_10s"), F.lit(0.0)),
@@ -104,6 +114,27 @@ def spike_events(ticks: DataFrame, candles: DataFrame, exchange: str | None = "b
     return events.select(*SPIKE_EVENT_COLUMNS)
 
 
+def spike_volume_share(ticks: DataFrame, candles: DataFrame, exchange: str | None = "binance",
+                       th_return: float = 0.001, use_range: bool = True, th_range: float | None = None,
+                       keys=PRICE_BAR_KEYS, seconds: int = 10) -> DataFrame:
+    """Spike events with the share of their minute's candle volume that fell in their window.
+
+    The minute total covers every window of the series in that minute, with
+    or without ticks, so it equals the sum of the minute's candles. It is
+    summed over the at most 60/``seconds`` bars of each series and minute.
+    ``vol_share`` is NULL when the minute traded nothing. Batch only (a
+    window function).
+    """
+    bars = _series_bars(ticks, candles, exchange, keys, seconds)
+    minute = Window.partitionBy(*keys, F.window("window_start", "1 minute").start)
+    bars = bars.withColumn("minute_vol", F.coalesce(F.sum("vol_10s").over(minute), F.lit(0.0)))
+    events = with_features(bars.filter(F.col("n_ticks") > 0)).filter(_spike_filter(th_return, use_range, th_range))
+    vol = F.coalesce(F.col("vol_10s"), F.lit(0.0))
+    return events.select(*[k for k in ("exchange", "market", "asset") if k in keys], "window_start", "window_end",
+                         "pct_10s_round", "direction", vol.alias("vol_10s"), "minute_vol",
+                         F.try_divide(vol, F.when(F.col("minute_vol") > 0, F.col("minute_vol"))).alias("vol_share"))
+
+
 def price_spike_flags(ticks: DataFrame, keys=PAIR_KEYS, seconds: int = 10, threshold: float = 0.003) -> DataFrame:
     """Every price bar per key with its features and ``price_spike`` flag.
 

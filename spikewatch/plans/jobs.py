@@ -118,6 +118,11 @@ def spike_events_all_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.spike_events(ticks(spark, data_dir), candles(spark, data_dir), exchange=None)
 
 
+def spike_event_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binance spike events with their window's share of the minute's candle volume."""
+    return signals.spike_volume_share(ticks(spark, data_dir), candles(spark, data_dir))
+
+
 def latest_spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest spike events by window start, numbered."""
     return reports.latest_events(spike_events(spark, data_dir), 50)
