@@ -113,11 +113,15 @@ def main(argv=None) -> None:
     s.add_argument("--report-rows", type=int, default=50, help="newest events shown in each batch report")
     s.add_argument("--tick-lateness", help="watermark delay of the tick source (job default when omitted)")
     s.add_argument("--candle-lateness", help="watermark delay of the candle source (job default when omitted)")
+    for sp in (b, s):
+        sp.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = p.parse_args(argv)
 
     from pyspark.sql import SparkSession
-    # The master and resources come from spark-submit or the environment.
-    spark = SparkSession.builder.appName(f"spikewatch-{args.job}").getOrCreate()
+    # The master and resources come from spark-submit or the environment; the
+    # web UI stays off unless asked for.
+    spark = (SparkSession.builder.appName(f"spikewatch-{args.job}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     (_batch if args.mode == "batch" else _stream)(args, spark)
 
 
