@@ -53,8 +53,11 @@ def candle_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_preview(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
-    """A handful of decoded ticks, as an input tap shows them."""
-    return ticks(spark, data_dir).limit(n)
+    """A handful of decoded ticks, as an input tap shows them.
+
+    The log is read without spreading, so the limit stops the scan early.
+    """
+    return decode.decode_ticks(read_table(spark, data_dir, "ticker_log").select("offset", "value")).limit(n)
 
 
 def archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
