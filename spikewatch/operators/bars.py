@@ -19,10 +19,12 @@ CLOSE_KEYS = ("exchange", "asset")
 
 
 def duration(seconds: int) -> str:
+    """A window length in seconds as Spark's duration text."""
     return f"{seconds} seconds"
 
 
 def tumbling(seconds: int, ts: str = "event_ts") -> Column:
+    """The epoch-aligned tumbling window of ``seconds`` containing ``ts``."""
     return F.window(ts, duration(seconds))
 
 
@@ -42,6 +44,7 @@ def price_aggs(seconds: int, extremes: bool = True, when: Column | None = None)
 
 
 def window_bounds() -> list[Column]:
+    """The start and end of the ``window`` struct as columns."""
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 

@@ -187,14 +187,17 @@ def classify_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def route_frames(classified: DataFrame) -> DataFrame:
+    """Each frame's route and whether it came wrapped."""
     return classified.select("frame_id", "feed", "route", "wrapped")
 
 
 def rejected_frames(classified: DataFrame) -> DataFrame:
+    """Quarantined frames with their payload and reason."""
     return classified.filter(F.col("reject_reason").isNotNull()).select("frame_id", "feed", "payload", "reject_reason")
 
 
 def accepted_records(classified: DataFrame, feed: str | None = None, kind: str | None = None) -> DataFrame:
+    """Accepted frames, optionally of one feed and kind."""
     keep = F.col("kind").isNotNull()
     if feed is not None:
         keep = keep & (F.col("feed") == feed)
@@ -204,10 +207,12 @@ def accepted_records(classified: DataFrame, feed: str | None = None, kind: str |
 
 
 def normalized_ticks(classified: DataFrame, feed: str | None = None) -> DataFrame:
+    """Accepted tick frames as canonical ticks."""
     return accepted_records(classified, feed, "tick").select("frame_id", *TICK_OUT)
 
 
 def normalized_candles(classified: DataFrame, feed: str | None = None) -> DataFrame:
+    """Accepted candle frames as canonical candles."""
     return accepted_records(classified, feed, "candle").select("frame_id", *CANDLE_OUT)
 
 

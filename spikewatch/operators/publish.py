@@ -63,6 +63,7 @@ def write_tick_archive(ticks_df: DataFrame, path: str) -> None:
 
 
 def read_tick_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The tick archive read back with its exact column types."""
     schema = T.StructType([T.StructField("seq", T.LongType())] + [T.StructField(n, t) for n, t in TICK_FIELDS]
                           + [T.StructField("event_ts", T.TimestampType()), T.StructField("event_date", T.DateType())])
     return spark.read.schema(schema).parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One parquet table of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -39,8 +40,10 @@ def read_topic_log(spark: SparkSession, data_dir: str, log: str, with_key: bool
 
 
 def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured frames, spread over the cores when the scan splits into few tasks."""
     return spread(read_table(spark, data_dir, "raw_frames").select("frame_id", "feed", "payload"))
 
 
 def read_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed subscriptions: exchange, symbol and whether active."""
     return read_table(spark, data_dir, "subscriptions").select("exchange", "symbol", "active")

@@ -28,6 +28,7 @@ def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the tick log into a date-partitioned archive through the streaming file sink."""
     run = run_folder(spark, "stream_archive_ticks")
     q.run_to_end(q.start_archive_ticks(_log(spark, data_dir, "ticker_log"), f"{run}/table", f"{run}/ckpt",
                                        AVAILABLE_NOW))
@@ -35,6 +36,7 @@ def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_normalize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay captured frames through the normalisation stream; return the published records."""
     run = run_folder(spark, "stream_normalize_feeds")
     frames = read_frame_stream(spark, data_dir, glob="raw_frames.parquet",
                                spread_to=spark.sparkContext.defaultParallelism)
@@ -43,12 +45,14 @@ def stream_normalize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_price_bars_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the tick log through the 10 s price-bar stream (30 s lateness)."""
     run = run_folder(spark, "stream_price_bars_10s")
     q.run_to_end(q.start_price_bars(_log(spark, data_dir, "ticker_log"), f"{run}/out", f"{run}/ckpt", AVAILABLE_NOW))
     return spark.read.parquet(f"{run}/out")
 
 
 def stream_volume_bars_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the candle log through the 10 s volume-bar stream (30 s lateness)."""
     run = run_folder(spark, "stream_volume_bars_10s")
     q.run_to_end(q.start_volume_bars(_log(spark, data_dir, "candle_log"), f"{run}/out", f"{run}/ckpt",
                                      AVAILABLE_NOW))
@@ -68,11 +72,13 @@ def _spike_run(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay both logs through the spike-event stream with its input taps; return the events."""
     run = _spike_run(spark, data_dir)
     return spark.read.parquet(f"{run}/events").select(*SPIKE_EVENT_COLUMNS)
 
 
 def stream_spike_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay both logs through the spike-event stream; return its per-batch reports."""
     run = _spike_run(spark, data_dir)
     return spark.read.parquet(f"{run}/report").select(
         F.col("batch_id").cast("long").alias("batch_id"), "event_count", "th_return", "use_range", "th_range",
@@ -80,6 +86,7 @@ def stream_spike_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_confirmed_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay both logs through the confirmed-spike stream (2 min lateness) with its taps."""
     run = run_folder(spark, "stream_confirmed_spikes")
     taps = [q.start_tap(decode_ticks(_log(spark, data_dir, "ticker_log")), f"{run}/tap_ticks",
                         f"{run}/ckpt_tap_ticks", AVAILABLE_NOW),
@@ -92,6 +99,7 @@ def stream_confirmed_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_return_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the tick log through the return-gap stream beside the minute-close feed."""
     run = run_folder(spark, "stream_return_gap")
     closes = q.start_minute_close(_log(spark, data_dir, "ticker_log"), f"{run}/closes", f"{run}/ckpt_closes",
                                   AVAILABLE_NOW)
@@ -101,6 +109,7 @@ def stream_return_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_minute_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the tick log through the minute-close update stream; return the upserted table."""
     run = run_folder(spark, "stream_minute_close")
     q.run_to_end(q.start_minute_close(_log(spark, data_dir, "ticker_log"), f"{run}/closes", f"{run}/ckpt",
                                       AVAILABLE_NOW))
