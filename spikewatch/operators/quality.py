@@ -116,3 +116,32 @@ def ingest_delay(rows: DataFrame, log: str, accuracy: int = 10_000) -> DataFrame
     return agg.select(F.lit(log).alias("log"), "exchange", "records", "min_delay_ms",
                       F.col("q")[0].alias("p50_delay_ms"), F.col("q")[1].alias("p90_delay_ms"),
                       F.col("q")[2].alias("p99_delay_ms"), "max_delay_ms", "over_30s")
+
+
+def series_gaps(ticks: DataFrame) -> DataFrame:
+    """Minutes inside each exchange and asset's span that hold no tick.
+
+    Each such minute has no close, so it has no return and neither has the
+    minute after it. The span runs from the series' first to its last minute
+    with a tick. Candidate minutes are generated in two bounded steps (the
+    days of the span, then the 1,440 minutes of each day, so no row holds more
+    than a day's minutes or one list per day of span) and the minutes with
+    ticks are removed by an anti join on (exchange, asset, minute).
+    """
+    keys = ("exchange", "asset")
+    minute = F.window("event_ts", "1 minute").start
+    present = (ticks.filter(F.col("event_ts").isNotNull() & F.col("exchange").isNotNull() & F.col("asset").isNotNull())
+               .select(*keys, minute.alias("minute_ts")).distinct())
+    spans = present.groupBy(*keys).agg(F.min("minute_ts").alias("first_ts"), F.max("minute_ts").alias("last_ts"))
+    def day_of(c):
+        ms = F.unix_millis(F.col(c))
+        return F.timestamp_millis(ms - F.pmod(ms, F.lit(86_400_000)))
+    days = spans.select(*keys, "first_ts", "last_ts", F.explode(F.sequence(
+        day_of("first_ts"), day_of("last_ts"), F.expr("INTERVAL 1 DAY"))).alias("day_ts"))
+    candidates = (days.repartition(*keys, "day_ts")
+                  .select(*keys, "first_ts", "last_ts", F.explode(F.sequence(
+                      F.col("day_ts"), F.col("day_ts") + F.expr("INTERVAL 1439 MINUTES"),
+                      F.expr("INTERVAL 1 MINUTE"))).alias("minute_ts"))
+                  .filter(F.col("minute_ts").between(F.col("first_ts"), F.col("last_ts")))
+                  .select(*keys, "minute_ts"))
+    return candidates.join(present, [*keys, "minute_ts"], "left_anti")

@@ -231,6 +231,11 @@ def ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingest_delay(t, "tick").unionByName(quality.ingest_delay(c, "candle"))
 
 
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes inside each exchange and asset's span that hold no tick."""
+    return quality.series_gaps(ticks(spark, data_dir))
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick and candle counts, event-time span and tick minutes per exchange and market."""
     return quality.series_coverage(ticks(spark, data_dir), candles(spark, data_dir))

@@ -37,3 +37,16 @@ def test_block_size_choice():
     assert quality.block_rows_for(0, 1000, 8) == quality.MIN_BLOCK_ROWS
     assert quality.block_rows_for(0, 1_153_339, 8) == 1 << 16
     assert quality.block_rows_for(0, 3 * 10**11, 4000) == quality.LATE_BLOCK_ROWS
+
+
+def test_series_gaps_brute_force(spark):
+    import datetime as dt
+    rng = random.Random(9)
+    minutes = sorted(rng.sample(range(0, 3000), 400))  # spans two days, with gaps
+    values = [tick_value(m * 60_000 + 1_000, 1.0) for m in minutes]
+    values += [tick_value(5 * 60_000, 1.0, exchange="upbit", market="KRW-BTC")]  # a one-minute series
+    got = {(r.exchange, r.minute_ts) for r in quality.series_gaps(decode.decode_ticks(log_frame(spark, values))).collect()}
+    base = dt.datetime(2024, 1, 1)
+    present = set(minutes)
+    want = {("binance", base + dt.timedelta(minutes=m)) for m in range(minutes[0], minutes[-1] + 1) if m not in present}
+    assert got == want
