@@ -222,7 +222,7 @@ def normalize_feeds(classified: DataFrame) -> DataFrame:
 
 
 def canonical_symbols(classified: DataFrame) -> DataFrame:
-    """Each (exchange, symbol) of accepted frames with its market, quote and asset."""
+    """Each (exchange, symbol) of accepted frames with its market, quote and asset. Batch only."""
     counts = accepted_records(classified).groupBy("exchange", "symbol").agg(F.count(F.lit(1)).alias("frame_count"))
     binance = "exchange = 'binance'"
     return counts.selectExpr(
@@ -255,7 +255,7 @@ def quarantine_by_hour(classified: DataFrame) -> DataFrame:
 
     A sudden rise for one feed and reason shows an exchange changing its
     message format or a connection going bad. Needs ``received_at`` carried
-    through :func:`classify_frames`.
+    through :func:`classify_frames`. Batch only.
     """
     hour = F.window("received_at", "1 hour").start.alias("hour_ts")
     return (classified.filter(F.col("reject_reason").isNotNull())
@@ -265,5 +265,5 @@ def quarantine_by_hour(classified: DataFrame) -> DataFrame:
 
 
 def validation_summary(classified: DataFrame) -> DataFrame:
-    """Frames per feed and outcome."""
+    """Frames per feed and outcome. Batch only."""
     return classified.groupBy("feed", "outcome").agg(F.count(F.lit(1)).alias("frame_count"))

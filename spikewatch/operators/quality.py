@@ -75,7 +75,7 @@ def repeated_records(records: DataFrame, log: str) -> DataFrame:
 
 
 def tied_tick_groups(ticks: DataFrame) -> DataFrame:
-    """Series-milliseconds holding two or more ticks with event time and price."""
+    """Series-milliseconds holding two or more ticks with event time and price. Batch only."""
     keys = ["exchange", "asset", "market", "event_time_ms"]
     return (ticks.filter(F.col("event_ts").isNotNull() & F.col("price").isNotNull())
             .groupBy(*keys)
@@ -86,7 +86,8 @@ def tied_tick_groups(ticks: DataFrame) -> DataFrame:
 
 def series_coverage(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     """Per exchange and market: tick and candle counts, event-time span and
-    the number of distinct minutes holding ticks."""
+    the number of distinct minutes holding ticks. Batch only.
+    """
     t = ticks.filter(F.col("event_ts").isNotNull()).select("exchange", "market", "event_ts", F.lit(True).alias("is_tick"))
     c = candles.filter(F.col("event_ts").isNotNull()).select("exchange", "market", "event_ts", F.lit(False).alias("is_tick"))
     minute = F.window("event_ts", "1 minute").start
@@ -103,7 +104,7 @@ def ingest_delay(rows: DataFrame, log: str, accuracy: int = 10_000) -> DataFrame
     ``log_time - event_ts`` in milliseconds; the result gives the record
     count, the extremes, approximate median, 90th and 99th percentiles, and how
     many records arrived more than 30 s late, the allowance of the 10-second
-    streaming bars.
+    streaming bars. Batch only.
     """
     delay = F.unix_millis(F.col("log_time")) - F.unix_millis(F.col("event_ts"))
     q = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
@@ -126,7 +127,7 @@ def series_gaps(ticks: DataFrame) -> DataFrame:
     with a tick. Candidate minutes are generated in two bounded steps (the
     days of the span, then the 1,440 minutes of each day, so no row holds more
     than a day's minutes or one list per day of span) and the minutes with
-    ticks are removed by an anti join on (exchange, asset, minute).
+    ticks are removed by an anti join on (exchange, asset, minute). Batch only.
     """
     keys = ("exchange", "asset")
     minute = F.window("event_ts", "1 minute").start

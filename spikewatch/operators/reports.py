@@ -25,7 +25,7 @@ def latest_events(events: DataFrame, n: int = 50) -> DataFrame:
 
 
 def spike_counts_by_hour(events: DataFrame) -> DataFrame:
-    """Events per exchange, asset and UTC hour, split by direction."""
+    """Events per exchange, asset and UTC hour, split by direction. Batch only."""
     hour = F.window("window_start", "1 hour").start.alias("hour_ts")
     return (events.groupBy("exchange", "asset", hour)
             .agg(F.count(F.lit(1)).alias("event_count"),
@@ -40,7 +40,7 @@ def cross_exchange_spikes(events: DataFrame, first: str = "binance", second: str
     exchange's events (at most one per market of the asset, so the lists stay
     as short as the market list), and the pairs are unpacked from the two
     lists. A self-join would compute the whole event pipeline twice, since
-    each side's exchange filter is pushed below the aggregation.
+    each side's exchange filter is pushed below the aggregation. Batch only.
     """
     ev = F.struct(F.col("market"), F.col("pct_10s_round").alias("pct"), F.col("direction"))
     ex = F.col("exchange")
@@ -74,7 +74,7 @@ def abs_return_quantiles(features: DataFrame, accuracy: int = 10_000) -> DataFra
     """Approximate 0.5/0.9/0.99/0.999 quantiles of the absolute 10 s return per series.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so a hot series is
-    summarised in parallel; rank error is at most ``n / accuracy``.
+    summarised in parallel; rank error is at most ``n / accuracy``. Batch only.
     """
     q = F.percentile_approx("abs_return_10s", [0.5, 0.9, 0.99, 0.999], accuracy)
     agg = (features.filter(F.col("abs_return_10s").isNotNull())
@@ -85,7 +85,7 @@ def abs_return_quantiles(features: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def confirmed_spike_counts(pairs: DataFrame) -> DataFrame:
-    """Per asset and market: pairs, and how many are spikes, not, or unknown."""
+    """Per asset and market: pairs, and how many are spikes, not, or unknown. Batch only."""
     s = F.col("is_spike")
     return (pairs.groupBy("asset", "market")
             .agg(F.count(F.lit(1)).alias("pair_count"), F.count_if(s).alias("spike_true"),
