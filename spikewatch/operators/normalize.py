@@ -115,7 +115,8 @@ def classify_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                                   f"inline(array(named_struct({', '.join(lookups)})))")
 
     route = ("CASE WHEN bad_json THEN 'bad_json' WHEN NOT is_obj THEN 'not_object' "
-             "WHEN feed = 'binance' AND e = '24hrTicker' THEN 'tick' WHEN feed = 'binance' AND e = 'kline' THEN 'candle' "
+             "WHEN feed = 'binance' AND e = '24hrTicker' THEN 'tick' "
+             "WHEN feed = 'binance' AND e = 'kline' THEN 'candle' "
              "WHEN feed = 'upbit' AND msg_type = 'ticker' THEN 'tick' "
              "WHEN feed = 'upbit' AND msg_type = 'candle.1s' THEN 'candle' ELSE 'unknown' END")
     routed = fields.selectExpr("*", f"{route} AS route")
@@ -141,8 +142,8 @@ def classify_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     reason = ["CASE WHEN route = 'bad_json' THEN 'bad_json'"]
     for i in range(len(REQUIRED)):
         reason.append(f"WHEN missing_{i} THEN 'missing_field' WHEN bad_{i} THEN 'bad_number'")
-    reason.append("WHEN feed = 'upbit' AND route IN ('tick', 'candle') AND NOT coalesce(contains(s_f_code, '-'), false) "
-                  "THEN 'bad_symbol' END")
+    reason.append("WHEN feed = 'upbit' AND route IN ('tick', 'candle') "
+                  "AND NOT coalesce(contains(s_f_code, '-'), false) THEN 'bad_symbol' END")
     reason_sql = " ".join(reason)
     # The decision also comes out of a one-row inline, so that later filters on
     # it (accepted records of one kind, quarantined frames) stay plain column

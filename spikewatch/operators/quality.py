@@ -88,8 +88,9 @@ def series_coverage(ticks: DataFrame, candles: DataFrame) -> DataFrame:
     """Per exchange and market: tick and candle counts, event-time span and
     the number of distinct minutes holding ticks. Batch only.
     """
-    t = ticks.filter(F.col("event_ts").isNotNull()).select("exchange", "market", "event_ts", F.lit(True).alias("is_tick"))
-    c = candles.filter(F.col("event_ts").isNotNull()).select("exchange", "market", "event_ts", F.lit(False).alias("is_tick"))
+    has_time = F.col("event_ts").isNotNull()
+    t = ticks.filter(has_time).select("exchange", "market", "event_ts", F.lit(True).alias("is_tick"))
+    c = candles.filter(has_time).select("exchange", "market", "event_ts", F.lit(False).alias("is_tick"))
     minute = F.window("event_ts", "1 minute").start
     return (t.unionByName(c).groupBy("exchange", "market")
             .agg(F.count_if("is_tick").alias("tick_count"), F.count_if(~F.col("is_tick")).alias("candle_count"),
