@@ -107,7 +107,8 @@ def main(argv=None) -> None:
     s.add_argument("--frames-glob", default="*.parquet", help="file name pattern of the frames archive")
     s.add_argument("--trigger", default="10 seconds", help='processing interval, or "available-now"')
     s.add_argument("--th-return", type=float, default=0.001, help="spike threshold on the 10 s return")
-    s.add_argument("--th-range", type=float, default=None, help="spike threshold on the 10 s range (default: as return)")
+    s.add_argument("--th-range", type=float, default=None,
+                   help="spike threshold on the 10 s range (default: as return)")
     s.add_argument("--no-range", action="store_true", help="select spike events by return only")
     s.add_argument("--all-exchanges", action="store_true", help="spike events of every exchange, not only binance")
     s.add_argument("--report-rows", type=int, default=50, help="newest events shown in each batch report")
