@@ -51,7 +51,7 @@ RULES = (
 )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` over ``value``, which is evaluated once however often ``body`` names it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
@@ -67,19 +67,19 @@ def _repeat_words(words: Column, n_words: Column) -> Column:
 
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     for step in (1, 2, 4):
-        hashes = _let(hashes, widen(step))
+        hashes = let(hashes, widen(step))
     hashes = F.slice(hashes, F.lit(1), F.greatest(n_words - 7, F.lit(0)))
 
     def covered(h: Column) -> Column:
         ordered = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
-        starts = _let(ordered, lambda s: F.sort_array(F.transform(F.filter(
+        starts = let(ordered, lambda s: F.sort_array(F.transform(F.filter(
             s, lambda x, i: (F.get(s, i - 1)["h"] == x["h"]) | (F.get(s, i + 1)["h"] == x["h"])),
             lambda x: x["i"])))
-        sizes = _let(starts, lambda s: F.transform(
+        sizes = let(starts, lambda s: F.transform(
             s, lambda x, i: F.least(F.lit(8), F.coalesce(F.get(s, i + 1) - x, F.lit(8)))))
         return F.aggregate(sizes, F.lit(0), lambda a, x: a + x)
 
-    return _let(hashes, lambda h: F.when(
+    return let(hashes, lambda h: F.when(
         F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(F.lit(0))).cast("long")
 
 
@@ -97,7 +97,7 @@ def text_measures(text: Column) -> Column:
             n_words.cast("long").alias("n_words"),
             F.length(letters).cast("long").alias("word_chars"),
             (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-            _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             F.size(lines).cast("long").alias("n_lines"),
             _repeat_words(words, n_words).alias("n_repeat_words"),
             F.size(F.filter(words, lambda w: w.isin(cased))).cast("long").alias("n_stop_words"),
@@ -105,7 +105,7 @@ def text_measures(text: Column) -> Column:
         )
 
     words = F.array_remove(F.split(text, WHITE_SPACE), "")
-    return _let(words, measures)
+    return let(words, measures)
 
 
 def _ratios(m: Column) -> dict[str, Column]:
@@ -133,7 +133,7 @@ def judge(text: Column, rules: tuple[Rule, ...] = RULES, base_rules: tuple[Rule,
         return F.struct(m.alias("measures"), broken(base_rules).alias("base_failed"),
                         (~broken(base_rules) & ~broken(rules)).alias("kept"))
 
-    return _let(text_measures(text), verdict)
+    return let(text_measures(text), verdict)
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

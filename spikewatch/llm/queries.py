@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikewatch.llm.decontaminate import benchmark_overlaps
 from spikewatch.llm.quality_rules import quality_report
+from spikewatch.llm.secret_scan import find_secrets
 from spikewatch.llm.simhash import simhash_groups
 from spikewatch.sources.tables import read_table
 
@@ -21,3 +23,13 @@ def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     groups = simhash_groups(read_table(spark, sf_dir, "documents"), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, and which item."""
+    return benchmark_overlaps(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every candidate credential of every document, with the forest's verdict."""
+    return find_secrets(read_table(spark, sf_dir, "documents"))
