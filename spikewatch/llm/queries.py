@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikewatch.llm.byte_pairs import decode, encode, share_tokens
 from spikewatch.llm.decontaminate import benchmark_overlaps
 from spikewatch.llm.quality_rules import quality_report
 from spikewatch.llm.secret_scan import find_secrets
 from spikewatch.llm.simhash import simhash_groups
 from spikewatch.sources.tables import read_table
 
+# How texts are split before byte pairs are merged, for the vocabularies in TOKENIZER_DIR.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
@@ -33,3 +44,14 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every candidate credential of every document, with the forest's verdict."""
     return find_secrets(read_table(spark, sf_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    tokens = share_tokens(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    docs = read_table(spark, sf_dir, "documents")
+    coded = docs.select("doc_id", encode(docs["text"], tokens, SPLIT_PATTERN).alias("ids"))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), tokens), 256).alias("decoded_sha256"))
