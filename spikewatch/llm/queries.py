@@ -12,6 +12,10 @@ from spikewatch.llm.decontaminate import benchmark_overlaps
 from spikewatch.llm.quality_rules import quality_report
 from spikewatch.llm.secret_scan import find_secrets
 from spikewatch.llm.simhash import simhash_groups
+from spikewatch.llm.token_files import read_token_file, write_token_file
+from spikewatch.llm.url_filter import judge_urls
+from spikewatch.llm.warc import payload_digest, read_warc, write_warc
+from spikewatch.session import run_folder
 from spikewatch.sources.tables import read_table
 
 # How texts are split before byte pairs are merged, for the vocabularies in TOKENIZER_DIR.
@@ -55,3 +59,35 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), tokens), 256).alias("decoded_sha256"))
+
+
+def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every document's token ids, read them back and return where each lies, with a checksum."""
+    path = run_folder(spark, "llm/tokens")
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        write_token_file(read_table(spark, sf_dir, "documents"), path, file.read(), end_id=2)
+    return read_token_file(spark, path).select("doc_id", "start", "n_tokens", F.crc32("packed").alias("ids_crc32"))
+
+
+# Hosts and paths to allow or block: (host, path, verdict).
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The verdict on every page's URL and the rule behind it."""
+    listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, sf_dir, "pages"), listed)
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and return each record's kind and digest."""
+    path = run_folder(spark, "llm/warc")
+    write_warc(read_table(spark, sf_dir, "pages"), path)
+    digest = F.when(F.col("payload").isNotNull(), payload_digest(F.col("payload"))).otherwise(F.col("digest"))
+    return read_warc(spark, path).select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
