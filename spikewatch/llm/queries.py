@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.llm.byte_pairs import decode, encode, share_tokens
 from spikewatch.llm.decontaminate import benchmark_overlaps
+from spikewatch.llm.page_text import main_texts
 from spikewatch.llm.quality_rules import quality_report
 from spikewatch.llm.secret_scan import find_secrets
 from spikewatch.llm.simhash import simhash_groups
@@ -91,3 +92,9 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_warc(read_table(spark, sf_dir, "pages"), path)
     digest = F.when(F.col("payload").isNotNull(), payload_digest(F.col("payload"))).otherwise(F.col("digest"))
     return read_warc(spark, path).select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
+
+
+def main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = main_texts(read_table(spark, sf_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
