@@ -11,6 +11,7 @@ from spikewatch.llm.byte_pairs import decode, encode, share_tokens
 from spikewatch.llm.decontaminate import benchmark_overlaps
 from spikewatch.llm.page_text import main_texts
 from spikewatch.llm.quality_rules import quality_report
+from spikewatch.llm.repeats import remove_repeats
 from spikewatch.llm.secret_scan import find_secrets
 from spikewatch.llm.simhash import simhash_groups
 from spikewatch.llm.token_files import read_token_file, write_token_file
@@ -98,3 +99,10 @@ def main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = main_texts(read_table(spark, sf_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    cut = remove_repeats(read_table(spark, sf_dir, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
