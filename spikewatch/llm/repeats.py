@@ -24,15 +24,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.llm.staging import staged
-from spikewatch.llm.url_filter import build_filter, may_be_listed
+from spikewatch.llm.url_filter import build_filter, passes
 
 ANCHOR = 32
 #: Texts are read in pieces of about this many bytes.
 PIECE = 1 << 20
+PLACE = ("doc", "version", "start")
 #: Anchors with more different regions than this are split by whole strings.
 LARGE = 4_096
 
@@ -43,7 +45,7 @@ def anchored_regions(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[
     ``valid`` marks the starts whose strings lie inside one document.
     """
     h = data.astype(np.uint64) + np.uint64(1)
-    power = np.uint64(0x9E3779B97F4A7C15)
+    power = np.array([0x9E3779B97F4A7C15], dtype=np.uint64)
     for step in (1, 2, 4, 8, 16):
         h = h[:-step] * power + h[step:]
         power = power * power
@@ -89,13 +91,14 @@ def _anchors(text: Column, length: int) -> Column:
     return hashes(text)
 
 
-def _region_rows(text: Column, length: int) -> Column:
+def _region_rows(text: Column, length: int, often: Broadcast) -> Column:
+    """The regions of a text whose anchor passes the filter ``often``."""
     @F.arrow_udf("array<struct<anchor: long, start: long, region: binary>>")
     def rows(texts: pa.Array) -> pa.Array:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for data, *columns in _regions(texts, length):
-            raw = data.tobytes()
-            for offset, doc, key, a, b in zip(*(c.tolist() for c in columns), strict=True):
+            raw, kept = data.tobytes(), passes(columns[2], often.value)
+            for offset, doc, key, a, b in zip(*(c[kept].tolist() for c in columns), strict=True):
                 out[doc].append({"anchor": key, "start": offset + a, "region": raw[a:b + length]})
         return pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("region", pa.binary())])))
 
@@ -183,31 +186,37 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """
     anchors = docs.select(F.explode_outer(_anchors(F.col("text"), length)).alias("anchor"))
     often = staged(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1 and anchor is not null"), "anchors")
-    bloom = docs.sparkSession.sparkContext.broadcast(build_filter(often.select("anchor")))
-    found = docs.select("doc", "version", _region_rows(F.col("text"), length).alias("rows"))
-    passed = found.select("doc", "version", "rows", may_be_listed(
-        F.transform("rows", lambda r: F.xxhash64(r["anchor"])), bloom).alias("at"))
-    regions = staged(passed.select("doc", "version", F.explode_outer(F.transform("at", lambda i: F.get("rows", i))).alias("r"))
-                     .select("doc", "version", "r.*").where("anchor is not null")
-                     .withColumn("same", F.xxhash64("region")), "regions")
-
-    first = staged(regions.groupBy("anchor", "same").agg(F.min(F.struct("doc", "version", "start")).alias("first"),
-                                                  F.first("region").alias("region")), "first_regions")
-    again = regions.select("anchor", "same", "doc", "version", "start", F.length("region").alias("size")).join(
-        first.select("anchor", "same", "first"), ["anchor", "same"]).where(F.struct("doc", "version", "start") != F.col("first"))
-    whole = again.select("doc", "version", "start", (F.col("start") + F.col("size")).alias("stop"))
-
+    share = lambda hashes: docs.sparkSession.sparkContext.broadcast(build_filter(hashes))
+    found = docs.select("doc", "version", _region_rows(F.col("text"), length, share(often.select("anchor"))).alias("rows"))
+    regions = staged(found.select("doc", "version", F.explode_outer("rows").alias("r")).select("doc", "version", "r.*").where(
+        "anchor is not null").withColumn("same", F.xxhash64("region")), "regions")
+
+    place = F.struct(*PLACE)
+    first = staged(regions.groupBy("anchor", "same").agg(F.min(place).alias("first")), "first_regions")
+    whole = regions.select("anchor", "same", *PLACE, F.length("region").alias("size")).join(
+        first, ["anchor", "same"]).where(place != F.col("first")).select(
+        *PLACE, (F.col("start") + F.col("size")).alias("stop"))
+
+    # Only the bytes of regions that share their anchor with a different one are compared.
     sizes = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    several = first.join(sizes, "anchor").select("anchor", "region", "first.*", "n")
-    small = several.where(F.col("n") <= LARGE).select("anchor", "region", "doc", "version", "start")
+    several = staged(first.join(sizes, "anchor").select("anchor", "same", "first.*", "n"), "mixed_regions")
+    wanted = share(several.select(F.xxhash64("anchor", "same", *PLACE)))
+
+    @F.arrow_udf("boolean")
+    def is_wanted(hashes: pa.Array) -> pa.Array:
+        return pa.array(passes(hashes.to_numpy(), wanted.value))
+
+    several = regions.where(is_wanted(F.xxhash64("anchor", "same", *PLACE))).join(
+        several, ["anchor", "same", *PLACE])
+    small = several.where(F.col("n") <= LARGE).select("anchor", "region", *PLACE)
     parts = small.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _repeated_parts(length), "doc long, version long, start long, stop long")
     strings = several.where(F.col("n") > LARGE).select("doc", "version", "start", "region", F.explode(
         F.sequence(F.lit(0), F.length("region") - length)).alias("i")).select(
         "doc", "version", (F.col("start") + F.col("i")).alias("start"),
         F.sha2(F.substring("region", F.col("i") + 1, F.lit(length)), 256).alias("string"))
-    earliest = strings.groupBy("string").agg(F.min(F.struct("doc", "version", "start")).alias("first"), F.count("*").alias("n"))
-    split = strings.join(earliest.where("n > 1"), "string").where(F.struct("doc", "version", "start") != F.col("first")).select(
+    earliest = strings.groupBy("string").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n"))
+    split = strings.join(earliest.where("n > 1"), "string").where(F.struct(*PLACE) != F.col("first")).select(
         "doc", "version", "start", (F.col("start") + length).alias("stop"))
     return whole.unionByName(parts).unionByName(split)
 
@@ -223,7 +232,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col), F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("doc"),
-                       F.xxhash64(text).alias("version"), text.alias("text"))
+                       F.pmod(F.xxhash64(text), F.lit(1 << 24)).alias("version"), text.alias("text"))
     spans = repeated_spans(rows.select("doc", "version", "text"), length).groupBy("doc", "version").agg(
         F.collect_list(F.struct("start", "stop")).alias("spans"))
 

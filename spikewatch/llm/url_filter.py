@@ -40,12 +40,12 @@ def _block_and_bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.nda
     return ((hashes >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64), bits
 
 
-def build_filter(keys: DataFrame) -> np.ndarray:
-    """The Bloom filter of a column of keys, as (blocks, 8) words.
+def build_filter(hashes: DataFrame) -> np.ndarray:
+    """The Bloom filter of a column of 64-bit hashes, as (blocks, 8) words.
 
     Tasks build partial filters of the same fixed size, which are merged by block.
     """
-    blocks = min(MOST_BLOCKS, max(1, keys.count() // 16))
+    blocks = min(MOST_BLOCKS, max(1, hashes.count() // 16))
 
     def partial(batches):
         words = np.zeros((blocks, 8), dtype=np.uint32)
@@ -56,7 +56,7 @@ def build_filter(keys: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used)] + [pa.array(words[used, k].astype(np.int64)) for k in range(8)],
                                          names=["block"] + [f"w{k}" for k in range(8)])
 
-    parts = keys.select(F.xxhash64(keys.columns[0])).mapInArrow(
+    parts = hashes.mapInArrow(
         partial, "block long, " + ", ".join(f"w{k} long" for k in range(8)))
     merged = parts.groupBy("block").agg(*[F.bit_or(f"w{k}").alias(f"w{k}") for k in range(8)]).toPandas()
     words = np.zeros((blocks, 8), dtype=np.uint32)
@@ -64,13 +64,17 @@ def build_filter(keys: DataFrame) -> np.ndarray:
     return words
 
 
+def passes(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether the filter may hold each of an array of signed 64-bit hashes."""
+    at, bits = _block_and_bits(hashes.astype(np.int64).view(np.uint64), len(words))
+    return ((words[at] & bits) == bits).all(axis=1)
+
+
 def may_be_listed(hashes: Column, bloom: Broadcast) -> Column:
     """Positions in an array of hashes that the filter passes."""
     @F.arrow_udf("array<int>")
     def passed(lists: pa.Array) -> pa.Array:
-        words = bloom.value
-        at, bits = _block_and_bits(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), len(words))
-        hit = ((words[at] & bits) == bits).all(axis=1)
+        hit = passes(lists.flatten().to_numpy(zero_copy_only=False), bloom.value)
         ends = np.cumsum(np.concatenate([[0], lists.value_lengths().to_numpy(zero_copy_only=False)])).astype(np.int64)
         row = np.repeat(np.arange(len(lists)), np.diff(ends))
         kept = np.concatenate([[0], np.cumsum(np.bincount(row[hit], minlength=len(lists)))]).astype(np.int32)
@@ -93,7 +97,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow", id
     """
     entries = staged(listed.select(F.concat("host", "path").alias("rule"), F.length("path").alias("size"), "verdict").groupBy(
         "rule", "size").agg(F.max("verdict").alias("verdict")), "listed_urls")
-    bloom = listed.sparkSession.sparkContext.broadcast(build_filter(entries.select("rule")))
+    bloom = listed.sparkSession.sparkContext.broadcast(build_filter(entries.select(F.xxhash64("rule"))))
     # Path lengths that occur in the list: at most as many as a URL has characters.
     sizes = F.array(*[F.lit(r["size"]) for r in entries.select("size").distinct().collect()]).cast("array<int>")
     urls = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
