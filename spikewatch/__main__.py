@@ -33,10 +33,11 @@ def _stream(args, spark) -> None:
 
     def topic(name, folder, glob):
         if args.bootstrap:
-            return read_topic_stream(spark, args.bootstrap, name, args.starting_offsets)
+            start = args.starting_offsets or ("earliest" if args.job == "confirmed_spikes" else "latest")
+            return read_topic_stream(spark, args.bootstrap, name, start)
         if not folder:
             sys.exit("give --bootstrap or the log folders")
-        return read_log_stream(spark, folder, glob=glob, spread_to=spark.sparkContext.defaultParallelism)
+        return read_log_stream(spark, folder, glob=glob)
 
     trigger = {"availableNow": True} if args.trigger == "available-now" else {"processingTime": args.trigger}
     ck, out = args.checkpoint.rstrip("/"), args.out.rstrip("/")
@@ -48,8 +49,7 @@ def _stream(args, spark) -> None:
     elif job == "normalize_feeds":
         if not args.frames_folder:
             sys.exit("normalize_feeds reads captured frames: give --frames-folder")
-        frames = read_frame_stream(spark, args.frames_folder, glob=args.frames_glob,
-                                   spread_to=spark.sparkContext.defaultParallelism)
+        frames = read_frame_stream(spark, args.frames_folder, glob=args.frames_glob)
         if args.bootstrap:
             q.start_publish_feeds(frames, args.bootstrap, f"{out}/quarantine", ck, trigger,
                                   args.tick_topic, args.candle_topic)
@@ -70,7 +70,10 @@ def _stream(args, spark) -> None:
                              report_rows=args.report_rows,
                              exchange=None if args.all_exchanges else "binance")
     elif job == "confirmed_spikes":
-        q.start_confirmed_spikes(ticks(), candles(), out, ck, trigger, args.tick_lateness or "2 minutes",
+        from spikewatch.operators.decode import decode_candles, decode_ticks
+        q.start_tap(decode_ticks(ticks()), None, f"{ck}/tap_ticks", trigger, fmt="console")
+        q.start_tap(decode_candles(candles()), None, f"{ck}/tap_candles", trigger, fmt="console")
+        q.start_confirmed_spikes(ticks(), candles(), out, f"{ck}/pairs", trigger, args.tick_lateness or "2 minutes",
                                  args.candle_lateness or "2 minutes")
     elif job == "return_gap":
         lateness = args.tick_lateness or "10 minutes"
@@ -98,7 +101,7 @@ def main(argv=None) -> None:
     s.add_argument("--bootstrap", help="Kafka bootstrap servers")
     s.add_argument("--tick-topic", default="market-ticker")
     s.add_argument("--candle-topic", default="market-candle-1s")
-    s.add_argument("--starting-offsets", default="latest")
+    s.add_argument("--starting-offsets", help="earliest or latest (default: earliest for confirmed_spikes, else latest)")
     s.add_argument("--log-folder", help="tick log archive to replay instead of Kafka")
     s.add_argument("--candle-folder", help="candle log archive to replay instead of Kafka")
     s.add_argument("--frames-folder", help="captured frames archive (normalize_feeds)")

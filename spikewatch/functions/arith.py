@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,19 +26,12 @@ def direction(ret: Column) -> Column:
     return F.when(ret >= 0, F.lit("UP")).otherwise(F.lit("DOWN"))
 
 
-def order_key(ts: Column, seq: Column, window_start: Column, window_ms: int) -> Column:
-    """One long ordering rows by ``(ts, seq)`` inside a window of ``window_ms``.
+def order_key(ts: Column, seq: Column, window_start: Column) -> Column:
+    """One decimal ordering rows by ``(ts, seq)`` inside a window, for any long ``seq``.
 
-    The millisecond offset from the window start takes the high bits and the
-    sequence number the low ones, so ``min_by``/``max_by`` order by a plain long
-    and stay in hash aggregation (a struct order would force a sort-based one).
-    A sequence number too wide for the remaining bits stops the job rather than
-    silently mis-ordering ties.
+    The millisecond offset from the window start is scaled past the range of a
+    long and the sequence number added. ``min_by``/``max_by`` over a decimal stay
+    in hash aggregation; a struct order would force a sort-based one.
     """
-    window_bits = max(int(window_ms - 1).bit_length(), 1)
-    seq_bits = 62 - window_bits
     offset = F.unix_millis(ts) - F.unix_millis(window_start)
-    packed = F.shiftleft(offset, seq_bits) + seq
-    return F.when(seq.between(0, (1 << seq_bits) - 1), packed).otherwise(
-        F.raise_error(F.lit(f"sequence number outside [0, 2^{seq_bits}) cannot order ties"))
-    )
+    return offset.cast("decimal(12,0)") * F.lit(Decimal(2**64)) + seq.cast("decimal(20,0)")

@@ -12,11 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-# A schema whose only field accepts any JSON value: it flags a record as
-# corrupt only when the text is not a well-formed JSON object.
-_PROBE = T.StructType([T.StructField("_probe", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+# Follows the record in one array, so text after the record breaks the parse or
+# shows as a further element instead of being ignored.
+_END = "__end_of_record__"
+STRICT = {"allowSingleQuotes": "false"}
 
 
 def utf8_text(binary: Column) -> Column:
@@ -26,7 +25,7 @@ def utf8_text(binary: Column) -> Column:
 
 
 def json_struct(text: Column, fields: list[tuple[str, T.DataType]]) -> Column:
-    """Parse JSON text into a struct of ``fields`` (plus a corrupt-record flag).
+    """Parse JSON text into a struct of ``fields``; NULL unless it is exactly one JSON object.
 
     Fields are matched by exact name; a number field of the wrong kind is NULL
     on its own while the other fields keep their values. Text fields are read
@@ -34,9 +33,21 @@ def json_struct(text: Column, fields: list[tuple[str, T.DataType]]) -> Column:
     object in the same place (a plain string schema would take any value's
     JSON text).
     """
-    schema = T.StructType([T.StructField(n, T.VariantType() if isinstance(t, T.StringType) else t)
-                           for n, t in fields] + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, schema, _OPTIONS)
+    record = T.StructType([T.StructField(n, T.VariantType() if isinstance(t, T.StringType) else t)
+                           for n, t in fields] + [T.StructField(_END, T.BooleanType())])
+    wrapped = F.concat(F.lit('{"r":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    parsed = F.from_json(wrapped, T.StructType([T.StructField("r", T.ArrayType(record))]), STRICT)
+    # The one-element array binds the parse, which then runs once.
+    return F.get(F.transform(F.array(parsed["r"]), lambda r: F.when(
+        (F.size(r) == 2) & F.get(r, F.lit(1))[_END], F.get(r, F.lit(0)))), F.lit(0))
+
+
+def json_value_sql(text: str) -> str:
+    """SQL for a column of text as a variant; NULL unless it is exactly one JSON value."""
+    parsed = (f"from_json(concat('{{\"r\":[', {text}, ',{{\"{_END}\":true}}]}}'), 'r array<variant>', "
+              "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))")
+    return (f"get(transform(array({parsed}.r), r -> CASE WHEN size(r) = 2 "
+            f"AND try_variant_get(r[1], '$.{_END}', 'boolean') THEN r[0] END), 0)")
 
 
 def text_field(field: Column) -> Column:
@@ -44,21 +55,6 @@ def text_field(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
-def is_json_object(parsed: Column, text: Column) -> Column:
-    """Whether ``text`` is a well-formed JSON object, given its parse ``parsed``.
-
-    False for NULL, invalid or cut-off JSON and for JSON that is not an object.
-    A record the typed parse flags may still be a well-formed object whose
-    fields have the wrong kinds; only those rare records are parsed again,
-    leniently, to tell the two apart.
-    """
-    well_formed = F.from_json(text, _PROBE, _OPTIONS)[CORRUPT].isNull()
-    return F.coalesce(
-        parsed.isNotNull() & F.when(parsed[CORRUPT].isNull(), F.lit(True)).otherwise(well_formed),
-        F.lit(False),
-    )
-
-
 def finite(x: Column) -> Column:
     """The value when it is a finite number, else NULL (NaN and infinities)."""
     return F.when(F.abs(x) < F.lit(float("inf")), x)

@@ -1,7 +1,7 @@
 """Event-time bars: tumbling windows of ticks and candles.
 
 Windows are epoch-aligned and half-open, ``[start, start + length)``. Ties on
-event time are broken by ``seq`` through a packed long order key, so first and
+event time are broken by ``seq`` through one decimal order key, so first and
 last prices are deterministic and the aggregates stay hash-based with partial
 (map-side) aggregation before the shuffle.
 """
@@ -34,7 +34,7 @@ def price_aggs(seconds: int, extremes: bool = True, when: Column | None = None)
     ``when`` restricts the aggregates to some rows, for inputs that mix ticks
     with other records.
     """
-    key = order_key(F.col("event_ts"), F.col("seq"), F.col("window.start"), seconds * 1000)
+    key = order_key(F.col("event_ts"), F.col("seq"), F.col("window.start"))
     if when is not None:
         key = F.when(when, key)
     aggs = [F.min_by("price", key).alias("first_price"), F.max_by("price", key).alias("last_price")]
@@ -98,6 +98,6 @@ def minute_close(ticks: DataFrame, keys=CLOSE_KEYS, required=CLOSE_KEYS) -> Data
     for k in required:
         need = need & F.col(k).isNotNull()
     rows = ticks.filter(need).select(*keys, "seq", "price", "event_ts", tumbling(60).alias("window"))
-    key = order_key(F.col("event_ts"), F.col("seq"), F.col("window.start"), 60_000)
+    key = order_key(F.col("event_ts"), F.col("seq"), F.col("window.start"))
     bars = rows.groupBy(*keys, "window").agg(F.max_by("price", key).alias("close"))
     return bars.select(*keys, F.col("window.start").alias("minute_ts"), "close")

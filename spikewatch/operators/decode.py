@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spikewatch.functions import finite, market_base, millis_ts, utf8_text
-from spikewatch.functions.jsonfields import is_json_object, json_struct, text_field
+from spikewatch.functions.jsonfields import json_struct, text_field
 from spikewatch.schemas import CANDLE_FIELDS, TICK_FIELDS
 
 
@@ -41,7 +41,7 @@ def _parsed(records: DataFrame, fields, keep: tuple[str, ...] = ()) -> DataFrame
     text = utf8_text(F.col("value"))
     rows = records.select(F.col("offset").alias("seq"), "value", *keep,
                           F.inline(F.array(F.struct(json_struct(text, fields).alias("d")))))
-    return rows.withColumn("is_object", is_json_object(F.col("d"), utf8_text(F.col("value"))))
+    return rows.withColumn("is_object", F.col("d").isNotNull())
 
 
 def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

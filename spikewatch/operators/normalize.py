@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions.jsonfields import json_value_sql
 from spikewatch.functions.symbols import (
     binance_asset_sql, binance_market_sql, binance_quote_sql, upbit_asset_sql, upbit_quote_sql,
 )
@@ -73,11 +74,16 @@ def _is_object(v: str) -> str:
     return f"(try_variant_get({v}, '$', '{_OBJECT_PROBE}') IS NOT NULL)"
 
 
+# A decimal number as text; SQL casts would also take type suffixes and hexadecimal floats.
+_DECIMAL = r"^[ \\t\\r\\n]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \\t\\r\\n]*$"
+
+
 def _number_ok(field: str, null_ok: bool) -> str:
     """A JSON number, or a string holding a finite decimal number."""
     kinds = ", ".join(f"'{k}'" for k in _NUMBER_KINDS)
     kind = f"schema_of_variant({field})"
     ok = (f"(({kind} IN ({kinds}) OR startswith({kind}, 'DECIMAL') OR {kind} = 'STRING') "
+          f"AND ({kind} != 'STRING' OR try_variant_get({field}, '$', 'string') RLIKE '{_DECIMAL}') "
           f"AND abs(try_variant_get({field}, '$', 'double')) < double('inf'))")
     if null_ok:
         ok = f"({ok} OR is_variant_null({field}))"
@@ -99,7 +105,7 @@ def classify_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     paths = _all_paths()
     keep = list(keep)
-    parsed = frames.selectExpr("frame_id", "feed", "payload", *keep, "try_parse_json(payload) AS v")
+    parsed = frames.selectExpr("frame_id", "feed", "payload", *keep, f"{json_value_sql('payload')} AS v")
     data = _get("v", "data", "variant")
     wrapped = f"coalesce(feed = 'binance' AND {_is_object('v')} AND {_is_object(data)}, false)"
     unwrapped = parsed.selectExpr(

@@ -6,21 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per block of the distributed running maximum in late_records: the
-# largest size, which keeps the block table small for very long logs.
-LATE_BLOCK_ROWS = 1 << 20
-MIN_BLOCK_ROWS = 1 << 12
-
-
-def block_rows_for(first_seq: int | None, last_seq: int | None, cores: int) -> int:
-    """Block size for a log spanning ``first_seq..last_seq``: about four blocks
-    per core (so the per-block windows run in parallel), as a power of two
-    between 2^12 and 2^20 (so the block table stays small enough to broadcast)."""
-    if first_seq is None or last_seq is None:
-        return LATE_BLOCK_ROWS
-    want = max(1, (last_seq - first_seq + 1) // max(1, 4 * cores))
-    size = 1 << max(0, (want - 1).bit_length())
-    return min(LATE_BLOCK_ROWS, max(MIN_BLOCK_ROWS, size))
+# Offsets per block of the distributed running maximum in late_records.
+LATE_BLOCK_ROWS = 1 << 18
 
 
 def late_records(rows: DataFrame, lateness_seconds: int = 30, block_rows: int = LATE_BLOCK_ROWS) -> DataFrame:
@@ -31,8 +18,7 @@ def late_records(rows: DataFrame, lateness_seconds: int = 30, block_rows: int =
     scan: logs are cut into blocks of ``block_rows`` consecutive sequence
     numbers; each block's maximum is aggregated (map-side combined), the maxima
     of all earlier blocks are combined over the block table (one row per block:
-    a billion records make about a thousand rows, so it is broadcast when
-    adaptive execution measures it small), and the running maximum inside a
+    a billion records make about four thousand rows), and the running maximum inside a
     block comes from a window bounded by the block. No task ever holds more
     than one block, whatever the log's length. The log is read twice, once per
     level. Batch only.
@@ -56,20 +42,16 @@ def late_records(rows: DataFrame, lateness_seconds: int = 30, block_rows: int =
 def repeated_records(records: DataFrame, log: str) -> DataFrame:
     """Records whose value bytes repeat those of a record with a smaller offset.
 
-    A 64-bit fingerprint of each value is counted first, which shuffles eight
-    bytes per record with map-side combining. Only records whose fingerprint
-    occurs twice or more go on to the exact grouping by value bytes, and the
-    join back to the groups tolerates a value copied millions of times (the
-    group side holds one row per value; adaptive execution splits a skewed
-    partition). Batch only.
+    Only a 256-bit digest of each value and its offset are shuffled. Counting
+    combines before the shuffle, and the join back has one row per digest on
+    its other side, so one value copied a third of the log is split by adaptive
+    execution. Batch only.
     """
-    r = records.select("offset", "value", F.xxhash64("value").alias("fp"))
-    candidates = r.groupBy("fp").count().filter(F.col("count") >= 2).select("fp")
-    suspects = r.join(candidates, "fp", "left_semi")
-    groups = (suspects.groupBy("value")
+    r = records.select("offset", F.unhex(F.sha2("value", 256)).alias("digest"))
+    groups = (r.groupBy("digest")
               .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"))
               .filter(F.col("copies") >= 2))
-    return (suspects.join(groups, "value")
+    return (r.join(groups, "digest")
             .filter(F.col("offset") > F.col("first_offset"))
             .select(F.lit(log).alias("log"), "offset", "first_offset", "copies"))
 
@@ -121,29 +103,18 @@ def ingest_delay(rows: DataFrame, log: str, accuracy: int = 10_000) -> DataFrame
 
 
 def series_gaps(ticks: DataFrame) -> DataFrame:
-    """Minutes inside each exchange and asset's span that hold no tick.
-
-    Each such minute has no close, so it has no return and neither has the
-    minute after it. The span runs from the series' first to its last minute
-    with a tick. Candidate minutes are generated in two bounded steps (the
-    days of the span, then the 1,440 minutes of each day, so no row holds more
-    than a day's minutes or one list per day of span) and the minutes with
-    ticks are removed by an anti join on (exchange, asset, minute). Batch only.
+    """Gaps of one or more whole minutes without a tick inside each exchange and asset's span.
+
+    A missing minute has no close, so it has no return and neither has the
+    minute after it. One row per gap: its first and last minute and its length.
+    Output grows with the gaps, not with their length. Batch only.
     """
     keys = ("exchange", "asset")
-    minute = F.window("event_ts", "1 minute").start
+    ms = F.unix_millis("event_ts")
     present = (ticks.filter(F.col("event_ts").isNotNull() & F.col("exchange").isNotNull() & F.col("asset").isNotNull())
-               .select(*keys, minute.alias("minute_ts")).distinct())
-    spans = present.groupBy(*keys).agg(F.min("minute_ts").alias("first_ts"), F.max("minute_ts").alias("last_ts"))
-    def day_of(c):
-        ms = F.unix_millis(F.col(c))
-        return F.timestamp_millis(ms - F.pmod(ms, F.lit(86_400_000)))
-    days = spans.select(*keys, "first_ts", "last_ts", F.explode(F.sequence(
-        day_of("first_ts"), day_of("last_ts"), F.expr("INTERVAL 1 DAY"))).alias("day_ts"))
-    candidates = (days.repartition(*keys, "day_ts")
-                  .select(*keys, "first_ts", "last_ts", F.explode(F.sequence(
-                      F.col("day_ts"), F.col("day_ts") + F.expr("INTERVAL 1439 MINUTES"),
-                      F.expr("INTERVAL 1 MINUTE"))).alias("minute_ts"))
-                  .filter(F.col("minute_ts").between(F.col("first_ts"), F.col("last_ts")))
-                  .select(*keys, "minute_ts"))
-    return candidates.join(present, [*keys, "minute_ts"], "left_anti")
+               .select(*keys, (ms - F.pmod(ms, F.lit(60_000))).alias("minute")).distinct())
+    following = present.withColumn("next", F.lead("minute").over(Window.partitionBy(*keys).orderBy("minute")))
+    return following.filter(F.col("next") - F.col("minute") > 60_000).select(
+        *keys, F.timestamp_millis(F.col("minute") + 60_000).alias("first_minute"),
+        F.timestamp_millis(F.col("next") - 60_000).alias("last_minute"),
+        ((F.col("next") - F.col("minute")) / 60_000 - 1).cast("long").alias("minutes"))

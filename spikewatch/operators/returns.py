@@ -28,7 +28,7 @@ def _pair_rows(ticks: DataFrame, keys, exchanges: tuple[str, ...] | None = None)
     rows = ticks.filter(need).select(*cols, F.window("event_ts", "2 minutes", "1 minute").alias("pair"))
     return rows.withColumns({
         "is_current": F.col("event_ts") >= F.col("pair.start") + F.expr("INTERVAL 1 MINUTE"),
-        "ord": order_key(F.col("event_ts"), F.col("seq"), F.col("pair.start"), PAIR_MS),
+        "ord": order_key(F.col("event_ts"), F.col("seq"), F.col("pair.start")),
     })
 
 

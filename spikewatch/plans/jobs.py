@@ -10,7 +10,7 @@ from spikewatch.operators.publish import publish_normalized, published_records,
 from spikewatch.schemas import CANDLE_FIELDS, TICK_FIELDS
 from spikewatch.session import table_folder
 from spikewatch.sources import read_frames, read_subscriptions, read_topic_log
-from spikewatch.sources.tables import read_table, spread
+from spikewatch.sources.tables import read_table
 
 
 # Decoding and encoding ----------------------------------------------------
@@ -55,7 +55,7 @@ def candle_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_preview(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """A handful of decoded ticks, as an input tap shows them.
 
-    The log is read without spreading, so the limit stops the scan early.
+    The limit stops the scan early.
     """
     return decode.decode_ticks(read_table(spark, data_dir, "ticker_log").select("offset", "value")).limit(n)
 
@@ -193,21 +193,14 @@ def return_gap_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Log quality -------------------------------------------------------------
 
-def _block_rows(spark: SparkSession, data_dir: str, log: str) -> int:
-    """Block size for the late-record scan, from the log's offset range (one
-    small aggregate over the offset column)."""
-    first, last = read_table(spark, data_dir, log).agg(F.min("offset"), F.max("offset")).first()
-    return quality.block_rows_for(first, last, spark.sparkContext.defaultParallelism)
-
-
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks more than 30 s behind the newest earlier event time of the log."""
-    return quality.late_records(ticks(spark, data_dir), 30, _block_rows(spark, data_dir, "ticker_log"))
+    return quality.late_records(ticks(spark, data_dir), 30)
 
 
 def late_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles more than 30 s behind the newest earlier event time of the log."""
-    return quality.late_records(candles(spark, data_dir), 30, _block_rows(spark, data_dir, "candle_log"))
+    return quality.late_records(candles(spark, data_dir), 30)
 
 
 def tied_tick_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,9 +217,9 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-to-log delay per log and exchange."""
-    t = decode.decode_ticks(spread(read_table(spark, data_dir, "ticker_log").select("offset", "value", "log_time")),
+    t = decode.decode_ticks(read_table(spark, data_dir, "ticker_log").select("offset", "value", "log_time"),
                             keep=("log_time",))
-    c = decode.decode_candles(spread(read_table(spark, data_dir, "candle_log").select("offset", "value", "log_time")),
+    c = decode.decode_candles(read_table(spark, data_dir, "candle_log").select("offset", "value", "log_time"),
                               keep=("log_time",))
     return quality.ingest_delay(t, "tick").unionByName(quality.ingest_delay(c, "candle"))
 
@@ -301,7 +294,7 @@ def subscribed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined frames per feed, reason and capture hour."""
-    frames = spread(read_table(spark, data_dir, "raw_frames").select("frame_id", "feed", "payload", "received_at"))
+    frames = read_table(spark, data_dir, "raw_frames").select("frame_id", "feed", "payload", "received_at")
     return normalize.quarantine_by_hour(normalize.classify_frames(frames, keep=("received_at",)))
 
 

@@ -1,11 +1,10 @@
--- Minutes inside each exchange and asset's span that hold no tick.
+-- Gaps of whole minutes without a tick inside each exchange and asset's span.
 , present AS (
   SELECT DISTINCT exchange, asset, event_time_ms - event_time_ms % 60000 AS m
   FROM tick WHERE event_ts IS NOT NULL AND exchange IS NOT NULL AND asset IS NOT NULL
-), spans AS (
-  SELECT exchange, asset, min(m) AS lo, max(m) AS hi FROM present GROUP BY ALL
-), candidates AS (
-  SELECT exchange, asset, unnest(generate_series(lo, hi, 60000)) AS m FROM spans
+), following AS (
+  SELECT *, lead(m) OVER (PARTITION BY exchange, asset ORDER BY m) AS n FROM present
 )
-SELECT c.exchange, c.asset, make_timestamp(c.m * 1000) AS minute_ts
-FROM candidates c ANTI JOIN present p ON c.exchange = p.exchange AND c.asset = p.asset AND c.m = p.m
+SELECT exchange, asset, make_timestamp((m + 60000) * 1000) AS first_minute,
+       make_timestamp((n - 60000) * 1000) AS last_minute, CAST((n - m) // 60000 - 1 AS BIGINT) AS minutes
+FROM following WHERE n - m > 60000

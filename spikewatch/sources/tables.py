@@ -15,33 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the scan splits into fewer tasks.
-
-    Parsing JSON is the costly step of every job. A table stored as one or a
-    few large row groups scans in that many tasks, leaving cores idle; such a
-    scan is redistributed round-robin first. A large table already splits into
-    far more tasks than there are cores and is left as it is, so no shuffle is
-    added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the context (Spark Connect) read as they are.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_topic_log(spark: SparkSession, data_dir: str, log: str, with_key: bool = False) -> DataFrame:
     """A topic log dump (``ticker_log`` or ``candle_log``): offset, value and optionally key."""
     cols = ["offset", "key", "value"] if with_key else ["offset", "value"]
-    return spread(read_table(spark, data_dir, log).select(*cols))
+    return read_table(spark, data_dir, log).select(*cols)
 
 
 def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured frames, spread over the cores when the scan splits into few tasks."""
-    return spread(read_table(spark, data_dir, "raw_frames").select("frame_id", "feed", "payload"))
+    """Captured frames."""
+    return read_table(spark, data_dir, "raw_frames").select("frame_id", "feed", "payload")
 
 
 def read_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:

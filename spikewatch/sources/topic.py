@@ -33,28 +33,32 @@ def read_topic_stream(spark: SparkSession, bootstrap: str, topic: str,
     return reader.load().select("offset", "partition", "key", "value", F.col("timestamp").alias("log_time"))
 
 
-def read_log_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                    files_per_trigger: int = 1, spread_to: int | None = None) -> DataFrame:
-    """A topic log archived as parquet files, replayed as a stream.
-
-    ``spread_to`` redistributes each micro-batch round-robin over that many
-    tasks, for archives written as a few large files.
+def _file_stream(spark: SparkSession, schema, path: str, glob: str | None, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # As a pattern, the path may name one file as well as a folder of files.
+    return reader.parquet(path if glob else f"{path[:-1]}[{path[-1]}]")
+
+
+def read_log_stream(spark: SparkSession, path: str, glob: str | None = None,
+                    files_per_trigger: int | None = None) -> DataFrame:
+    """A topic log archived as parquet, replayed as a stream.
+
+    ``path`` is one file or a folder of files; with ``glob``, a folder of which
+    matching files are read. All files come in one micro-batch. Files are taken
+    in order of modification time, so give ``files_per_trigger`` only for files
+    written in offset order: else later batches look late and are dropped.
     """
-    df = (spark.readStream.schema(TOPIC_RECORD)
-          .option("pathGlobFilter", glob)
-          .option("maxFilesPerTrigger", files_per_trigger)
-          .parquet(folder))
-    return df.repartition(spread_to) if spread_to else df
-
-
-def read_frame_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                      files_per_trigger: int = 1, spread_to: int | None = None) -> DataFrame:
-    """Captured frames archived as parquet files, replayed as a stream."""
-    df = (spark.readStream.schema(RAW_FRAME)
-          .option("pathGlobFilter", glob)
-          .option("maxFilesPerTrigger", files_per_trigger)
-          .parquet(folder))
-    return df.repartition(spread_to) if spread_to else df
+    return _file_stream(spark, TOPIC_RECORD, path.rstrip("/"), glob, files_per_trigger)
+
+
+def read_frame_stream(spark: SparkSession, path: str, glob: str | None = None,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Captured frames archived as parquet, replayed as a stream like :func:`read_log_stream`."""
+    return _file_stream(spark, RAW_FRAME, path.rstrip("/"), glob, files_per_trigger)
 
 
 # Producer settings of the feed publishers: wait for all replicas, retry three

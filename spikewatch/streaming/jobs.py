@@ -23,8 +23,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_log_stream(spark, data_dir, glob=f"{name}.parquet",
-                           spread_to=spark.sparkContext.defaultParallelism)
+    return read_log_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +37,7 @@ def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_normalize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay captured frames through the normalisation stream; return the published records."""
     run = run_folder(spark, "stream_normalize_feeds")
-    frames = read_frame_stream(spark, data_dir, glob="raw_frames.parquet",
-                               spread_to=spark.sparkContext.defaultParallelism)
+    frames = read_frame_stream(spark, f"{data_dir.rstrip('/')}/raw_frames.parquet")
     q.run_to_end(q.start_normalize_feeds(frames, f"{run}/out", f"{run}/ckpt", AVAILABLE_NOW))
     return published_records(spark, f"{run}/out")
 

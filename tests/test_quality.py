@@ -32,21 +32,22 @@ def test_tied_tick_groups(spark):
     assert [(r.exchange, r.tick_count, r.distinct_prices, r.min_seq, r.max_seq) for r in rows] == [("binance", 3, 2, 0, 2)]
 
 
-def test_block_size_choice():
-    assert quality.block_rows_for(None, None, 8) == quality.LATE_BLOCK_ROWS
-    assert quality.block_rows_for(0, 1000, 8) == quality.MIN_BLOCK_ROWS
-    assert quality.block_rows_for(0, 1_153_339, 8) == 1 << 16
-    assert quality.block_rows_for(0, 3 * 10**11, 4000) == quality.LATE_BLOCK_ROWS
-
-
 def test_series_gaps_brute_force(spark):
     import datetime as dt
     rng = random.Random(9)
-    minutes = sorted(rng.sample(range(0, 3000), 400))  # spans two days, with gaps
+    minutes = sorted(rng.sample(range(0, 3000), 400)) + [30_000_000]  # the last one decades later
     values = [tick_value(m * 60_000 + 1_000, 1.0) for m in minutes]
     values += [tick_value(5 * 60_000, 1.0, exchange="upbit", market="KRW-BTC")]  # a one-minute series
-    got = {(r.exchange, r.minute_ts) for r in quality.series_gaps(decode.decode_ticks(log_frame(spark, values))).collect()}
     base = dt.datetime(2024, 1, 1)
-    present = set(minutes)
-    want = {("binance", base + dt.timedelta(minutes=m)) for m in range(minutes[0], minutes[-1] + 1) if m not in present}
-    assert got == want
+    want = {("binance", "BTC", base + dt.timedelta(minutes=a + 1), base + dt.timedelta(minutes=b - 1), b - a - 1)
+            for a, b in zip(minutes, minutes[1:]) if b - a > 1}
+    got = quality.series_gaps(decode.decode_ticks(log_frame(spark, values))).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_ties_are_ordered_for_any_offset(spark):
+    """The last tick of a millisecond is the one with the largest offset, also near the largest long."""
+    from spikewatch.operators.bars import minute_close, price_bars
+    ticks = decode.decode_ticks(log_frame(spark, [tick_value(7, 1.0), tick_value(7, 2.0), tick_value(3, 3.0)], 2**62))
+    bar = price_bars(ticks).first()
+    assert (bar.first_price, bar.last_price) == (3.0, 2.0) and minute_close(ticks).first().close == 2.0

@@ -38,7 +38,7 @@ def test_late_tick_is_dropped_and_windows_close_once(spark, tmp_path):
     os.makedirs(src)
     _write_batches(spark, src, LATE_BATCHES)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    q.run_to_end(q.start_price_bars(read_log_stream(spark, src), out, ckpt, NOW))
+    q.run_to_end(q.start_price_bars(read_log_stream(spark, src, files_per_trigger=1), out, ckpt, NOW))
     rows = {r.window_start.second: r for r in spark.read.parquet(out).collect()}
     assert sorted(rows) == [0, 10]
     assert (rows[0].first_price, rows[0].last_price, rows[0].max_price) == (10.0, 11.0, 11.0)
@@ -50,9 +50,9 @@ def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, tmp_path):
     os.makedirs(src)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     _write_batches(spark, src, LATE_BATCHES[:3])
-    q.run_to_end(q.start_price_bars(read_log_stream(spark, src), out, ckpt, NOW))
+    q.run_to_end(q.start_price_bars(read_log_stream(spark, src, files_per_trigger=1), out, ckpt, NOW))
     _write_batches(spark, src, LATE_BATCHES[3:], start=3)
-    q.run_to_end(q.start_price_bars(read_log_stream(spark, src), out, ckpt, NOW))
+    q.run_to_end(q.start_price_bars(read_log_stream(spark, src, files_per_trigger=1), out, ckpt, NOW))
     rows = spark.read.parquet(out).collect()
     assert sorted(r.window_start.second for r in rows) == [0, 10]
 
@@ -68,7 +68,7 @@ def test_stream_spike_events_equal_batch(spark, tmp_path):
     _write_batches(spark, tsrc, [ticks[:3], ticks[3:], [closing_tick]])
     _write_batches(spark, csrc, [candles[:2], candles[2:], [closing_candle]])
     out = str(tmp_path / "out")
-    q.run_to_end(q.start_spike_events(read_log_stream(spark, tsrc), read_log_stream(spark, csrc), out,
+    q.run_to_end(q.start_spike_events(read_log_stream(spark, tsrc, files_per_trigger=1), read_log_stream(spark, csrc, files_per_trigger=1), out,
                                       str(tmp_path / "ckpt"), NOW))
     streamed = spark.read.parquet(f"{out}/events").drop("event_created_at", "batch_id")
     batch = signals.spike_events(decode.decode_ticks(log_frame(spark, ticks)),
@@ -91,8 +91,8 @@ def test_stream_return_gap_and_minute_close(spark, tmp_path):
     os.makedirs(src)
     _write_batches(spark, src, [values[:6], values[6:], closing])
     out = str(tmp_path / "gap")
-    q.run_to_end(q.start_return_gap(read_log_stream(spark, src), out, str(tmp_path / "ckpt"), NOW),
-                 q.start_minute_close(read_log_stream(spark, src), str(tmp_path / "closes"),
+    q.run_to_end(q.start_return_gap(read_log_stream(spark, src, files_per_trigger=1), out, str(tmp_path / "ckpt"), NOW),
+                 q.start_minute_close(read_log_stream(spark, src, files_per_trigger=1), str(tmp_path / "closes"),
                                       str(tmp_path / "ckpt2"), NOW))
     rows = {r.minute_ts.minute: r.ret_gap_pp for r in spark.read.parquet(out).collect()}
     assert sorted(rows) == [1, 4] and abs(rows[1] - 1.0) < 1e-9 and rows[4] is None
@@ -111,7 +111,7 @@ def test_stream_confirmed_spikes_equal_batch(spark, tmp_path):
     _write_batches(spark, tsrc, [ticks[:5], ticks[5:], [tick_value(900000, 1.0)]])
     _write_batches(spark, csrc, [candles[:2], candles[2:], [candle_value(900000, 1.0, 1.0)]])
     out = str(tmp_path / "out")
-    q.run_to_end(q.start_confirmed_spikes(read_log_stream(spark, tsrc), read_log_stream(spark, csrc), out,
+    q.run_to_end(q.start_confirmed_spikes(read_log_stream(spark, tsrc, files_per_trigger=1), read_log_stream(spark, csrc, files_per_trigger=1), out,
                                           str(tmp_path / "ckpt"), NOW))
     streamed = spark.read.parquet(out)
     assert streamed.count() == 15
@@ -149,7 +149,7 @@ def test_multi_batch_replay_of_real_log(spark, sf001, tmp_path):
         chunk.to_parquet(path, index=False)
         os.utime(path, (stamp + i, stamp + i))
     out = str(tmp_path / "out")
-    q.run_to_end(q.start_price_bars(read_log_stream(spark, src), out, str(tmp_path / "ckpt"), NOW))
+    q.run_to_end(q.start_price_bars(read_log_stream(spark, src, files_per_trigger=1), out, str(tmp_path / "ckpt"), NOW))
     streamed = spark.read.parquet(out).toPandas()
     batch = jobs.price_bars_10s(spark, sf001).toPandas()
     key = ["exchange", "asset", "market", "window_start"]
@@ -193,3 +193,17 @@ def test_publish_feeds_stream(spark, tmp_path, monkeypatch):
     assert sorted(bytes(r.key).decode() for r in ticks) == ["KRW-BTC", "USDT-BTC"]
     assert [bytes(r.key).decode() for r in candles] == ["USDC-BTC"]
     assert [(r.frame_id, r.reject_reason) for r in quarantine] == [(4, "bad_json")]
+
+
+def test_replays_read_a_folder_table_like_one_file(spark, sf001, tmp_path):
+    """A table of three files with mixed offsets gives the rows of one file."""
+    from spikewatch.streaming import jobs
+    one, three = str(tmp_path / "one"), str(tmp_path / "three")
+    log = spark.read.parquet(f"{sf001}/ticker_log.parquet").limit(6000)
+    log.coalesce(1).write.parquet(f"{one}/ticker_log.parquet")
+    log.repartition(3).write.parquet(f"{three}/ticker_log.parquet")
+    for job in (jobs.stream_price_bars_10s, jobs.stream_archive_ticks):
+        a, b = (job(spark, d) for d in (one, three))
+        assert a.count() == b.count() > 0 and a.exceptAll(b.select(a.columns)).count() == 0
+    single = str(next((tmp_path / "one" / "ticker_log.parquet").glob("part-*.parquet")))
+    assert read_log_stream(spark, single).isStreaming
