@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 # A space with a visible character on either side.
 BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 AT_ONCE = 1 << 20
 
 
