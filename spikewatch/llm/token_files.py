@@ -17,6 +17,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +32,45 @@ BLOCK_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 #: The dictionary is trained on at most this many documents of at most this many characters.
 TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 1_000, 20_000
+WORDS_AT_ONCE = 20_000
 
 BLOCK = ("shard int, shard_start long, first_id long, last_id long, n_tokens long, doc_ids array<long>, "
          "counts array<long>, offsets array<long>, dictionary string, frames binary")
 
 
 def library_encoder(tokenizer_json: str) -> PieceEncoder:
-    """Packed ids by the tokenizers library, without special tokens."""
+    """Packed ids by the tokenizers library, without special tokens.
+
+    Words that follow a space are encoded many in one string, since a call costs
+    more than a short word. No token reaches across the space before a word, so
+    the tokens that start with a space tell where each word's ids begin.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab()
+    opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how the vocabulary writes a space
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(pieces: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for at in range(0, len(pieces), 5_000):
-            out += [np.array(e.ids, dtype="<u4").tobytes()
-                    for e in tokenizer.encode_batch_fast(pieces[at:at + 5_000], add_special_tokens=False)]
-        return out
+        out = dict.fromkeys(pieces, b"")
+        words = [p for p in out if p[:1] == " " and len(p.split()) == 1 and len(p.strip()) == len(p) - 1]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at:at + WORDS_AT_ONCE]
+            ids = ids_of(["".join(part)])[0]
+            ends = (4 * np.append(np.flatnonzero(opens_word[ids]), len(ids))).tolist()
+            packed = ids.tobytes()
+            out.update(zip(part, [packed[i:j] for i, j in pairwise(ends)], strict=True))
+        others = [p for p, ids in out.items() if p and not ids]
+        for at in range(0, len(others), 256):
+            part = others[at:at + 256]
+            out.update(zip(part, [ids.tobytes() for ids in ids_of(part)], strict=True))
+        return [out[p] for p in pieces]
 
     return PieceEncoder(encode)
 
