@@ -1,6 +1,7 @@
 """Token files: an exact round trip against the tokenizers library."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -34,6 +35,19 @@ def test_round_trip(spark, monkeypatch):
     assert [(r.doc_id, r.start) for r in one] == [(37, got[37].start)]
 
 
+def test_pieces_encode_like_whole_texts():
+    """Made-up texts of white space, marks and letters that tempt the encoder to cut in the wrong place."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    library = Tokenizer.from_str(tokenizer)
+    library.encode_special_tokens = True
+    pick = random.Random(5)
+    signs = [*" \n\t\r\x1c\x85\u00a0\u0120\u200b\u0301'sté,.a1漢", "  ", " the", "<|endoftext|>"]
+    texts = ["".join(pick.choices(signs, k=pick.randrange(40))) for _ in range(5_000)]
+    want = [np.array(e.ids, dtype="<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert token_files.library_encoder(tokenizer)(texts) == want
+
+
 def test_repeated_missing_and_no_documents(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
