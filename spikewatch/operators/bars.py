@@ -101,3 +101,46 @@ def minute_close(ticks: DataFrame, keys=CLOSE_KEYS, required=CLOSE_KEYS) -> Data
     key = order_key(F.col("event_ts"), F.col("seq"), F.col("window.start"))
     bars = rows.groupBy(*keys, "window").agg(F.max_by("price", key).alias("close"))
     return bars.select(*keys, F.col("window.start").alias("minute_ts"), "close")
+
+
+BAR_SIZES = {"1m": 60, "5m": 300, "15m": 900, "1h": 3600}
+
+
+def distinct_candles(candles: DataFrame) -> DataFrame:
+    """One-second candles with an event time, each re-sent record counted once.
+
+    ``candles`` carry the ``digest`` of their record's bytes. Equal records have
+    equal fields, so these can be grouping keys and nothing is joined back.
+    """
+    rows = candles.filter(F.col("event_ts").isNotNull() & F.col("type").isin("kline.1s", "candle.1s"))
+    return rows.groupBy("digest", *PRICE_BAR_KEYS, "event_ts", "opening_price", "high_price", "low_price", "trade_price",
+                        "candle_acc_trade_volume", "candle_acc_trade_price").agg(F.min("seq").alias("seq"))
+
+
+def ohlcv_bars(candles: DataFrame, sizes: dict[str, int] = BAR_SIZES) -> DataFrame:
+    """Open, high, low, close, volume and average price per series for every bar size.
+
+    Candles are summed up to minutes, and minutes to the larger bars. Missing
+    values are skipped; a bar without any is NULL there. Batch only.
+    """
+    def first_and_last(opening: str, closing: str, order: Column) -> list[Column]:
+        return [F.min_by(opening, F.when(F.col(opening).isNotNull(), order)).alias("open_price"),
+                F.max_by(closing, F.when(F.col(closing).isNotNull(), order)).alias("close_price")]
+
+    volume, notional = F.col("candle_acc_trade_volume"), F.col("candle_acc_trade_price")
+    both = volume.isNotNull() & notional.isNotNull()
+    minutes = candles.withColumn("window", tumbling(60)).groupBy(*PRICE_BAR_KEYS, "window").agg(
+        *first_and_last("opening_price", "trade_price", order_key(F.col("event_ts"), F.col("seq"), F.col("window.start"))),
+        F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),
+        F.sum(volume).alias("volume"), F.sum(notional).alias("notional"), F.sum(F.when(both, volume)).alias("priced_volume"),
+        F.sum(F.when(both, notional)).alias("priced_notional"), F.count("*").alias("candle_count"))
+    size = F.explode(F.array(*[F.struct(F.lit(n).alias("bar_size"), F.lit(s).alias("seconds")) for n, s in sizes.items()]))
+    minutes = minutes.select("*", F.unix_seconds("window.start").alias("at"), size.alias("size")).select("*", "size.*")
+    bars = minutes.withColumn("start", F.col("at") - F.pmod("at", "seconds")).groupBy(
+        *PRICE_BAR_KEYS, "bar_size", "seconds", "start").agg(
+        *first_and_last("open_price", "close_price", F.col("at")), F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"), F.sum("volume").alias("volume"), F.sum("notional").alias("notional"),
+        F.try_divide(F.sum("priced_notional"), F.sum("priced_volume")).alias("vwap"), F.sum("candle_count").alias("candle_count"))
+    return bars.select(*PRICE_BAR_KEYS, "bar_size", F.timestamp_seconds("start").alias("window_start"),
+                       F.timestamp_seconds(F.col("start") + F.col("seconds")).alias("window_end"), "open_price", "high_price",
+                       "low_price", "close_price", "volume", "notional", "vwap", "candle_count")

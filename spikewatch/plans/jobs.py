@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.operators import bars, decode, encode, normalize, quality, reports, returns, signals
+from spikewatch.operators import bars, decode, encode, exchanges, normalize, outcomes, quality, reports, returns, signals
 from spikewatch.operators.publish import publish_normalized, published_records, read_tick_archive, write_tick_archive
 from spikewatch.schemas import CANDLE_FIELDS, TICK_FIELDS
 from spikewatch.session import table_folder
@@ -104,6 +104,12 @@ def price_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.price_spike_flags(ticks(spark, data_dir))
 
 
+def ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute, 5-minute, 15-minute and hourly candles per exchange, asset and market."""
+    records = read_topic_log(spark, data_dir, "candle_log").withColumn("digest", F.unhex(F.sha2("value", 256)))
+    return bars.ohlcv_bars(bars.distinct_candles(decode.decode_candles(records, keep=("digest",))))
+
+
 # Spike events ------------------------------------------------------------
 
 def spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +132,11 @@ def spike_event_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.spike_volume_share(ticks(spark, data_dir), candles(spark, data_dir))
 
 
+def spike_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each binance spike event's move continued or reversed after 1, 5 and 10 minutes."""
+    return outcomes.spike_outcomes(spike_events(spark, data_dir), ticks(spark, data_dir))
+
+
 def latest_spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest spike events by window start, numbered."""
     return reports.latest_events(spike_events(spark, data_dir), 50)
@@ -191,6 +202,16 @@ def return_gap_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.return_gap_extremes(return_gap(spark, data_dir), 10)
 
 
+def exchange_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium of upbit's won price over binance's dollar price per asset and minute."""
+    return exchanges.exchange_premium(minute_close_by_market(spark, data_dir))
+
+
+def exchange_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of both exchanges' ten-second returns at shifts of up to a minute."""
+    return exchanges.exchange_lead_lag(ticks(spark, data_dir))
+
+
 # Log quality -------------------------------------------------------------
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +246,7 @@ def ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes inside each exchange and asset's span that hold no tick."""
+    """Gaps of whole minutes without a tick inside each exchange and asset's span."""
     return quality.series_gaps(ticks(spark, data_dir))
 
 
