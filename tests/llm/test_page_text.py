@@ -40,3 +40,15 @@ def test_articles_of_the_stored_pages(spark, data_root):
     for r in main_texts(pages).collect():
         article = source[r.page_id].split("<article>")[1].split("</article>")[0]
         assert r.text == " ".join(unescape(re.sub(r"<(?!/?b>)[^>]*>", " ", article).replace("<b>", "").replace("</b>", "")).split())
+
+
+def test_slots_without_telling_names(spark):
+    """Made-up hosts: the article is where the text differs, whatever its element is called."""
+    menu = "<div class='c3'><ul><li><a href='/'>Start</a><li><a href='/x'>Themen</a></ul>Willkommen bei uns</div>"
+    plain = "<body><div class='w'>" + menu + "<div class='{slot}'><div class='k1'><h1>Titel {i}</h1></div>" \
+        "<div class='k2'><p>Satz {i} steht hier.</p><p>Immer gleich.</p></div><div class='k3'>Gefallen? Weitersagen!</div>" \
+        "</div><div class='c9'><p>Wetter: heiter</p></div></div></body>"
+    rows = [(i, f"http://a.de/{i}", plain.format(slot="c12", i=i), "", 0) for i in range(10)]
+    rows += [(10 + i, f"http://b.de/{i}", plain.format(slot="c12" if i % 2 else "inhalt", i=10 + i), "", 0) for i in range(10)]
+    got = main_texts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Titel {i} Satz {i} steht hier. Immer gleich." for i in range(20)}
