@@ -106,8 +106,7 @@ def _path(above: int, key: str) -> int:
 
 def _not_text(key: str) -> bool:
     name, *names = key.split(" ")
-    return name not in (*MAIN, "", "html", "body") and (name in NOT_TEXT or not NOT_TEXT_NAMES.isdisjoint(
-        re.split("[ _-]+", " ".join(names))))
+    return name not in (*MAIN, "", "html", "body") and (name in NOT_TEXT or not NOT_TEXT_NAMES.isdisjoint(names))
 
 
 def _rank(key: str) -> int | None:

@@ -3,7 +3,7 @@
 import re
 from html import unescape
 
-from spikewatch.llm.page_text import host_templates, main_texts
+from spikewatch.llm.page_text import host_templates, main_texts, page_text
 from spikewatch.sources.tables import read_table
 
 SCHEMA = "page_id long, url string, html string, host string, text int"
@@ -52,3 +52,11 @@ def test_slots_without_telling_names(spark):
     rows += [(10 + i, f"http://b.de/{i}", plain.format(slot="c12" if i % 2 else "inhalt", i=10 + i), "", 0) for i in range(10)]
     got = main_texts(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Titel {i} Satz {i} steht hier. Immer gleich." for i in range(20)}
+
+
+def test_names_that_only_contain_a_listed_word():
+    for name in ("post category-social-media", "has-sidebar", "tag-search", "no-comments", "sidebar"):
+        assert page_text(f"<main><article class='{name}'><p>All of it</article></main>") == "All of it"
+    page = "<article><p>Start of it<section id='related-work'>Others</section><div class='comments'>Nice</div></article>"
+    assert page_text(page) == "Start of it Others"
+    assert page_text("<article><div class='widget'><p>Nearly all of the text</div><p>End</article>") == "Nearly all of the text End"
