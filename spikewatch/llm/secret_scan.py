@@ -129,10 +129,10 @@ def train_forest(labelled: DataFrame):
 def judge_candidates(candidates: DataFrame, forest) -> DataFrame:
     """``candidates`` with ``score``, the forest's probability of a secret.
 
-    Without a forest the score is 1 for values assigned to a credential name.
+    Without a forest the score is 1 for those that their own surroundings settle as secrets.
     """
     if forest is None:
-        return candidates.withColumn("score", F.col("named") * F.col("assigned") * (1 - F.col("address")))
+        return candidates.withColumn("score", _settled_secret().cast("double"))
     ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(candidates)
     return forest.transform(ready).select(*candidates.columns, vector_to_array("probability")[1].alias("score"))
 
