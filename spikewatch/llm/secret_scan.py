@@ -31,6 +31,8 @@ ASSIGNMENT = CREDENTIAL + r"""[\w.-]{0,64}["'\]]{0,2}[ \t]*(?::=|=>|==?|:(?!//))
 VALUE = r"""(?:"[^"\n]+"|'[^'\n]+'|[^\s"',;<>&]+)"""
 # Values that name no credential: empty ones and look-ups.
 NO_VALUE = r"(?i)^(null|none|nil|true|false|undefined|\W*|\$\{?\w+}?|[\w.]+[(\[].*)$"
+# A password in a web address: after the user's name, up to the host.
+LOGIN = r"://[^\s/:@]*:([^\s/@]+)@"
 # Names that only credentials have, up to the value; others, such as `key`, also stand in prose.
 TOLD = (r"""(?i)(passw(or)?[dt]|passphrase|pwd|secret|token|credential|(api|access|private|auth)[_.-]?key)(?!s|ary|i)"""
         r"""[\w.-]{0,64}["'\]]{0,2}\s*[:=]\W*$""")
@@ -44,7 +46,7 @@ KNOWN_WORDS = [w for w in STOP_WORDS if len(w) > 2] + (
 ).split()
 
 FEATURES = ("length", "changes", "digits", "distinct", "known", "path", "address", "named", "assigned", "issued",
-            "told")
+            "told", "linked")
 #: Labelled findings of each class that the forest learns from, at most.
 TRAINING_ROWS = 10_000
 
@@ -59,11 +61,13 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
         "distinct": F.size(F.array_distinct(F.split(value, ""))).cast("double"),
         "known": 1 - F.length(left) / n,
         "path": F.regexp_count(value, F.lit("[/.]")).cast("double"),
-        "address": F.concat(before, value).rlike("@|://").cast("double"),
+        "address": value.rlike(r"://|^//|@[\w-]+\.\w").cast("double"),
         "named": before.rlike(CREDENTIAL).cast("double"),
         "assigned": before.rlike("[=:]\\W*$").cast("double"),
         "issued": value.rlike(ISSUED).cast("double"),
         "told": before.rlike(TOLD).cast("double"),
+        # Inside a web address, under no credential name.
+        "linked": (before.rlike(r"://\S*$") & ~before.rlike(CREDENTIAL + r"[\w.-]{0,64}[:=]\W*$")).cast("double"),
     }
 
 
@@ -75,7 +79,9 @@ def _assigned_values(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     value = F.expr("substring(match, length(before) + 1)")
     value = F.when(value.rlike("^[\"']"), F.expr("substring(match, length(before) + 2, length(match) - length(before) - 2)")
                    ).otherwise(F.regexp_replace(value, r"[.)\]}]+$", ""))
-    return parts.select("id", value.alias("value"), "before").where(~F.col("value").rlike(NO_VALUE))
+    logins = docs.select(F.col(id_col).alias("id"), F.explode_outer(F.regexp_extract_all(text_col, F.lit(LOGIN), 1)).alias(
+        "value"), F.lit("password=").alias("before")).where("value is not null")
+    return parts.select("id", value.alias("value"), "before").where(~F.col("value").rlike(NO_VALUE)).unionByName(logins)
 
 
 def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -96,18 +102,24 @@ def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return found.select("id", "value", *[c.alias(name) for name, c in features.items()])
 
 
+def _under_a_name() -> Column:
+    """Whether a candidate is assigned to a credential name."""
+    return (F.col("told") == 1) | ((F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("linked") == 0))
+
+
 def _settled_secret() -> Column:
     """Whether a candidate's own surroundings show it to be a secret."""
     long_mixed = (F.col("length") >= 16) & (F.col("digits") > 0) & (F.col("digits") < 1)
     return (F.col("address") == 0) & (F.col("known") < 0.5) & (
-        (F.col("issued") == 1) | (F.col("told") == 1) | ((F.col("named") == 1) & (F.col("assigned") == 1) & long_mixed))
+        (F.col("issued") == 1) | (F.col("told") == 1) | (_under_a_name() & long_mixed))
 
 
 def settled_labels(candidates: DataFrame) -> DataFrame:
     """Candidates that their own surroundings settle, with a ``label``: 1 for a secret, 0 for none."""
-    # A short word after a name like `key` or `access` is prose.
-    prose = (F.col("told") == 0) & (F.col("digits") == 0) & (F.col("length") < 16)
-    harmless = (F.col("address") == 1) | ((F.col("named") == 0) & (F.col("known") >= 0.5)) | prose
+    # A short word or number after a name like `key` or `max_tokens` is none.
+    prose = (F.col("told") == 0) & F.col("digits").isin(0.0, 1.0) & (F.col("length") < 16)
+    in_address = ((F.col("address") == 1) | (F.col("linked") == 1)) & ~_under_a_name() & (F.col("issued") == 0)
+    harmless = in_address | ((F.col("named") == 0) & (F.col("known") >= 0.5)) | prose
     return candidates.withColumn("label", F.when(_settled_secret(), 1.0).when(harmless, 0.0)).where("label is not null")
 
 
