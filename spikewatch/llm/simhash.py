@@ -211,10 +211,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near-duplicates: of each group, the one with the smallest id stays.
 
-    Columns are unchanged. Of rows that repeat an id, one stays. Rows without
-    an id cannot be named as a copy and all stay.
+    Columns are unchanged. Rows that share an id but not a group are judged
+    apart. Rows without an id cannot be named as a copy and all stay.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance, id_col, text_col)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    named = docs.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).join(first, id_col, "left_semi")
+    bits = fingerprints(F.col(text_col), shingle_words)
+    with_id = docs.where(F.col(id_col).isNotNull())
+    prints = staged(with_id.select(F.col(id_col).alias("id"), bits.alias("bits")), "fingerprints")
+    # Fingerprints and not ids name the groups, as an id may belong to several.
+    distinct = staged(prints.groupBy("bits").agg(F.min("id").alias("id")), "distinct_fingerprints")
+    groups = connected_components(near_links(distinct.select("bits", F.col("bits").alias("rep")), max_distance))
+    first = distinct.join(groups, distinct["bits"] == groups["node"], "left").groupBy(
+        F.coalesce("component", "bits").alias("group")).agg(F.min(F.struct("id", "bits")).alias("first"))
+    first = staged(first.select(F.col("first.id").alias(id_col), F.col("first.bits").alias("__bits")), "first_of_group")
+    named = with_id.withColumn("__bits", bits).join(first, [id_col, "__bits"], "left_semi").dropDuplicates([id_col, "__bits"])
     return named.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))

@@ -90,3 +90,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == ["doc_id", "text", "node", "rep"]
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 9]
     assert drop_near_duplicates(spark.createDataFrame([], SCHEMA), 3, 2).count() == 0
+
+
+def test_different_texts_that_share_an_id_stay(spark):
+    texts = ["the quick brown fox jumps over the lazy dog again and again", "other words stand here now", "and a third text of its own"]
+    rows = [(1, texts[0], "", 0), (1, texts[1], "", 0), (1, texts[1], "", 0), (2, texts[1], "", 0), (2, texts[2], "", 0)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA), 3, 2)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, texts[0]), (1, texts[1]), (2, texts[2])])
