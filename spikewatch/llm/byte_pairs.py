@@ -186,7 +186,8 @@ def encode(text: Column, tokens: Broadcast, pattern: str) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         return packed_lists(_encoder(tokens, pattern)([t or "" for t in texts.to_pylist()]))
 
-    return ids(text)
+    # Spark repeats an expression for each column that reads it unless it may give another value each time.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, tokens: Broadcast) -> Column:

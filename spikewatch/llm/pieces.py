@@ -9,52 +9,78 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from typing import Any
 
 # A space with a visible character on either side.
 BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 AT_ONCE = 1 << 20
 
 
+class _Places(dict):
+    """Pieces to places in a list. A piece met for the first time gets the next place and is kept in ``new``."""
+
+    def __init__(self):
+        self.new: list[str] = []
+        self.uneven = False
+
+    def __missing__(self, piece: str) -> int:
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            self.uneven = True  # a space next to this piece belongs to longer white space
+            return -1
+        place = self[piece] = len(self)
+        self.new.append(piece)
+        return place
+
+
 class PieceEncoder:
-    """Whole texts to packed ids, through ``encode``: a list of pieces to packed ids of each.
+    """Whole texts to packed ids, through ``encode``: a list of pieces to the packed ids of each.
+
+    ``opening`` is what texts are taken to follow. ``join`` puts the results of
+    a text's pieces together, whatever ``encode`` gives for a piece.
 
     Memory is bounded: texts are taken in portions of about ``AT_ONCE``
-    characters, and the memory of pieces starts afresh when it is full.
+    characters. When the memory of pieces is full, it becomes the older one and
+    takes the place of the one before; pieces met again move back.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode = encode
-        self.known: dict[str, bytes] = {}  # pieces that follow a boundary, without their space
+    def __init__(self, encode: Callable[[list[str]], list], opening: str = "", join: Callable[[list], Any] = b"".join):
+        self.encode, self.opening, self.join = encode, opening, join
+        self.places, self.results = _Places(), []  # pieces that follow a boundary, without their space
+        self.older, self.older_results = _Places(), []
 
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for at in range(0, len(pieces), REMEMBERED):
-            part = pieces[at:at + REMEMBERED]
-            self.known.update(zip(part, self.encode([" " + p for p in part]), strict=True))
+    def _learn(self) -> None:
+        new = self.places.new
+        unknown = [p for p in new if p not in self.older]
+        results = iter(self.encode([" " + p for p in unknown]))
+        self.results += [self.older_results[self.older[p]] if p in self.older else next(results) for p in new]
+        new.clear()
 
-    def _portion(self, texts: list[str]) -> list[bytes]:
-        cut = []
-        new: set[str] = set()
+    def _portion(self, texts: list[str]) -> list:
+        if len(self.places) > REMEMBERED:
+            self.older, self.older_results = self.places, self.results
+            self.places, self.results = _Places(), []
+        places, cut = self.places, []
         for text in texts:
             parts = text.split(" ")
-            unknown = set(parts[1:]).difference(self.known)
-            if any(not p or p[0].isspace() or p[-1].isspace() for p in unknown) or parts[0][-1:].isspace() or not parts[0]:
-                parts = BOUNDARY.split(text)  # some spaces here belong to longer white space
-                unknown = set(parts[1:]).difference(self.known)
-            cut.append(parts)
-            new |= unknown
-        before = len(self.known)
-        self._learn(list(new))
-        if len(self.known) < before + len(new):  # the memory was cleared
-            self._learn(list({p for parts in cut for p in parts[1:]}.difference(self.known)))
-        heads = self.encode([parts[0] for parts in cut])
-        known = self.known.__getitem__
-        return [head + b"".join(map(known, parts[1:])) for head, parts in zip(heads, cut, strict=True)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes] = []
+            places.uneven = not parts[0] or parts[0][-1].isspace()
+            at = list(map(places.__getitem__, parts[1:]))
+            end = []
+            if places.uneven:
+                parts = BOUNDARY.split(text)
+                if len(parts) > 1 and parts[-1][-1].isspace():
+                    end = [parts.pop()]
+                at = list(map(places.__getitem__, parts[1:]))
+            cut.append((parts[0], at, end))
+        self._learn()
+        heads = self.encode([self.opening + head for head, _, _ in cut])
+        ends = iter(self.encode([" " + p for _, _, end in cut for p in end]))
+        result = self.results.__getitem__
+        return [self.join([head, *map(result, at), *(next(ends) for _ in end)])
+                for head, (_, at, end) in zip(heads, cut, strict=True)]
+
+    def __call__(self, texts: list[str]) -> list:
+        out: list = []
         start = size = 0
         for i, text in enumerate(texts):
             size += len(text)
