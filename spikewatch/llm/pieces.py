@@ -40,12 +40,14 @@ class PieceEncoder:
     a text's pieces together, whatever ``encode`` gives for a piece.
 
     Memory is bounded: texts are taken in portions of about ``AT_ONCE``
-    characters. When the memory of pieces is full, it becomes the older one and
-    takes the place of the one before; pieces met again move back.
+    characters. When the memory holds ``remembered`` pieces, it becomes the older
+    one and takes the place of the one before; pieces met again move back.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], opening: str = "", join: Callable[[list], Any] = b"".join):
+    def __init__(self, encode: Callable[[list[str]], list], opening: str = "", join: Callable[[list], Any] = b"".join,
+                 remembered: int | None = None):
         self.encode, self.opening, self.join = encode, opening, join
+        self.remembered = REMEMBERED if remembered is None else remembered
         self.places, self.results = _Places(), []  # pieces that follow a boundary, without their space
         self.older, self.older_results = _Places(), []
 
@@ -57,7 +59,7 @@ class PieceEncoder:
         new.clear()
 
     def _portion(self, texts: list[str]) -> list:
-        if len(self.places) > REMEMBERED:
+        if len(self.places) > self.remembered:
             self.older, self.older_results = self.places, self.results
             self.places, self.results = _Places(), []
         places, cut = self.places, []

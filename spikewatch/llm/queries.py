@@ -15,7 +15,7 @@ from spikewatch.llm.repeats import remove_repeats
 from spikewatch.llm.secret_scan import find_secrets
 from spikewatch.llm.simhash import simhash_groups
 from spikewatch.llm.staging import staged
-from spikewatch.llm.token_alignment import TokenAligner, aligned, link_support, share_tokenizers
+from spikewatch.llm.token_alignment import TokenAligner, align_texts, link_support, share_tokenizers
 from spikewatch.llm.token_files import read_token_file, write_token_file
 from spikewatch.llm.url_filter import judge_urls
 from spikewatch.llm.warc import payload_digest, read_warc, write_warc
@@ -114,8 +114,8 @@ def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of two tokenizers align in every document, and how usual its links are in the corpus."""
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, open(tokenizer_file("piece_bpe_32k.model"), "rb") as b:
         files = a.read(), b.read()
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", aligned(F.col("text"), share_tokenizers(spark, *files)).alias("x"))
-    digest = F.when(F.col("x.groups") == "", "").otherwise(F.sha2(F.col("x.groups").cast("binary"), 256))
-    rows = staged(docs.select("doc_id", "x.n_a", "x.n_b", "x.n_groups", F.col("x.n_groups").alias("n_links"), "x.links",
-                              digest.alias("groups_sha256")), "alignment")
+    found = align_texts(read_table(spark, sf_dir, "documents"), share_tokenizers(spark, *files))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    rows = staged(found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "links",
+                               digest.alias("groups_sha256")), "alignment")
     return link_support(rows, TokenAligner(*files).links)

@@ -21,19 +21,24 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spikewatch.llm.byte_pairs import packed_lists
 from spikewatch.llm.pieces import PieceEncoder
 from spikewatch.llm.token_files import library_encoder
 
+#: A remembered word takes about 350 bytes here, for each of the two generations.
+REMEMBERED = 150_000
+AT_ONCE = 256
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, links array<int>"
 
 
@@ -104,7 +109,7 @@ class TokenAligner:
         # How each id is written inside a group and at its end.
         self.written = [np.array([[f"{i},", f"{i}{end}"] for i in range(len(side))], dtype=object)
                         for side, end in ((a, "|"), (self.b, ";"))]
-        self.align = PieceEncoder(self._pieces, opening=" ", join=self._joined)
+        self.align = PieceEncoder(self._pieces, opening=" ", join=self._joined, remembered=REMEMBERED)
 
     def _pieces(self, pieces: list[str]) -> list[tuple | None]:
         """For each piece, which starts with a space: how its groups are written, its links and token counts."""
@@ -158,22 +163,24 @@ def share_tokenizers(spark: SparkSession, tokenizer_json: str, model_proto: byte
     return spark.sparkContext.broadcast((tokenizer_json, model_proto))
 
 
-def aligned(text: Column, files: Broadcast) -> Column:
-    """A text's alignment as a struct.
+def align_texts(docs: DataFrame, files: Broadcast, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's id with the alignment of its text.
 
-    ``groups`` lists the ids of each group as ``a1,a2|b1;a3|b2,b3``; ``links``
-    numbers each link within the possible ones.
+    ``groups`` lists the token ids of each group as ``a1,a2|b1;a3|b2,b3``;
+    ``links`` numbers each link within the possible ones.
     """
-    @F.arrow_udf(ALIGNED)
-    def align(texts: pa.Array) -> pa.Array:
-        found = _worker_aligner(files)(texts.to_pylist())
-        groups, links, n_a, n_b = zip(*found, strict=True) if found else ((), (), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array([len(x) // 4 for x in links], pa.int64()),
-             pa.array(groups, pa.string()), packed_lists(links)],
-            names=["n_a", "n_b", "n_groups", "groups", "links"])
-
-    return align.asNondeterministic()(text)  # keeps Spark from aligning once for each field that is read
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), AT_ONCE):  # groups are several times as long as their text
+                part = batch.slice(at, AT_ONCE)
+                groups, links, n_a, n_b = zip(*_worker_aligner(files)(part.column(1).to_pylist()), strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
+                     pa.array([len(x) // 4 for x in links], pa.int64()), pa.array(groups, pa.string()), packed_lists(links)],
+                    names=[id_col, "n_a", "n_b", "n_groups", "groups", "links"])
+
+    rows = docs.select(id_col, text_col)
+    return rows.mapInArrow(run, T.StructType([rows.schema[0], *T.StructType.fromDDL(ALIGNED)]))
 
 
 def count_links(rows: DataFrame, n_possible: int) -> np.ndarray:

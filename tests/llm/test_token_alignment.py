@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from spikewatch.llm.token_alignment import (
-    TokenAligner, aligned, byte_level_bytes, last_of_groups, link_support, share_tokenizers,
+    TokenAligner, align_texts, byte_level_bytes, last_of_groups, link_support, share_tokenizers,
 )
 
 
@@ -73,19 +73,19 @@ def test_equals_brute_force(files):
 
 def test_corpus_counts(spark, files):
     texts = [None, "", *odd_texts()[:300], "the end", "the end", "word " * 1_000]
-    rows = [(None if i % 50 == 0 else i % 200, t, -1, "x") for i, t in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, n_best int, links string")
-    found = docs.select("doc_id", "text", aligned(docs["text"], share_tokenizers(spark, *files)).alias("x"))
-    found = found.select("doc_id", "text", "x.links", "x.n_groups")
+    ids = [None if i % 50 == 0 else i % 200 for i in range(len(texts))]  # some missing, some repeated
+    docs = spark.createDataFrame([(i, t, -1, "x") for i, t in zip(ids, texts, strict=True)],
+                                 "doc_id long, text string, n_best int, links string")
+    found = align_texts(docs, share_tokenizers(spark, *files)).drop("groups")
     got = link_support(found, TokenAligner(*files).links).collect()
     want = brute_force(files, texts)
     counts = Counter(pair for _, links in want for pair in links)
     most = Counter()
     for (_, b), n in counts.items():
         most[b] = max(most[b], n)
-    assert Counter((r.text, r.n_groups, r.n_best, r.count_sum) for r in got) == Counter(
-        (t, len(links), sum(counts[p] == most[p[1]] for p in links), sum(counts[p] for p in links))
-        for t, (_, links) in zip(texts, want, strict=True))
+    assert Counter((r.doc_id, r.n_groups, r.n_best, r.count_sum) for r in got) == Counter(
+        (i, len(links), sum(counts[p] == most[p[1]] for p in links), sum(counts[p] for p in links))
+        for i, (_, links) in zip(ids, want, strict=True))
     assert link_support(found.limit(0), TokenAligner(*files).links).count() == 0
 
 
