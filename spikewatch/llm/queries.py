@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.llm.byte_pairs import decode, encode, share_tokens
 from spikewatch.llm.decontaminate import benchmark_overlaps
+from spikewatch.llm.language_model import score_texts, train
 from spikewatch.llm.page_text import main_texts
 from spikewatch.llm.quality_rules import quality_report
 from spikewatch.llm.repeats import remove_repeats
@@ -119,3 +120,12 @@ def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = staged(found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "links",
                                digest.alias("groups_sha256")), "alignment")
     return link_support(rows, TokenAligner(*files).links)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable every document is to a model that learnt from all but about one in seven of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, sf_dir, "documents")
+    model = train(docs.where(~held_out))
+    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                           F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
