@@ -17,6 +17,9 @@ from spikewatch.operators.reports import EVENT_REPORT_COLUMNS
 from spikewatch.operators.signals import CONFIRMED_COLUMNS, SPIKE_EVENT_COLUMNS
 from spikewatch.session import run_folder
 from spikewatch.sources import read_frame_stream, read_log_stream
+from spikewatch.sources.ranges import cut_into_ranges, read_range_stream
+from spikewatch.sources.tables import read_table
+from spikewatch.streaming import lateness
 from spikewatch.streaming import queries as q
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -112,3 +115,18 @@ def stream_minute_close(spark: SparkSession, data_dir: str) -> DataFrame:
     q.run_to_end(q.start_minute_close(_log(spark, data_dir, "ticker_log"), f"{run}/closes", f"{run}/ckpt",
                                       AVAILABLE_NOW))
     return q.minute_close_table(spark, f"{run}/closes")
+
+
+def _ranges(spark: SparkSession, data_dir: str, name: str, run: str, decode) -> DataFrame:
+    """A log of the folder as a stream of a dozen consecutive offset ranges, each with records that have an event time."""
+    log = read_table(spark, data_dir, name)
+    timed = decode(log).where("event_ts IS NOT NULL").select(F.col("seq").alias("offset"))
+    return read_range_stream(spark, f"{run}/{name}", cut_into_ranges(log, f"{run}/{name}", counted=timed))
+
+
+def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the tick log in a dozen micro-batches; return how many ticks each would drop as late."""
+    run = run_folder(spark, "stream_late_ticks")
+    q.run_to_end(lateness.start_late_report(_ranges(spark, data_dir, "ticker_log", run, decode_ticks), f"{run}/report",
+                                            f"{run}/ckpt", AVAILABLE_NOW))
+    return lateness.late_report(spark, f"{run}/report")
