@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 LATE_BLOCK_ROWS = 1 << 18
 
 
-def late_records(rows: DataFrame, lateness_seconds: int = 30, block_rows: int = LATE_BLOCK_ROWS) -> DataFrame:
-    """Records whose event time is more than ``lateness_seconds`` behind the
-    newest event time of any record with a smaller ``seq``.
+def with_lateness(rows: DataFrame, columns: list[str], block_rows: int = LATE_BLOCK_ROWS) -> DataFrame:
+    """``columns`` of every record with an event time, with the newest event time
+    before it in the log (``max_seen_ts``) and how far it lies behind (``lateness_ms``).
 
     The running maximum over the whole log is computed as a two-level prefix
     scan: logs are cut into blocks of ``block_rows`` consecutive sequence
@@ -23,8 +23,7 @@ def late_records(rows: DataFrame, lateness_seconds: int = 30, block_rows: int =
     than one block, whatever the log's length. The log is read twice, once per
     level. Batch only.
     """
-    r = (rows.filter(F.col("event_ts").isNotNull())
-         .select("seq", "exchange", "market", "asset", "event_ts")
+    r = (rows.filter(F.col("event_ts").isNotNull()).select(*columns)
          .withColumn("block", F.floor(F.col("seq") / block_rows)))
     earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prior = (r.groupBy("block").agg(F.max("event_ts").alias("block_max"))
@@ -34,9 +33,14 @@ def late_records(rows: DataFrame, lateness_seconds: int = 30, block_rows: int =
             .join(prior, "block", "left")
             .withColumn("max_seen_ts", F.greatest("inside_max", "prior_max")))
     lateness = F.unix_millis(F.col("max_seen_ts")) - F.unix_millis(F.col("event_ts"))
-    return (seen.withColumn("lateness_ms", lateness)
-            .filter(F.col("lateness_ms") > lateness_seconds * 1000)
-            .select("seq", "exchange", "market", "asset", "event_ts", "max_seen_ts", "lateness_ms"))
+    return seen.select(*columns, "max_seen_ts", lateness.alias("lateness_ms"))
+
+
+def late_records(rows: DataFrame, lateness_seconds: int = 30, block_rows: int = LATE_BLOCK_ROWS) -> DataFrame:
+    """Records whose event time is more than ``lateness_seconds`` behind the
+    newest event time of any record with a smaller ``seq``."""
+    seen = with_lateness(rows, ["seq", "exchange", "market", "asset", "event_ts"], block_rows)
+    return seen.filter(F.col("lateness_ms") > lateness_seconds * 1000)
 
 
 def repeated_records(records: DataFrame, log: str) -> DataFrame:

@@ -44,9 +44,12 @@ def with_features(bars: DataFrame, with_range: bool = True) -> DataFrame:
     return bars.withColumns(cols)
 
 
-def _ticks_and_candles(ticks: DataFrame, candles: DataFrame, keys, exchange: str | None,
-                       need_price: bool) -> DataFrame:
-    """Ticks and candles as one row set, so one aggregation builds both bars."""
+def ticks_and_candles(ticks: DataFrame, candles: DataFrame, keys, exchange: str | None,
+                      need_price: bool, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Ticks and candles as one row set, so one aggregation builds both bars.
+
+    ``keep`` names further columns that both have.
+    """
     tick_ok = F.col("event_ts").isNotNull()
     if need_price:
         tick_ok = tick_ok & F.col("price").isNotNull()
@@ -61,18 +64,18 @@ def _ticks_and_candles(ticks: DataFrame, candles: DataFrame, keys, exchange: str
         candle_ok = candle_ok & (F.col("exchange") == exchange)
     nd = F.lit(None).cast("double")
     t = ticks.filter(tick_ok).select(*keys, "event_ts", "seq", "price", nd.alias("vol"), nd.alias("notional"),
-                                     F.lit(True).alias("is_tick"))
+                                     F.lit(True).alias("is_tick"), *keep)
     c = candles.filter(candle_ok).select(*keys, "event_ts", "seq", nd.alias("price"),
                                          F.col("candle_acc_trade_volume").alias("vol"),
                                          F.col("candle_acc_trade_price").alias("notional"),
-                                         F.lit(False).alias("is_tick"))
+                                         F.lit(False).alias("is_tick"), *keep)
     return t.unionByName(c)
 
 
 def _series_bars(ticks: DataFrame, candles: DataFrame, exchange: str | None, keys, seconds: int) -> DataFrame:
     """Price and volume of each series' windows in one aggregation (ticks with a
     price and candles together); ``n_ticks`` tells the windows holding ticks."""
-    rows = _ticks_and_candles(ticks, candles, keys, exchange, need_price=True)
+    rows = ticks_and_candles(ticks, candles, keys, exchange, need_price=True)
     rows = rows.withColumn("window", tumbling(seconds))
     is_tick = F.col("is_tick")
     bars = rows.groupBy(*keys, "window").agg(
@@ -84,7 +87,7 @@ def _series_bars(ticks: DataFrame, candles: DataFrame, exchange: str | None, key
                        "vol_10s", "notional_10s", "n_ticks")
 
 
-def _spike_filter(th_return: float, use_range: bool, th_range: float | None) -> Column:
+def spike_filter(th_return: float, use_range: bool, th_range: float | None) -> Column:
     th_range = th_return if th_range is None else th_range
     hit = F.col("abs_return_10s") >= th_return
     if use_range:
@@ -105,7 +108,7 @@ def spike_events(ticks: DataFrame, candles: DataFrame, exchange: str | None = "b
     stateful operator under the sources' common watermark.
     """
     bars = _series_bars(ticks, candles, exchange, keys, seconds).filter(F.col("n_ticks") > 0)
-    events = with_features(bars).filter(_spike_filter(th_return, use_range, th_range)).withColumns({
+    events = with_features(bars).filter(spike_filter(th_return, use_range, th_range)).withColumns({
         "event_type": F.lit(SPIKE_EVENT_TYPE),
         "event_created_at": created_at if created_at is not None else F.current_timestamp(),
         "vol_10s": F.coalesce(F.col("vol_10s"), F.lit(0.0)),
@@ -128,7 +131,7 @@ def spike_volume_share(ticks: DataFrame, candles: DataFrame, exchange: str | Non
     bars = _series_bars(ticks, candles, exchange, keys, seconds)
     minute = Window.partitionBy(*keys, F.window("window_start", "1 minute").start)
     bars = bars.withColumn("minute_vol", F.coalesce(F.sum("vol_10s").over(minute), F.lit(0.0)))
-    events = with_features(bars.filter(F.col("n_ticks") > 0)).filter(_spike_filter(th_return, use_range, th_range))
+    events = with_features(bars.filter(F.col("n_ticks") > 0)).filter(spike_filter(th_return, use_range, th_range))
     vol = F.coalesce(F.col("vol_10s"), F.lit(0.0))
     return events.select(*[k for k in ("exchange", "market", "asset") if k in keys], "window_start", "window_end",
                          "pct_10s_round", "direction", vol.alias("vol_10s"), "minute_vol",
@@ -197,7 +200,7 @@ def minute_pairs(ticks: DataFrame, candles: DataFrame, keys=PAIR_KEYS, seconds:
     The same plan runs on streams: the roll-up is keyed by a window of the bar
     window, so the watermark carries through both stateful steps.
     """
-    rows = _ticks_and_candles(ticks, candles, keys, None, need_price=False)
+    rows = ticks_and_candles(ticks, candles, keys, None, need_price=False)
     # Bars pair by SQL equality of their keys: a bar with a NULL key pairs with nothing.
     for k in keys:
         rows = rows.filter(F.col(k).isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.operators import bars, decode, encode, exchanges, normalize, outcomes, quality, reports, returns, signals
+from spikewatch.operators import bars, corrections, decode, encode, exchanges, normalize, outcomes, quality, reports, returns, signals
 from spikewatch.operators.publish import publish_normalized, published_records, read_tick_archive, write_tick_archive
 from spikewatch.schemas import CANDLE_FIELDS, TICK_FIELDS
 from spikewatch.session import table_folder
@@ -137,6 +137,11 @@ def spike_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.spike_outcomes(spike_events(spark, data_dir), ticks(spark, data_dir))
 
 
+def spike_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spike events that records over 30 s late add, remove or change."""
+    return corrections.spike_event_corrections(ticks(spark, data_dir), candles(spark, data_dir))
+
+
 def latest_spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest spike events by window start, numbered."""
     return reports.latest_events(spike_events(spark, data_dir), 50)
