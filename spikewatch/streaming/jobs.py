@@ -19,7 +19,7 @@ from spikewatch.session import run_folder
 from spikewatch.sources import read_frame_stream, read_log_stream
 from spikewatch.sources.ranges import cut_into_ranges, read_range_stream
 from spikewatch.sources.tables import read_table
-from spikewatch.streaming import lateness
+from spikewatch.streaming import decisions, lateness
 from spikewatch.streaming import queries as q
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -117,16 +117,28 @@ def stream_minute_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.minute_close_table(spark, f"{run}/closes")
 
 
-def _ranges(spark: SparkSession, data_dir: str, name: str, run: str, decode) -> DataFrame:
-    """A log of the folder as a stream of a dozen consecutive offset ranges, each with records that have an event time."""
+def _ranges(spark: SparkSession, data_dir: str, name: str, run: str, decode, ranges: int = 12) -> tuple[str, int]:
+    """A log of the folder cut into offset ranges, each with records that have an event time: its path and files a range."""
     log = read_table(spark, data_dir, name)
     timed = decode(log).where("event_ts IS NOT NULL").select(F.col("seq").alias("offset"))
-    return read_range_stream(spark, f"{run}/{name}", cut_into_ranges(log, f"{run}/{name}", counted=timed))
+    return f"{run}/{name}", cut_into_ranges(log, f"{run}/{name}", ranges, counted=timed)
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the tick log in a dozen micro-batches; return how many ticks each would drop as late."""
     run = run_folder(spark, "stream_late_ticks")
-    q.run_to_end(lateness.start_late_report(_ranges(spark, data_dir, "ticker_log", run, decode_ticks), f"{run}/report",
-                                            f"{run}/ckpt", AVAILABLE_NOW))
+    ticks = read_range_stream(spark, *_ranges(spark, data_dir, "ticker_log", run, decode_ticks))
+    q.run_to_end(lateness.start_late_report(ticks, f"{run}/report", f"{run}/ckpt", AVAILABLE_NOW))
     return lateness.late_report(spark, f"{run}/report")
+
+
+def stream_spike_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay both logs through the spike candidates and their decisions; return the decisions."""
+    run = run_folder(spark, "stream_spike_decisions")
+    ticks = _ranges(spark, data_dir, "ticker_log", run, decode_ticks, 4)
+    candles = _ranges(spark, data_dir, "candle_log", run, decode_candles, 4)
+    announced = decisions.start_candidates(read_range_stream(spark, *ticks), run, f"{run}/ckpt_candidates", AVAILABLE_NOW)
+    decided = decisions.start_decisions(read_range_stream(spark, *ticks), read_range_stream(spark, *candles), announced, run,
+                                        f"{run}/ckpt_decisions", AVAILABLE_NOW)
+    q.run_to_end(announced, decided)
+    return decisions.read_decisions(spark, run)
