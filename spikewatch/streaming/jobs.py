@@ -19,7 +19,7 @@ from spikewatch.session import run_folder
 from spikewatch.sources import read_frame_stream, read_log_stream
 from spikewatch.sources.ranges import cut_into_ranges, read_range_stream
 from spikewatch.sources.tables import read_table
-from spikewatch.streaming import decisions, lateness
+from spikewatch.streaming import decisions, lateness, market_bars
 from spikewatch.streaming import queries as q
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -142,3 +142,12 @@ def stream_spike_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
                                         f"{run}/ckpt_decisions", AVAILABLE_NOW)
     q.run_to_end(announced, decided)
     return decisions.read_decisions(spark, run)
+
+
+def stream_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay both logs, range by range, into one table of price and volume bars; return the table."""
+    run = run_folder(spark, "stream_market_bars")
+    ticks = read_range_stream(spark, *_ranges(spark, data_dir, "ticker_log", run, decode_ticks, 4))
+    candles = read_range_stream(spark, *_ranges(spark, data_dir, "candle_log", run, decode_candles, 4))
+    q.run_to_end(market_bars.start_market_bars(ticks, candles, run, f"{run}/ckpt", AVAILABLE_NOW))
+    return market_bars.market_bar_table(spark, run)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spikewatch.functions import epoch_date
 from spikewatch.operators import bars, decode, normalize, returns, signals
 from spikewatch.operators.publish import publishable
+from spikewatch.sources.slices import SliceTable, time_slice
 from spikewatch.sources.topic import write_topic
 from spikewatch.operators.reports import EVENT_REPORT_COLUMNS
 
@@ -186,27 +187,37 @@ def start_return_gap(tick_records: DataFrame, out: str, checkpoint: str, trigger
     return _writer(gaps, checkpoint, trigger, None).format("parquet").option("path", out).start()
 
 
+_CLOSES = "exchange string, asset string, minute_ts timestamp, close double"
+
+
 def start_minute_close(tick_records: DataFrame, out: str, checkpoint: str, trigger: dict,
-                       lateness: str = "10 minutes") -> StreamingQuery:
-    """Emit changed minute closes each micro-batch (update mode) and upsert them.
+                       lateness: str = "10 minutes", slice_minutes: int = 360) -> StreamingQuery:
+    """Emit changed minute closes each micro-batch (update mode) and merge them into the minute-close table.
 
-    Every batch's updates land in ``<out>/updates/batch_id=N``; the minute-close
-    table (:func:`minute_close_table`) keeps, per key, the close of the newest
-    batch that updated it.
+    A batch rewrites the slices of the table that its closes fall in (see
+    :mod:`spikewatch.sources.slices`); :func:`minute_close_table` reads it.
     """
     closes = bars.minute_close(_ticks(tick_records, lateness), bars.CLOSE_KEYS)
+    table = SliceTable(tick_records.sparkSession, out, _CLOSES)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, f"{out}/updates", batch_id)
+        if table.committed(batch_id):
+            return
+        batch = batch.withColumn("slice", time_slice(F.col("minute_ts"), slice_minutes)).persist()
+        try:
+            touched = [r.slice for r in batch.select("slice").distinct().collect()]
+            if touched:
+                both = table.read(touched).withColumn("new", F.lit(0)).unionByName(batch.withColumn("new", F.lit(1)))
+                table.replace(both.groupBy(*bars.CLOSE_KEYS, "minute_ts", "slice").agg(F.max_by("close", "new").alias("close")), batch_id)
+        finally:
+            batch.unpersist()
 
     return _writer(closes, checkpoint, trigger, None, mode="update").foreachBatch(upsert).start()
 
 
 def minute_close_table(spark: SparkSession, out: str) -> DataFrame:
-    """The upserted minute-close table: per key, the close of the latest update."""
-    updates = spark.read.parquet(f"{out}/updates")
-    return (updates.groupBy(*bars.CLOSE_KEYS, "minute_ts")
-            .agg(F.max_by("close", "batch_id").alias("close")))
+    """The minute-close table: per key and minute, the close of the latest update."""
+    return SliceTable(spark, out, _CLOSES).read().drop("slice")
 
 
 def run_until_any_stops(spark: SparkSession) -> None:
