@@ -8,7 +8,7 @@ Python writers emit) is accepted and then nulled by :func:`finite`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,21 +35,29 @@ def json_struct(text: Column, fields: list[tuple[str, T.DataType]]) -> Column:
     """
     record = T.StructType([T.StructField(n, T.VariantType() if isinstance(t, T.StringType) else t)
                            for n, t in fields] + [T.StructField(_END, T.BooleanType())])
-    wrapped = F.concat(F.lit('{"r":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    parsed = F.from_json(wrapped, T.StructType([T.StructField("r", T.ArrayType(record))]), STRICT)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), T.ArrayType(record), STRICT)
     # The one-element array binds the parse, which then runs once.
-    return F.get(F.transform(F.array(parsed["r"]), lambda r: F.when(
+    return F.get(F.transform(F.array(parsed), lambda r: F.when(
         (F.size(r) == 2) & F.get(r, F.lit(1))[_END], F.get(r, F.lit(0)))), F.lit(0))
 
 
 def json_value_sql(text: str) -> str:
-    """SQL for a column of text as a variant; NULL unless it is exactly one JSON value."""
-    parsed = (f"from_json(concat('{{\"r\":[', {text}, ',{{\"{_END}\":true}}]}}'), 'r array<variant>', "
+    """SQL for a column of text as a variant; NULL unless it is exactly one JSON value.
+
+    An object that repeats a name is NULL too, unless the session is set up by
+    :func:`accept_repeated_names`.
+    """
+    parsed = (f"from_json(concat('[', {text}, ',{{\"{_END}\":true}}]'), 'array<variant>', "
               "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))")
-    return (f"get(transform(array({parsed}.r), r -> CASE WHEN size(r) = 2 "
+    return (f"get(transform(array({parsed}), r -> CASE WHEN size(r) = 2 "
             f"AND try_variant_get(r[1], '$.{_END}', 'boolean') THEN r[0] END), 0)")
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let variants take JSON objects that repeat a name; the last value counts, as in most JSON readers."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def text_field(field: Column) -> Column:
     """A variant field's text when it holds a JSON string, else NULL."""
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.jsonfields import json_value_sql
+from spikewatch.functions.jsonfields import accept_repeated_names, json_value_sql
 from spikewatch.functions.symbols import (
     binance_asset_sql, binance_market_sql, binance_quote_sql, upbit_asset_sql, upbit_quote_sql,
 )
@@ -105,6 +105,7 @@ def classify_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     paths = _all_paths()
     keep = list(keep)
+    accept_repeated_names(frames.sparkSession)
     parsed = frames.selectExpr("frame_id", "feed", "payload", *keep, f"{json_value_sql('payload')} AS v")
     data = _get("v", "data", "variant")
     wrapped = f"coalesce(feed = 'binance' AND {_is_object('v')} AND {_is_object(data)}, false)"

@@ -10,7 +10,7 @@ from spikewatch.operators.normalize import classify_frames
 
 TICK = tick_value(0, 1.5)
 # Made-up corruptions of one valid value.
-BROKEN = ["{v} xyz", "{v}{v}", "{v}}}", "{v},{v}", '{v},"x":1', "{v}]", '{v}],"x":[{v}', ",{v}", "[{v}]", "{v},"]
+BROKEN = ["{v} xyz", "{v}{v}", "{v}}}", "{v},{v}", '{v},"x":1', "{v}]", '{v}],"x":[{v}', '{v}],"r":[{v}', "{v}],[{v}", ",{v}", "[{v}]", "{v},"]
 
 
 def broken(value):
@@ -37,3 +37,11 @@ def test_frames_with_other_text_are_bad_json(spark):
 def test_numbers_in_strings_are_decimal(spark, text):
     got = classify_frames(frames_frame(spark, [("binance", frame(c=text)), ("binance", frame(c="+1.e2")), ("binance", frame(c=".5"))]))
     assert [r.outcome for r in got.orderBy("frame_id").collect()] == ["bad_number", "tick", "tick"]
+
+
+def test_the_last_of_repeated_names_counts(spark):
+    twice = frame()[:-1] + ', "c": "11", "p": 1, "e": "24hrTicker"}'
+    got = classify_frames(frames_frame(spark, [("binance", twice), ("binance", json.dumps({"stream": "x"})[:-1] + f', "data": 1, "data": {twice}}}')]))
+    assert [(r.outcome, r.price) for r in got.collect()] == [("tick", 11.0)] * 2
+    value = TICK[:-1] + ', "price": 7.5, "PRICE": 1}'
+    assert decode_ticks(log_frame(spark, [value])).first().price == 7.5
