@@ -5,6 +5,11 @@ positions, so a replaced word at an ignored position does not hide the match.
 Seeds of both sides are hashed and joined. Around every hit the two texts are
 laid over each other and compared word by word.
 
+Items of under 12 words may lose every such seed. They get runs of words
+instead: a few replaced words cut an item into pieces, and the longest piece has
+a length that depends on the item's alone. Documents are searched for those
+lengths only that the benchmark needs.
+
 Everything is built-in column expressions; no user function runs.
 """
 
@@ -21,6 +26,8 @@ MASKS = ("1101011", "11100101")
 #: A passage matches where at least MIN_SHARE of WINDOW aligned words are equal.
 WINDOW = 13
 MIN_SHARE = 0.8
+#: From this many words on, the masks find every item that MIN_SHARE allows.
+LONG_ITEM = 12
 #: More benchmark seeds than this are joined by a shuffle instead of a broadcast (about 24 bytes each).
 BROADCAST_SEEDS = 2_000_000
 
@@ -31,7 +38,12 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(F.lower(w)))
 
 
-def _seeds(table: DataFrame, key: str, words: Column, whole: bool) -> DataFrame:
+def _unbroken(n: Column) -> Column:
+    """How many words in a row are sure to be left of an item of ``n`` words with as many replaced as allowed."""
+    return F.floor(n / (F.floor(n * (1 - MIN_SHARE) + 1e-9) + 1)).cast("int")
+
+
+def _seeds(table: DataFrame, key: str, words: Column, whole: bool, masks: tuple[str, ...] = MASKS) -> DataFrame:
     """(key, at, seed) for every position and mask.
 
     ``whole`` leaves out seeds that reach past the last word. One side is
@@ -43,7 +55,7 @@ def _seeds(table: DataFrame, key: str, words: Column, whole: bool) -> DataFrame:
         return F.transform(seeds, lambda x, i: F.when(i + len(mask) <= F.size(w), x)) if whole else seeds
 
     def of(w: Column) -> Column:
-        return F.struct(F.size(w).alias("n"), F.concat(*[through(m, w) for m in MASKS]).alias("seeds"))
+        return F.struct(F.size(w).alias("n"), F.concat(*[through(m, w) for m in masks]).alias("seeds"))
 
     built = table.select(key, let(words, of).alias("s")).select(key, "s.n", "s.seeds")
     # The outer form: a plain explode first filters on the array's size, computing every seed twice.
@@ -66,15 +78,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     ``matched_words`` counts the equal words of the best aligned window;
     ``window_words`` is its length: 13, or the whole item if that is shorter.
-    Items with fewer words than the shortest mask (7) are found nowhere. NULL
-    texts and ids give no rows; repeated rows give the rows of one.
+    NULL texts and ids, and items without a word, give no rows; repeated rows
+    give the rows of one.
     """
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words")).where(
         "item is not null").distinct()
     pages = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where(F.col("doc").isNotNull())
-    seeds = staged(_seeds(items, "item", F.col("words"), whole=True).distinct(), "benchmark_seeds")
+    short = items.where(F.size("words").between(1, LONG_ITEM - 1)).withColumn("run", _unbroken(F.size("words")))
+    runs = ["1" * r.run for r in short.select("run").distinct().collect()]  # four lengths at most
+    seeds = _seeds(items, "item", F.col("words"), whole=True)
+    for run in runs:
+        seeds = seeds.unionByName(_seeds(short.where(F.col("run") == len(run)), "item", F.col("words"), True, (run,)))
+    seeds = staged(seeds.distinct(), "benchmark_seeds")
     bounded = F.broadcast(seeds) if seeds.count() <= BROADCAST_SEEDS else seeds
-    hits = _seeds(pages, "doc", word_hashes(F.col("text")), whole=False).join(bounded, "seed")
+    hits = _seeds(pages, "doc", word_hashes(F.col("text")), False, (*MASKS, *runs)).join(bounded, "seed")
     aligned = staged(hits.select("doc", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(),
                      "benchmark_hits")
     # Only documents with a hit are read for the word-by-word comparison.

@@ -46,3 +46,32 @@ def test_clean_documents_stay(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 5, 6, 7, 8, 9]
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def best_share(doc, item):
+    """The largest share of equal words in 13 aligned words, or in the whole item if that is shorter."""
+    size = min(len(item), 13)
+    best = 0
+    for shift in range(1 - len(item), len(doc)):
+        equal = [0 <= i + shift < len(doc) and doc[i + shift] == w for i, w in enumerate(item)]
+        best = max(best, *(sum(equal[i:i + size]) for i in range(len(item) - size + 1)))
+    return best / size
+
+
+def test_items_of_every_length_equal_brute_force(spark):
+    rng = random.Random(6)
+    items = {n: words(rng, n) for n in range(1, 41)}
+    docs = {}
+    for n, item in items.items():
+        for replaced in (0, n // 5, n // 5 + 1):
+            copy = list(item)
+            for i in rng.sample(range(n), min(replaced, n)):
+                copy[i] = f"new{i}"
+            docs[len(docs)] = words(rng, 9) + copy + words(rng, 9)
+    found = benchmark_overlaps(spark.createDataFrame([(i, " ".join(d)) for i, d in docs.items()], "doc_id long, text string"),
+                               spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string"))
+    want = {(i, n) for i, doc in docs.items() for n, item in items.items() if best_share(doc, item) >= 0.8}
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    # Of longer items, a window may lie between replaced words that break all its seeds.
+    assert got <= want and not {(i, n) for i, n in want - got if n < 13}
+    assert len(got) > 0.97 * len(want)
