@@ -25,6 +25,7 @@ from spikewatch.llm.pieces import PieceEncoder
 
 NO_PAIR = np.int32(2**31 - 1)
 LONGEST_ROW = 256
+REMEMBERED, AT_ONCE = 200_000, 256
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -165,7 +166,7 @@ class BytePairEncoder:
 @lru_cache(maxsize=1)
 def _encoder(shared: Broadcast, pattern: str) -> PieceEncoder:
     """One encoder for each Python worker, kept between batches."""
-    return PieceEncoder(BytePairEncoder(shared.value, pattern))
+    return PieceEncoder(BytePairEncoder(shared.value, pattern), remembered=REMEMBERED)
 
 
 def packed_lists(packed: list[bytes], value_type: pa.DataType = pa.int32()) -> pa.Array:
@@ -184,7 +185,8 @@ def encode(text: Column, tokens: Broadcast, pattern: str) -> Column:
     """Token ids of a text; ``pattern`` splits it into parts that are merged separately. NULL is empty."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return packed_lists(_encoder(tokens, pattern)([t or "" for t in texts.to_pylist()]))
+        parts = (texts.slice(at, AT_ONCE).to_pylist() for at in range(0, max(len(texts), 1), AT_ONCE))
+        return pa.concat_arrays([packed_lists(_encoder(tokens, pattern)([t or "" for t in part])) for part in parts])
 
     # Spark repeats an expression for each column that reads it unless it may give another value each time.
     return ids.asNondeterministic()(text)

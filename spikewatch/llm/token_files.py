@@ -33,6 +33,7 @@ DICTIONARY_BYTES = 64 << 10
 #: The dictionary is trained on at most this many documents of at most this many characters.
 TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 1_000, 20_000
 WORDS_AT_ONCE = 20_000
+REMEMBERED = 600_000
 
 BLOCK = ("shard int, shard_start long, first_id long, last_id long, n_tokens long, doc_ids array<long>, "
          "counts array<long>, offsets array<long>, dictionary string, frames binary")
@@ -41,7 +42,7 @@ BLOCK = ("shard int, shard_start long, first_id long, last_id long, n_tokens lon
 def library_encoder(tokenizer_json: str) -> PieceEncoder:
     """Packed ids by the tokenizers library, without special tokens.
 
-    Words that follow a space are encoded many in one string, since a call costs
+    Pieces with one space, at their start, are encoded many in one string, since a call costs
     more than a short word. No token reaches across the space before a word, so
     the tokens that start with a space tell where each word's ids begin.
     """
@@ -59,7 +60,7 @@ def library_encoder(tokenizer_json: str) -> PieceEncoder:
 
     def encode(pieces: list[str]) -> list[bytes]:
         out = dict.fromkeys(pieces, b"")
-        words = [p for p in out if p[:1] == " " and len(p.split()) == 1 and len(p.strip()) == len(p) - 1]
+        words = [p for p in out if p[:1] == " " and p.rfind(" ") == 0 and not (p[1:2].isspace() or p[-1].isspace())]
         for at in range(0, len(words), WORDS_AT_ONCE):
             part = words[at:at + WORDS_AT_ONCE]
             ids = ids_of(["".join(part)])[0]
@@ -72,7 +73,7 @@ def library_encoder(tokenizer_json: str) -> PieceEncoder:
             out.update(zip(part, [ids.tobytes() for ids in ids_of(part)], strict=True))
         return [out[p] for p in pieces]
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, remembered=REMEMBERED)
 
 
 @lru_cache(maxsize=1)
