@@ -23,14 +23,14 @@ upbit code without ``-``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions.jsonfields import accept_repeated_names, json_value_sql
 from spikewatch.functions.symbols import (
     binance_asset_sql, binance_market_sql, binance_quote_sql, upbit_asset_sql, upbit_quote_sql,
 )
-from spikewatch.functions.timefmt import iso_utc_minute_sql, iso_utc_sql
+from spikewatch.functions.timefmt import iso_utc_minute_sql, iso_utc_sql, millis_ts
 
 _OBJECT_PROBE = "struct<_object_probe:variant>"
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -241,18 +241,41 @@ def canonical_symbols(classified: DataFrame) -> DataFrame:
         "frame_count")
 
 
+def match_symbol(exchange: Column, symbol: Column) -> Column:
+    """A symbol as subscriptions and frames share it: binance symbols in upper case, upbit codes as written."""
+    return F.when(exchange == "binance", F.upper(symbol)).otherwise(symbol)
+
+
+def subscription_health(classified: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Every symbol that is actively subscribed or arrives, with what it delivers.
+
+    ``quiet_ms`` is the time from its last event to the newest of its exchange.
+    Frames are combined to one row per symbol before anything is compared.
+    Batch only.
+    """
+    symbol = match_symbol(F.col("exchange"), F.col("symbol")).alias("symbol")
+    seen = accepted_records(classified).groupBy("exchange", symbol).agg(
+        F.count_if(F.col("kind") == "tick").alias("tick_count"), F.count_if(F.col("kind") == "candle").alias("candle_count"),
+        F.max(F.when(millis_ts(F.col("timestamp")).isNotNull(), F.col("timestamp"))).alias("last_ms"))
+    seen = seen.withColumn("newest_ms", F.max("last_ms").over(Window.partitionBy("exchange"))).withColumn("seen", F.lit(True))
+    active = subscriptions.where("active").select("exchange", symbol).distinct().withColumn("subscribed", F.lit(True))
+    both = seen.join(active, ["exchange", "symbol"], "full")
+    status = F.when(F.col("seen").isNull(), "silent").when(F.col("subscribed").isNull(), "unsubscribed").otherwise("delivering")
+    return both.select("exchange", "symbol", status.alias("status"), F.coalesce("tick_count", F.lit(0)).alias("tick_count"),
+                       F.coalesce("candle_count", F.lit(0)).alias("candle_count"), F.timestamp_millis("last_ms").alias("last_event_ts"),
+                       (F.col("newest_ms") - F.col("last_ms")).alias("quiet_ms"))
+
+
 def subscribed_records(classified: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Accepted records whose symbol is actively subscribed on the same exchange.
 
     Binance symbols match without regard to case, upbit codes exactly. A semi
     join keeps each frame once however many subscriptions match it.
     """
-    def match_key(ex, sym):
-        return F.when(ex == "binance", F.upper(sym)).otherwise(sym)
     subs = (subscriptions.filter(F.col("active"))
             .select(F.col("exchange").alias("sub_exchange"),
-                    match_key(F.col("exchange"), F.col("symbol")).alias("sub_key")))
-    acc = accepted_records(classified).withColumn("match_key", match_key(F.col("exchange"), F.col("symbol")))
+                    match_symbol(F.col("exchange"), F.col("symbol")).alias("sub_key")))
+    acc = accepted_records(classified).withColumn("match_key", match_symbol(F.col("exchange"), F.col("symbol")))
     joined = acc.join(subs, (acc["exchange"] == subs["sub_exchange"]) & (acc["match_key"] == subs["sub_key"]),
                       "left_semi")
     return joined.select(*UNIFIED_OUT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.operators import bars, corrections, decode, encode, exchanges, normalize, outcomes, quality, reports, returns, signals
+from spikewatch.operators import activity, bars, corrections, decode, encode, exchanges, normalize, outcomes, quality, reports, returns, signals
 from spikewatch.operators.publish import publish_normalized, published_records, read_tick_archive, write_tick_archive
 from spikewatch.schemas import CANDLE_FIELDS, TICK_FIELDS
 from spikewatch.session import table_folder
@@ -217,6 +217,33 @@ def exchange_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchanges.exchange_lead_lag(ticks(spark, data_dir))
 
 
+# Activity ----------------------------------------------------------------
+
+def market_wide_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many assets moved 0.1% in the same ten seconds, and which way."""
+    return activity.market_wide_moves(ticks(spark, data_dir))
+
+
+def activity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-second moves and volumes against the last hour of the same series."""
+    return activity.activity_scores(ticks(spark, data_dir), candles(spark, data_dir))
+
+
+def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring binance spike events joined into one episode each."""
+    return activity.spike_episodes(ticks(spark, data_dir), candles(spark, data_dir))
+
+
+def market_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the minute returns of every two markets of an exchange."""
+    return activity.market_correlations(ticks(spark, data_dir))
+
+
+def subscription_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which subscribed symbols deliver, which are silent, and which arrive unasked."""
+    return normalize.subscription_health(normalize.classify_frames(read_frames(spark, data_dir)), read_subscriptions(spark, data_dir))
+
+
 # Log quality -------------------------------------------------------------
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

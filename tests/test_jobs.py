@@ -94,3 +94,25 @@ def test_quarantine_by_hour(spark, sf001):
     got = {(r.feed, r.reject_reason, pd.Timestamp(r.hour_ts)): r.frame_count
            for r in jobs.quarantine_by_hour(spark, sf001).collect()}
     assert got == want
+
+
+def test_subscription_health(spark, sf001):
+    subs = pd.read_parquet(f"{sf001}/subscriptions.parquet")
+    key = lambda exchange, symbol: (exchange, symbol.upper() if exchange == "binance" else symbol)
+    active = {key(r.exchange, r.symbol) for r in subs.itertuples() if r.active}
+    from spikewatch.operators import normalize
+    from spikewatch.sources import read_frames
+    frames = normalize.accepted_records(normalize.classify_frames(read_frames(spark, sf001))).select(
+        "exchange", "symbol", "kind", "timestamp").collect()
+    seen, newest = {}, {}
+    for r in frames:
+        ticks, candles, last = seen.get(key(r.exchange, r.symbol), (0, 0, 0))
+        seen[key(r.exchange, r.symbol)] = (ticks + (r.kind == "tick"), candles + (r.kind == "candle"), max(last, r.timestamp))
+        newest[r.exchange] = max(newest.get(r.exchange, 0), r.timestamp)
+    got = {(r.exchange, r.symbol): r for r in jobs.subscription_health(spark, sf001).collect()}
+    assert set(got) == active | set(seen) and {r.status for r in got.values()} >= {"delivering", "silent"}
+    for k, r in got.items():
+        want = "silent" if k not in seen else "delivering" if k in active else "unsubscribed"
+        ticks, candles, last = seen.get(k, (0, 0, None))
+        assert (r.status, r.tick_count, r.candle_count) == (want, ticks, candles)
+        assert r.quiet_ms == (None if last is None else newest[k[0]] - last)
