@@ -16,7 +16,8 @@ import argparse
 import sys
 
 STREAMS = ("archive_ticks", "normalize_feeds", "price_bars", "volume_bars", "spike_events",
-           "confirmed_spikes", "return_gap", "minute_close")
+           "confirmed_spikes", "return_gap", "minute_close",
+           "late_report", "spike_decisions", "market_bars")
 
 
 def _batch(args, spark) -> None:
@@ -29,6 +30,7 @@ def _batch(args, spark) -> None:
 
 def _stream(args, spark) -> None:
     from spikewatch.sources import read_frame_stream, read_log_stream, read_topic_stream
+    from spikewatch.streaming import decisions, lateness, market_bars
     from spikewatch.streaming import queries as q
 
     def topic(name, folder, glob):
@@ -81,6 +83,14 @@ def _stream(args, spark) -> None:
         q.start_return_gap(ticks(), f"{out}/gaps", f"{ck}/gaps", trigger, lateness)
     elif job == "minute_close":
         q.start_minute_close(ticks(), out, ck, trigger, args.tick_lateness or "10 minutes")
+    elif job == "late_report":
+        lateness.start_late_report(ticks(), out, ck, trigger)
+    elif job == "spike_decisions":
+        candidates = decisions.start_candidates(ticks(), out, f"{ck}/candidates", trigger, args.tick_lateness or "30 seconds")
+        decisions.start_decisions(ticks(), candles(), candidates, out, f"{ck}/decisions", trigger,
+                                  args.tick_lateness or "30 seconds", args.candle_lateness or "2 minutes")
+    elif job == "market_bars":
+        market_bars.start_market_bars(ticks(), candles(), out, ck, trigger)
     if args.trigger == "available-now":
         q.run_to_end(*spark.streams.active)
     else:

@@ -26,3 +26,13 @@ def test_unknown_job_is_refused(tmp_path, data_root):
                         "--out", str(tmp_path / "x")], env=env, cwd=tmp_path, timeout=600,
                        capture_output=True, text=True)
     assert r.returncode != 0 and "unknown batch job" in r.stderr
+
+
+def test_streams_run_to_the_end_of_an_archive(tmp_path, data_root):
+    env = dict(os.environ, PYTHONPATH=str(ROOT), TZ="UTC")
+    logs = [x for option, name in (("--log", "ticker_log"), ("--candle", "candle_log"))
+            for x in (f"{option}-folder", f"{data_root}/sf0.001", f"{option}-glob", f"{name}.parquet")]
+    subprocess.run([sys.executable, "-m", "spikewatch", "stream", "spike_decisions", *logs, "--out", str(tmp_path / "out"),
+                    "--checkpoint", str(tmp_path / "ck"), "--trigger", "available-now"], check=True, env=env, cwd=tmp_path,
+                   timeout=600, stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL)
+    assert len(pd.read_parquet(tmp_path / "out" / "events.spike_decision")) > 0
