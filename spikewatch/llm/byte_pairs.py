@@ -25,7 +25,7 @@ from spikewatch.llm.pieces import PieceEncoder
 
 NO_PAIR = np.int32(2**31 - 1)
 LONGEST_ROW = 256
-REMEMBERED, AT_ONCE = 200_000, 256
+REMEMBERED, AT_ONCE = 120_000, 256
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -155,7 +155,7 @@ class BytePairEncoder:
         for piece in done:
             buckets.setdefault(len(piece).bit_length() if len(piece) <= LONGEST_ROW else 0, []).append(piece)
         for size, rows in buckets.items():
-            step = max(1, (1 << 20) >> size)
+            step = max(1, (1 << 18) >> size)
             for k in range(0, len(rows), step):
                 part = rows[k:k + step]
                 ids = self._matrix(part) if size else map(self._long, part)

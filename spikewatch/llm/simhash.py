@@ -20,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from spikewatch.llm.staging import staged
 
 NODE_SIZE = 16_384
 PIECE = 1 << 16
+AT_ONCE = 256
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -53,9 +55,11 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 def fingerprints(texts: Column, shingle_words: int) -> Column:
     """Column form of :func:`fingerprint`."""
-    @F.pandas_udf("long")
-    def of(batch: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle_words) for t in batch], dtype="int64")
+    @F.arrow_udf("long")
+    def of(batch: pa.Array) -> pa.Array:
+        # A few texts at a time, since a batch of long ones would take its size again as strings.
+        parts = (batch.slice(at, AT_ONCE).to_pylist() for at in range(0, len(batch), AT_ONCE))
+        return pa.array([fingerprint(t, shingle_words) for part in parts for t in part], pa.int64())
 
     return of(texts)
 
