@@ -30,6 +30,14 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _escaped(url: Column) -> Column:
+    """A URL with white space, control and line-separator characters percent-encoded, so that it stays one header line."""
+    unsafe = r"[\p{Cc}\p{Z}]"
+    encoded = F.transform(F.split(url, ""), lambda c: F.when(c.rlike(unsafe), F.replace(F.url_encode(c), F.lit("+"), F.lit("%20")))
+                          .otherwise(c))
+    return F.when(url.rlike(unsafe), F.array_join(encoded, "")).otherwise(url)
+
+
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                smallest_revisit: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
     """One record per page under ``path``.
@@ -40,7 +48,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     a NULL url leaves its header out. Rows that repeat the largest id, or that
     have no id while no equal page has one, are responses.
     """
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.regexp_replace(url_col, r"\s", "%20").alias("url"),
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), _escaped(F.col(url_col)).alias("url"),
                         F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("digest", payload_digest(F.col("html").cast("binary")))
     # Pages without an equal one are not in this table, so it is small unless many pages repeat.
@@ -63,7 +71,8 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
 
 
 def _header(text: Column, name: str) -> Column:
-    value = F.regexp_extract(text, rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1)
+    # Only CR LF ends a header line; a pattern's own line starts would follow other separators too.
+    value = F.regexp_extract(text, rf"(?is)(?:^|\r\n){name}:[ \t]*(.*?)(?:\r\n|\z)", 1)
     return F.when(value != "", value)
 
 

@@ -46,3 +46,14 @@ def test_repeated_rows_and_no_pages(spark):
     folder = run_folder(spark, "warc")
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert read_warc(spark, folder).count() == 0
+
+
+def test_urls_that_look_like_headers(spark):
+    """Made-up URLs with line separators; each must stay inside its own header."""
+    urls = {f"http://a/{c}Content-Length: 3": f"http://a/{e}Content-Length:%203"
+            for c, e in [("\u2028", "%E2%80%A8"), ("\u0085", "%C2%85"), ("\r\n", "%0D%0A"), ("\n", "%0A"), ("\t", "%09"), ("\U0001f600", "\U0001f600")]}
+    rows = [(i, u, f"<p>page {i} {u}</p>") for i, u in enumerate(urls)]
+    folder = run_folder(spark, "warc")
+    write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    got = {r.page_id: (r.url, bytes(r.payload).decode()) for r in read_warc(spark, folder).collect()}
+    assert got == {i: (urls[u], html) for i, u, html in rows}
