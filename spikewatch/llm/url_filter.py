@@ -1,7 +1,7 @@
 """Judge URLs by a list of hosts and paths, through a blocked Bloom filter and an exact join.
 
-Every URL names its candidates: each suffix of its host with each prefix of its
-path. A blocked Bloom filter of the listed entries passes the few candidates
+Every URL names its candidates: suffixes of its host with prefixes of its path,
+in the sizes that listed entries have. A blocked Bloom filter of the listed entries passes the few candidates
 that may be listed; an exact hash join then removes its false positives. The
 filter has a fixed largest size: a longer list only lets more candidates
 through to the join.
@@ -95,16 +95,17 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow", id
     URL, or one without ``://``, has an empty host and path. Repeated rows are
     all returned.
     """
-    entries = staged(listed.select(F.concat("host", "path").alias("rule"), F.length("path").alias("size"), "verdict").groupBy(
-        "rule", "size").agg(F.max("verdict").alias("verdict")), "listed_urls")
+    dots = F.length("host") - F.length(F.replace("host", F.lit("."), F.lit("")))
+    entries = staged(listed.select(F.concat("host", "path").alias("rule"), (dots + 1).alias("labels"), F.length("path").alias("size"),
+                                   "verdict").groupBy("rule", "labels", "size").agg(F.max("verdict").alias("verdict")), "listed_urls")
     bloom = listed.sparkSession.sparkContext.broadcast(build_filter(entries.select(F.xxhash64("rule"))))
-    # Path lengths that occur in the list: at most as many as a URL has characters.
-    sizes = F.array(*[F.lit(r["size"]) for r in entries.select("size").distinct().collect()]).cast("array<int>")
+    # The sizes of listed entries: numbers of host labels and lengths of paths, so they don't grow with the list.
+    sizes = F.array(*[F.struct(F.lit(r["labels"]).alias("labels"), F.lit(r["size"]).alias("size"))
+                      for r in entries.select("labels", "size").distinct().collect()]).cast("array<struct<labels: int, size: int>>")
     urls = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    labels = F.split("host", r"\.")
-    hosts = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    starts = F.transform(F.filter(sizes, lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
-    candidates = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.concat(h, p))))
+    fitting = F.filter(sizes, lambda n: (n["labels"] <= dots + 1) & (n["size"] <= F.length("path")))
+    candidates = F.transform(fitting, lambda n: F.concat(
+        F.call_function("substring_index", F.col("host"), F.lit("."), -n["labels"]), F.substring(F.col("path"), F.lit(1), n["size"])))
     distinct = urls.select("host", "path").where("host != ''").distinct().select("host", "path", candidates.alias("candidates"))
     passed = distinct.select("host", "path", "candidates", may_be_listed(
         F.transform("candidates", lambda c: F.xxhash64(c)), bloom).alias("at"))

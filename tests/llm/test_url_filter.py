@@ -36,3 +36,12 @@ def test_verdicts_equal_a_plain_search(spark):
         for r in got:
             assert (r.host, r.path, r.rule, r.verdict) == plain(urls[r.page_id], rules), urls[r.page_id]
     assert judge_urls(pages.limit(0), spark.createDataFrame(URL_RULES, "host string, path string, verdict string")).count() == 0
+
+
+def test_very_long_urls(spark):
+    """A made-up host of 30,000 labels and a path of 60,000 characters."""
+    urls = ["http://" + "a." * 30_000 + "net/es/1", "http://www.example.com/en/" + "x/" * 30_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string")).collect()
+    for r in got:
+        assert (r.host, r.path, r.rule, r.verdict) == plain(urls[r.page_id], URL_RULES)
