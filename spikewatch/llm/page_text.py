@@ -12,9 +12,13 @@ same differing text.
 Paragraphs, headings and list items are no template elements: pages that repeat
 a passage would lose it.
 
-Defined results: a NULL or blank html gives an empty text. A page that does not
-follow its host's template, or has no host, is read by its own markup. Repeated
-rows are all returned.
+A host may mix several templates: elements that are always on the same pages
+and hold most of their text start a template of their own.
+
+Defined results: a NULL or blank html gives an empty text. As in a browser, a
+tag that is never closed takes the rest of the page. A page that does not
+follow one of its host's templates, or has no host, is read by its own markup.
+Repeated rows are all returned.
 """
 
 from __future__ import annotations
@@ -35,9 +39,10 @@ from pyspark.sql import functions as F
 from spikewatch.llm.staging import staged
 from spikewatch.llm.url_filter import url_host
 
+# Tags end as in a browser: quotes count only around a value, and what the page leaves open reaches to its end.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<[A-Za-z/!?](?:"[^"]*"|'[^']*'|[^'">])*>|[^<]+|<""", re.S | re.I)
+    r"""<!--(?:-?>|.*?(?:-->|\Z))|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""|</?[A-Za-z](?:[^=>]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+>?|<[/!?][^>]*+>?|[^<]+|<""", re.S | re.I)
 TAG = re.compile(r"<(/?)([A-Za-z][\w:-]*)")
 NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -68,8 +73,10 @@ NOT_TEXT_NAMES = set(
 MAIN = ("article", "main")
 MAIN_NAMES = ("article", "post", "entry", "story", "content", "main", "body", "text")
 
-#: An element belongs to the template when this share of the host's pages holds it.
+#: An element belongs to a template when this share of the template's pages holds it.
 SUPPORT = 0.3
+#: A host has a template of its own for each layout that this share of its pages follows. It bounds what one task holds of a host.
+LEAST = 0.02
 #: A text repeats when it has one version, or at most this share of the versions of the pages that hold it.
 SAME = 0.02
 #: The article's slot holds at least this share of the differing text around it.
@@ -127,9 +134,11 @@ def parsed(page: str) -> tuple[list[str], list[Element]]:
     linked = False
     found = [Element("", "", 0, None, -1, len(tokens), 0, 0, 0)]
     around = found[:]
+    opened = Counter()  # elements in ``around`` by name
 
     def close(at: int) -> Element:
         e = around.pop()
+        opened[e.name] -= 1
         e.end, e.chars, e.text, e.title = at, chars - e.chars, text - e.text, title - e.title
         return e
 
@@ -150,7 +159,7 @@ def parsed(page: str) -> tuple[list[str], list[Element]]:
         if name in INLINE or name in EMPTY:
             continue
         if m[1]:
-            if any(e.name == name for e in reversed(around)):
+            if opened[name] > 0:
                 while (e := close(i)).name != name:
                     pass
                 e.closed = True
@@ -162,6 +171,7 @@ def parsed(page: str) -> tuple[list[str], list[Element]]:
         e = Element(name, key, 0 if name in PARTS else _path(above.path, key), above, i, len(tokens), chars, text, title)
         found.append(e)
         around.append(e)
+        opened[name] += 1
     while around:
         close(len(tokens))
     return tokens, found
@@ -217,9 +227,19 @@ def _host_template(rows: pd.DataFrame) -> pd.DataFrame:
     for r in elements.values():
         if r.path:
             inside[r.above].append(r)
-    order = [page]
+    order, followed = [page], {page.path: page.pages}  # template elements, and the pages of the template each is in
     for r in order:
-        order.extend(inside[r.path])
+        together = Counter()
+        for c in inside[r.path]:
+            together[c.vector] += c.chars
+        for c in inside[r.path]:
+            if c.pages >= SUPPORT * followed[r.path]:
+                followed[c.path] = followed[r.path]
+            elif c.pages > 1 and 2 * together[c.vector] >= c.around:
+                # Always on the same pages, and most of their text: a template that fewer pages follow.
+                followed[c.path] = c.pages
+        inside[r.path] = [c for c in inside[r.path] if c.path in followed]
+        order += inside[r.path]
 
     # Pages that are copies of each other do not tell what repeats.
     repeated = [r.path for r in order[1:] if r.wholes > 1 and r.texts - 1 <= SAME * (r.wholes - 1)
@@ -263,8 +283,8 @@ def host_templates(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
         F.approx_count_distinct("beside").alias("headings"), F.approx_count_distinct("whole").alias("wholes"))
     elements = staged(elements.where("host is not null"), "markup")
     common = elements.join(elements.where("path = 0").select("host", F.col("pages").alias("all")), "host").where(
-        F.col("pages") >= SUPPORT * F.col("all")).drop("all")
-    # Few rows for each host: every page holds a share of at least SUPPORT of them.
+        F.col("pages") >= LEAST * F.col("all")).drop("all")
+    # Few rows for each host, however many pages it has: at most 1 / LEAST times the elements of an average page.
     return common.groupBy("host").applyInPandas(_host_template, "host string, slot string, slots array<long>, repeated array<long>")
 
 

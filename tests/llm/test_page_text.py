@@ -1,8 +1,11 @@
 """Main text of made-up pages from several templates."""
 
 import re
+import time
 from html import unescape
 
+import pytest
+
 from spikewatch.llm.page_text import host_templates, main_texts, page_text
 from spikewatch.sources.tables import read_table
 
@@ -60,3 +63,32 @@ def test_names_that_only_contain_a_listed_word():
     page = "<article><p>Start of it<section id='related-work'>Others</section><div class='comments'>Nice</div></article>"
     assert page_text(page) == "Start of it Others"
     assert page_text("<article><div class='widget'><p>Nearly all of the text</div><p>End</article>") == "Nearly all of the text End"
+
+
+@pytest.mark.parametrize("wrapped", [True, False])
+def test_host_with_many_equally_frequent_templates(spark, wrapped):
+    """Made-up host whose pages follow eight templates with neutral names."""
+    def page(i, k):
+        parts = (f"<div class='m{k}'><a href='/'>Start</a> Willkommen im Teil {k}</div>"
+                 f"<div class='a{k}'><h1>Titel {i}</h1><p>Satz {i} steht hier.</p></div><div class='f{k}'>Impressum {k}</div>")
+        return f"<html><body>{f'<div class=w{k}>{parts}</div>' if wrapped else parts}</body></html>"
+
+    rows = [(i, f"http://c.de/{i}", page(i, i % 8), "", 0) for i in range(80)]
+    got = main_texts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Titel {i} Satz {i} steht hier." for i in range(80)}
+
+
+def test_tags_end_as_in_a_browser():
+    for page, text in [("<article><a href=\"x\"\">hello</a> world</article>", "hello world"), ("<p title=it's>one</p> two", "one two"),
+                       ("<p title='a > b'>one", "one"), ("<a href=/?q=\"x>one</a> two", "one two"), ("one <!--> two", "one two"),
+                       ("one</ x> two<?php y ?> 1 < 2", "one two 1 < 2"), ("one <a href=\"x>two</a>", "one"), ("one <b", "one")]:
+        assert page_text(page) == text
+
+
+def test_broken_markup_of_a_megabyte():
+    began = time.monotonic()
+    assert page_text("one" + "<a " * 400_000) == "one"
+    assert page_text("one" + "<a b=\"" * 200_000) == "one"
+    assert page_text("one" + "<div>" * 100_000 + "</p>" * 200_000 + "two") == "one two"
+    assert page_text("<p>" + "word " * 200_000) == ("word " * 200_000).strip()
+    assert time.monotonic() - began < 20
