@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm.pieces import PieceEncoder
+from spikewatch.llm.pieces import PieceEncoder, kept_with_broadcast
 
 NO_PAIR = np.int32(2**31 - 1)
 LONGEST_ROW = 256
@@ -163,7 +162,7 @@ class BytePairEncoder:
         return [b"".join([done[p] for p in parts]) for parts in split]
 
 
-@lru_cache(maxsize=1)
+@kept_with_broadcast
 def _encoder(shared: Broadcast, pattern: str) -> PieceEncoder:
     """One encoder for each Python worker, kept between batches."""
     return PieceEncoder(BytePairEncoder(shared.value, pattern), remembered=REMEMBERED)

@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import wraps
 from typing import Any
+from weakref import WeakKeyDictionary
+
+from pyspark import Broadcast
 
 # A space with a visible character on either side.
 BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
@@ -17,6 +21,25 @@ REMEMBERED = 400_000
 AT_ONCE = 1 << 20
 
 
+def kept_with_broadcast(make: Callable) -> Callable:
+    """Cache what ``make`` builds from a broadcast, once for each Python worker.
+
+    Spark reuses workers for later jobs and takes a broadcast from them that a
+    job does not use. What was built from it then goes too, so later jobs don't
+    share their memory with it.
+    """
+    made: WeakKeyDictionary[Broadcast, dict] = WeakKeyDictionary()
+
+    @wraps(make)
+    def kept(shared: Broadcast, *args):
+        of_shared = made.setdefault(shared, {})
+        if args not in of_shared:
+            of_shared[args] = make(shared, *args)
+        return of_shared[args]
+
+    return kept
+
+
 class _Places(dict):
     """Pieces to places in a list. A piece met for the first time gets the next place and is kept in ``new``."""
 

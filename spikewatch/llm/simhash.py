@@ -218,14 +218,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int,
     Columns are unchanged. Rows that share an id but not a group are judged
     apart. Rows without an id cannot be named as a copy and all stay.
     """
-    bits = fingerprints(F.col(text_col), shingle_words)
-    with_id = docs.where(F.col(id_col).isNotNull())
-    prints = staged(with_id.select(F.col(id_col).alias("id"), bits.alias("bits")), "fingerprints")
+    # Texts are written once with their fingerprint and a row number, which names the row to keep.
+    rows = staged(docs.where(F.col(id_col).isNotNull()).select(
+        F.monotonically_increasing_id().alias("row"), fingerprints(F.col(text_col), shingle_words).alias("bits"),
+        F.struct(*docs.columns).alias("doc")), "fingerprints")
     # Fingerprints and not ids name the groups, as an id may belong to several.
-    distinct = staged(prints.groupBy("bits").agg(F.min("id").alias("id")), "distinct_fingerprints")
+    distinct = staged(rows.groupBy("bits").agg(F.min(F.struct(F.col("doc")[id_col].alias("id"), "row")).alias("first")),
+                      "distinct_fingerprints")
     groups = connected_components(near_links(distinct.select("bits", F.col("bits").alias("rep")), max_distance))
     first = distinct.join(groups, distinct["bits"] == groups["node"], "left").groupBy(
-        F.coalesce("component", "bits").alias("group")).agg(F.min(F.struct("id", "bits")).alias("first"))
-    first = staged(first.select(F.col("first.id").alias(id_col), F.col("first.bits").alias("__bits")), "first_of_group")
-    named = with_id.withColumn("__bits", bits).join(first, [id_col, "__bits"], "left_semi").dropDuplicates([id_col, "__bits"])
-    return named.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
+        F.coalesce("component", "bits").alias("group")).agg(F.min("first").alias("first"))
+    kept = rows.join(staged(first.select("first.row"), "first_of_group"), "row", "left_semi")
+    return kept.select("doc.*").unionByName(docs.where(F.col(id_col).isNull()))
