@@ -228,5 +228,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int,
     groups = connected_components(near_links(distinct.select("bits", F.col("bits").alias("rep")), max_distance))
     first = distinct.join(groups, distinct["bits"] == groups["node"], "left").groupBy(
         F.coalesce("component", "bits").alias("group")).agg(F.min("first").alias("first"))
-    kept = rows.join(staged(first.select("first.row"), "first_of_group"), "row", "left_semi")
+    # The rows to keep grow with the documents, so they are never broadcast; hashing them spares sorting the texts.
+    kept = rows.join(staged(first.select("first.row"), "first_of_group").hint("shuffle_hash"), "row", "left_semi")
     return kept.select("doc.*").unionByName(docs.where(F.col(id_col).isNull()))
