@@ -11,13 +11,15 @@ of all counts of its level. The filter holds four counts:
 * for each word, of its other uses plus the number of those pairs: the weight
   that smoothing gives to the words' own frequencies (Witten and Bell).
 
-Words and pairs are held from a 2^25th of all tokens on (twice at least), so at
-most 2^25 levels of each kind enter the filter, however large the corpus. What
-is rarer still counts in the weights above. Counts themselves cover every text.
+The filter holds counts from a 2^25th of all tokens on (two at least), so its size
+is bounded, however large the corpus. Rarer words and pairs are not lost: a stored
+table has what their exact counts add to a score, and texts find it there by a
+join. A pair is known from its second use on; the first one is what the weight of
+smoothing is made of.
 
 Beside it, each text gets an exact score by single words with one added to every
 count. Frequent words find their count in a table of at most 2^20 entries, the
-others by a join. Words are known by 64-bit hashes, and pairs by 32 bits of each.
+others by the same join. Words are known by 64-bit hashes, and pairs by 32 bits of each.
 
 Defined results: a NULL text is empty and has only its end; rows are scored one
 by one, so repeated or missing ids do not matter; without any text to learn
@@ -46,7 +48,6 @@ BITS_A_LEVEL = 24
 AT_ONCE = 256
 REMEMBERED = 300_000
 WORD, PAIR, OPENED, FREE = range(4)
-FOUND = ("key", "copies", "n_tokens", "n_known", "base", "score", "uses")
 
 
 class _Words(dict):
@@ -157,46 +158,67 @@ def build_log_counts(held: DataFrame) -> LogCounts:
 
 @dataclass
 class LanguageModel:
-    """What scoring needs: exact counts of words as a stored table, and the filter."""
+    """What scoring needs: the filter, and a stored table of (kind, key, n, gain).
 
-    word_counts: DataFrame
+    The table has the exact count of every word. ``gain`` is what a word or pair
+    adds to the log10 of a probability that was read from the filter alone.
+    """
+
+    exact: DataFrame | None
     tokens: int
     distinct: int
     log_counts: LogCounts
-    rare_mean: float
 
-    def log_probabilities(self, hashes: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each token but the first, given the one before."""
+    def read(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of the probability of each token but the first, given the one before, and whether the filter holds the pair.
+
+        A word that the filter lacks is taken as met once.
+        """
         used, at = np.unique(hashes >> np.uint64(32), return_inverse=True)
         alone, opened, free = (self.log_counts.read(used, kind) for kind in (WORD, OPENED, FREE))
-        alone = np.where(alone > 0, alone, self.rare_mean)[at[1:]] / max(self.tokens, 1)
+        alone = np.maximum(alone, 1)[at[1:]] / max(self.tokens, 1)
         opened, free = opened[at[:-1]], np.maximum(free, 1)[at[:-1]]
         pair = np.minimum(self.log_counts.read(pair_keys(hashes), PAIR), opened)
-        return np.log10(np.where(opened > 0, (pair + free * alone) / (opened + free), alone))
+        return np.log10(np.where(opened > 0, (pair + free * alone) / (opened + free), alone)), pair > 0
+
+    def log_probabilities(self, hashes: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each token but the first, by the filter alone."""
+        return self.read(hashes)[0]
+
+
+def _exact_gains(counts: DataFrame, words: DataFrame, tokens: int, least: int) -> DataFrame:
+    """(kind, key, n, gain) of every word, and of the pairs that are too rare for the filter."""
+    first, second = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF)
+    alone = F.when(F.col("uses") < least, F.log10("uses")).otherwise(0.0)
+    smoothing = F.when(F.col("opened") < least, F.log10(F.col("free") / (F.col("opened") + F.col("free")))).otherwise(0.0)
+    of_words = counts.where(F.col("kind") == WORD).withColumn("word", first).join(words, "word").select(
+        "kind", "key", "n", (alone + smoothing).alias("gain"))
+    rare = counts.where((F.col("kind") == PAIR) & (F.col("n") < least))
+    rare = rare.withColumn("word", second).join(words.select("word", "uses"), "word").withColumn("word", first)
+    rare = rare.join(words.select("word", "free"), "word")
+    share = F.col("n") * float(tokens) / (F.col("free") * F.col("uses"))
+    return of_words.unionByName(rare.select("kind", "key", F.lit(None).cast("long").alias("n"), F.log10(share + 1).alias("gain")))
 
 
 def train(texts: DataFrame, text_col: str = "text") -> LanguageModel:
     """Learn from every text of a table."""
     counts = texts.select(text_col).mapInArrow(_count, "kind byte, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
     counts = staged(counts.where((F.col("kind") == WORD) | (F.col("n") > 1)), "ngrams")
-    words = counts.where(F.col("kind") == WORD)
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, distinct = counts.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(2, -(-tokens // HELD_SHARE))
-    held = counts.where(F.col("n") >= least)
-    by_word = held.withColumn("key", F.expr(f"IF(kind = {WORD}, shiftrightunsigned(key, 32), key)")).groupBy("kind", "key").agg(
-        F.sum("n").alias("n"))  # the few words that share 32 bits count as one
     pair = F.col("kind") == PAIR
-    opening = by_word.select(F.when(pair, F.shiftrightunsigned("key", 32)).otherwise(F.col("key")).alias("key"), pair.alias("pair"), "n")
-    opening = opening.groupBy("key").agg(F.sum(F.when(F.col("pair"), F.col("n"))).alias("opened"),
-                                         F.sum(F.when(F.col("pair"), 1 - F.col("n")).otherwise(F.col("n"))).alias("free"))
-    opening = opening.where("opened IS NOT NULL").selectExpr(f"stack(2, {OPENED}Y, key, opened, {FREE}Y, key, free) AS (kind, key, n)")
+    words = counts.groupBy(F.shiftrightunsigned("key", 32).alias("word")).agg(  # the few words that share 32 bits count as one
+        F.sum(F.when(~pair, F.col("n"))).alias("uses"), F.sum(F.when(pair, F.col("n"))).alias("opened"),
+        F.sum(F.when(pair, 1 - F.col("n")).otherwise(F.col("n"))).alias("free"))
+    words = staged(words, "words")
+    # A held pair has two held words, and the first one's weights are held too.
+    held = words.selectExpr(f"stack(3, {WORD}Y, uses, uses, {OPENED}Y, opened, opened, {FREE}Y, free, opened) AS (kind, n, size)",
+                            "word AS key").where(F.col("size") >= least)
+    held = held.select("kind", "key", "n").unionByName(counts.where(pair & (F.col("n") >= least)))
     doublings = F.log2(F.greatest(F.col("n") / least, F.lit(1.0)))
     level = F.floor(LEVELS_A_DOUBLING * doublings + 1e-9).cast("int") + 1
-    keys = staged(by_word.unionByName(opening).withColumn("level", level), "held")
-    known, known_tokens = keys.where(F.col("kind") == WORD).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    # Rare words share what the held ones leave; one more stands for all words never seen.
-    rare = max(tokens - known_tokens, 1) / max(distinct - known + 1, 1)
-    return LanguageModel(words.select("key", "n"), tokens, distinct, build_log_counts(keys), rare)
+    log_counts = build_log_counts(staged(held.withColumn("level", level), "held"))
+    return LanguageModel(staged(_exact_gains(counts, words, tokens, least), "gains"), tokens, distinct, log_counts)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,46 +228,56 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     score by single words and ``score`` the model's, both as log10 of the
     text's probability.
     """
-    frequent = model.word_counts.where(F.col("n") > model.tokens / FREQUENT_SHARE).toArrow()  # 2^20 rows at most
-    order = np.argsort(frequent["key"].to_numpy())
+    frequent = model.exact.where((F.col("kind") == WORD) & (F.col("n") > model.tokens / FREQUENT_SHARE))  # 2^20 rows at most
+    frequent = frequent.select("key", "n", "gain").toArrow().sort_by("key")
     shared = docs.sparkSession.sparkContext.broadcast((
-        frequent["key"].to_numpy()[order], frequent["n"].to_numpy()[order],
-        LanguageModel(None, model.tokens, model.distinct, model.log_counts, model.rare_mean)))
+        *(frequent[c].to_numpy() for c in ("key", "n", "gain")), LanguageModel(None, model.tokens, model.distinct, model.log_counts)))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("digest"), F.col(text_col).alias("text"))
+    own = T.StructType([rows.schema["id"], *T.StructType.fromDDL("n_tokens long, n_known long, base double, score double")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, scorer = shared.value
+        """A row with what is known of each text, then one for each word and pair to look up."""
+        keys, counts, gains, scorer = shared.value
         read = TokenHashes()
         for batch in batches:
             for at in range(0, len(batch), AT_ONCE):
                 part = batch.slice(at, AT_ONCE)
                 hashes, ends = read(part.column(2).to_pylist())
                 words, place = np.unique(hashes.view(np.int64), return_inverse=True)
-                slot = np.minimum(np.searchsorted(keys, words), max(len(keys) - 1, 0))
-                n = np.where(keys[slot] == words, counts[slot], 0)[place[1:]] if len(keys) else np.zeros(len(hashes) - 1, np.int64)
+                n, gain = np.zeros(len(words), np.int64), np.zeros(len(words))
+                if len(keys):
+                    slot = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+                    hit = keys[slot] == words
+                    n[hit], gain[hit] = counts[slot[hit]], gains[slot[hit]]
+                n = n[place[1:]]
+                scores, held = scorer.read(hashes)
                 starts = np.append(1, ends[:-1]) - 1
                 row = np.repeat(np.arange(len(ends)), ends - 1 - starts)
                 total = lambda x: np.add.reduceat(x, starts)
-                rest, uses = np.unique(np.stack([row, place[1:]])[:, n == 0], axis=1, return_counts=True)
-                none = np.zeros(rest.shape[1], np.int64)
-                rows = np.concatenate([np.arange(len(ends)), rest[0]])
+                texts = pa.StructArray.from_arrays([part.column(0), *map(pa.array, (
+                    ends - 1 - starts, total((n > 0).astype(np.int64)), total(np.log10(n + 1.0)), total(scores + gain[place[1:]])))],
+                    names=own.names)
                 digest = part.column(1).to_numpy()
-                columns = [np.concatenate(c) for c in (
-                    (digest, words[rest[1]]), (np.ones(len(ends), np.int64), none), (ends - 1 - starts, none),
-                    (total((n > 0).astype(np.int64)), none), (total(np.log10(n + 1.0)), none.astype(float)),
-                    (total(scorer.log_probabilities(hashes)), none.astype(float)), (np.zeros(len(ends), np.int64), uses))]
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), pa.array(digest[rows]), *map(pa.array, columns)],
-                                                 names=["id", "digest", *FOUND])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    found = rows.mapInArrow(run, T.StructType([rows.schema["id"], *T.StructType.fromDDL(
-        "digest long, key long, copies long, n_tokens long, n_known long, base double, score double, uses long")]))
-    # A text's own row has its digest as key, which no word uses.
-    found = found.join(model.word_counts, "key", "left")
-    known = F.when(F.col("uses") > 0, F.col("n"))
-    sums = found.groupBy("id", "digest").agg(
-        F.sum("copies").alias("copies"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(known > 0, F.col("uses")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.coalesce(F.col("uses") * F.log10(known + 1), F.lit(0.0))).alias("base"), F.sum("score").alias("score"))
+                pairs = pair_keys(hashes).view(np.int64)
+                in_row = row * len(words) + place[1:]
+                # A text's own row has its digest as key and no kind, so it finds nothing.
+                found = [(None, digest, digest, np.zeros(len(ends), np.int32), texts)]
+                for kind, key, same, look in ((WORD, words[place[1:]], in_row, n == 0), (PAIR, pairs, in_row * len(words) + place[:-1], ~held)):
+                    _, one, uses = np.unique(same[look], return_index=True, return_counts=True)
+                    found.append((kind, digest[row[look][one]], key[look][one], uses.astype(np.int32), pa.nulls(len(one), texts.type)))
+                for kind, of, key, uses, text in found:
+                    kinds = pa.nulls(len(of), pa.int8()) if kind is None else pa.array(np.full(len(of), kind, np.int8))
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, (of, key, uses)), kinds, text],
+                                                     names=["digest", "key", "uses", "kind", "own"])
+
+    found = rows.mapInArrow(run, T.StructType.fromDDL("digest long, key long, uses int, kind byte").add("own", own))
+    found = found.join(model.exact, ["kind", "key"], "left")
+    known = F.when(F.col("n") > 0, F.col("uses"))
+    sums = found.groupBy("digest").agg(
+        F.first("own.id", ignorenulls=True).alias("id"), F.count("own").alias("copies"), F.sum("own.n_tokens").alias("n_tokens"),
+        F.sum(F.coalesce("own.n_known", known)).alias("n_known"),
+        F.sum(F.coalesce("own.base", F.col("uses") * F.log10(F.col("n") + 1))).alias("base"),
+        F.sum(F.coalesce("own.score", F.col("uses") * F.col("gain"))).alias("score"))
     # Rows with the same id and text were summed up together.
     one = lambda c: (F.col(c) / F.col("copies"))
     per_token = float(np.log10(model.tokens + model.distinct + 1))
@@ -253,4 +285,3 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
                        one("n_known").cast("long").alias("n_known"),
                        (one("base") - one("n_tokens") * per_token).alias("base_score"), one("score").alias("score"),
                        F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
-

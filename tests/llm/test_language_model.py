@@ -66,6 +66,33 @@ def test_probabilities_sum_to_one_and_predict(spark):
     assert sum(r.score for r in rows) > 0.6 * sum(r.base_score for r in rows)  # followers are easier to tell than words
 
 
+@pytest.mark.parametrize(("held", "off"), [(1, 1e-6), (300, 0.1), (1 << 25, 0.1)])
+def test_words_and_pairs_too_rare_for_the_filter_count(spark, monkeypatch, held, off):
+    monkeypatch.setattr(language_model, "HELD_SHARE", held)
+    monkeypatch.setattr(language_model, "FREQUENT_SHARE", 100)
+    learn = made_up_texts(500, 4)
+    model = train(spark.createDataFrame([(t,) for t in learn], "text string"))
+    used = Counter(w for t in learn for w in tokens(t))
+    pairs = Counter(p for t in learn for p in zip([" ", *tokens(t)], tokens(t), strict=False))
+    pairs = Counter({p: n for p, n in pairs.items() if n > 1})
+    opened, followers = Counter(), Counter()
+    for (a, _), n in pairs.items():
+        opened[a] += n
+        followers[a] += 1
+
+    def probability(a, b):
+        free = max(used[a] - opened[a] + followers[a], 1)
+        return (pairs[a, b] + free * max(used[b], 1) / used.total()) / (opened[a] + free)
+
+    texts = dict(enumerate([*learn[:50], *made_up_texts(50, 5), "w1 unseen w3"]))
+    got = score_texts(spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], SCHEMA), model).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        text = tokens(texts[r.doc_id])
+        want = sum(math.log10(probability(a, b)) for a, b in zip([" ", *text], text, strict=False))
+        assert abs(r.score - want) <= off * len(text)
+
+
 def test_counts_come_back_from_the_filter(spark):
     pick = np.random.default_rng(5)
     keys = pick.integers(0, 1 << 62, 20_000)
