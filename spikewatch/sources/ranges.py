@@ -32,7 +32,7 @@ def cut_into_ranges(log: DataFrame, path: str, ranges: int = 12, counted: DataFr
         part = log if low is None else log.where(F.col("offset") > low)
         part = part if high is None else part.where(F.col("offset") <= high)
         # One file may hold rows of many small input files, so reading stays parallel with a shuffle.
-        part.repartition(files).write.mode("append").parquet(path)
+        part.repartition(files).write.mode("append").option("compression", "zstd").parquet(path)
     return files
 
 

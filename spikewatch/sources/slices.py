@@ -54,7 +54,7 @@ class SliceTable:
         """Commit the full new content of every slice that ``rows`` holds."""
         if self.committed(version):
             return
-        rows.write.mode("overwrite").partitionBy("slice").parquet(f"{self.path}/rows/version={version}")
+        rows.write.mode("overwrite").option("compression", "zstd").partitionBy("slice").parquet(f"{self.path}/rows/version={version}")
         marker = f"{self.path}/commits/{version}"
         self._files.create(self._hadoop.Path(marker)).close()
         self._outdated("commits", marker)

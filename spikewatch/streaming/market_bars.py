@@ -26,7 +26,8 @@ _BARS = ("exchange string, asset string, market string, window_start timestamp,
 def market_records(tick_records: DataFrame, candle_records: DataFrame) -> DataFrame:
     """Usable ticks and one-second candles as one row set, each with a digest of its bytes and its slice."""
     def digested(records: DataFrame) -> DataFrame:
-        return records.select("offset", "value", F.unhex(F.sha2("value", 256)).alias("digest"))
+        # Half of the digest tells records apart as well, and it is most of what a record takes in a shuffle and on disk.
+        return records.select("offset", "value", F.substring(F.unhex(F.sha2("value", 256)), 1, 16).alias("digest"))
 
     none = F.lit(None).cast("double")
     ticks = complete_ticks(decode_ticks(digested(tick_records), keep=("digest",))).select(
@@ -64,7 +65,9 @@ def start_market_bars(tick_records: DataFrame, candle_records: DataFrame, out: s
         try:
             touched = [r.slice for r in batch.select("slice").distinct().collect()]
             if touched:
-                records.replace(distinct_records(records.read(touched).unionByName(batch)), batch_id)
+                # Records of a market and slice stay together, so most of a bar is summed up where they are read again.
+                together = records.read(touched).unionByName(batch).repartition(*PRICE_BAR_KEYS, "slice")
+                records.replace(distinct_records(together), batch_id)
                 bars.replace(market_bars(records.read(touched)), batch_id)
         finally:
             batch.unpersist()
