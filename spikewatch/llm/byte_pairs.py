@@ -196,7 +196,7 @@ def decode(ids: Column, tokens: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
         table = tokens.value.__getitem__
-        return pa.array((None if not x.is_valid else b"".join(map(table, x.values.to_pylist())) for x in lists),
+        return pa.array((None if not x.is_valid else b"".join(map(table, x.values.to_numpy().tolist())) for x in lists),
                         pa.binary())
 
     return joined(ids)
