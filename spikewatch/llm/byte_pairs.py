@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -180,12 +181,19 @@ def share_tokens(spark: SparkSession, ranks_path: str) -> Broadcast:
     return spark.sparkContext.broadcast(read_ranks(ranks_path))
 
 
+def _portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Batches a few rows at a time, so that no more results than those are in memory at once."""
+    for batch in batches:
+        for at in range(0, len(batch), AT_ONCE):
+            yield batch.slice(at, AT_ONCE)
+
+
 def encode(text: Column, tokens: Broadcast, pattern: str) -> Column:
     """Token ids of a text; ``pattern`` splits it into parts that are merged separately. NULL is empty."""
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        parts = (texts.slice(at, AT_ONCE).to_pylist() for at in range(0, max(len(texts), 1), AT_ONCE))
-        return pa.concat_arrays([packed_lists(_encoder(tokens, pattern)([t or "" for t in part])) for part in parts])
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _portions(batches):
+            yield packed_lists(_encoder(tokens, pattern)([t or "" for t in texts.to_pylist()]))
 
     # Spark repeats an expression for each column that reads it unless it may give another value each time.
     return ids.asNondeterministic()(text)
@@ -194,9 +202,10 @@ def encode(text: Column, tokens: Broadcast, pattern: str) -> Column:
 def decode(ids: Column, tokens: Broadcast) -> Column:
     """The bytes that token ids stand for. An id outside the vocabulary is an error; NULL gives NULL."""
     @F.arrow_udf("binary")
-    def joined(lists: pa.Array) -> pa.Array:
+    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = tokens.value.__getitem__
-        return pa.array((None if not x.is_valid else b"".join(map(table, x.values.to_numpy().tolist())) for x in lists),
-                        pa.binary())
+        for lists in _portions(batches):
+            yield pa.array((None if not x.is_valid else b"".join(map(table, x.values.to_numpy().tolist())) for x in lists),
+                           pa.binary())
 
     return joined(ids)

@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -40,6 +41,19 @@ def test_ids_equal_the_library(spark, ranks_path, monkeypatch):
     assert coded.limit(0).count() == 0
 
 
+def test_results_leave_a_few_rows_at_a_time(spark, ranks_path, monkeypatch):
+    made, arrow_udf = [], byte_pairs.F.arrow_udf
+    monkeypatch.setattr(byte_pairs.F, "arrow_udf", lambda kind: lambda f: made.append(f) or arrow_udf(kind)(f))
+    tokens = byte_pairs.share_tokens(spark, ranks_path)
+    byte_pairs.encode(byte_pairs.F.col("text"), tokens, SPLIT_PATTERN)
+    byte_pairs.decode(byte_pairs.F.col("ids"), tokens)
+    texts = odd_texts() * 3
+    coded = list(made[0](iter([pa.array(texts)])))
+    back = list(made[1](iter([pa.concat_arrays(coded)])))
+    assert max(map(len, coded + back)) <= byte_pairs.AT_ONCE < len(texts)
+    assert [b for part in back for b in part.to_pylist()] == [(t or "").encode() for t in texts]
+
+
 def test_a_full_memory_starts_afresh(ranks_path, monkeypatch):
     monkeypatch.setattr(pieces, "REMEMBERED", 7)
     monkeypatch.setattr(pieces, "AT_ONCE", 50)
