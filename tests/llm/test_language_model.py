@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spikewatch.llm import language_model
@@ -54,7 +55,7 @@ def test_base_scores_are_exact(spark, monkeypatch, frequent):
 def test_probabilities_sum_to_one_and_predict(spark):
     texts = made_up_texts(3_000, 2)
     model = train(spark.createDataFrame([(t,) for t in texts], "text string"))
-    read = language_model.TokenHashes()
+    read = language_model.token_hashes
     sums = []
     for before in [*(f"w{i}" for i in range(50)), "", "unseen"]:
         after = [read([f"{before} w{i}"])[0][-3:-1] for i in range(50)] + [read([before])[0][-2:]]
@@ -93,6 +94,20 @@ def test_words_and_pairs_too_rare_for_the_filter_count(spark, monkeypatch, held,
         assert abs(r.score - want) <= off * len(text)
 
 
+def test_counts_leave_in_lists_and_add_up(monkeypatch):
+    for name, value in {"BUCKETS": 8, "AT_ONCE": 50, "COUNTED_AT_ONCE": 2_000, "BUCKETS_AT_ONCE": 3}.items():
+        monkeypatch.setattr(language_model, name, value)
+    texts = made_up_texts(300, 6)
+    sent = pa.Table.from_batches(language_model._count(iter([pa.record_batch({"text": texts})])))
+    used = Counter(w for t in texts for w in tokens(t))
+    pairs = Counter(p for t in texts for p in zip([" ", *tokens(t)], tokens(t), strict=False))
+    assert len(sent) < len(pairs)
+    got = pa.Table.from_batches(language_model._add_up(iter(sent.sort_by("bucket").to_batches()))).to_pylist()
+    assert len({(r["kind"], r["key"]) for r in got}) == len(got)
+    assert sorted(r["n"] for r in got if r["kind"] == language_model.WORD) == sorted(used.values())
+    assert sorted(r["n"] for r in got if r["kind"] == language_model.PAIR) == sorted(n for n in pairs.values() if n > 1)
+
+
 def test_counts_come_back_from_the_filter(spark):
     pick = np.random.default_rng(5)
     keys = pick.integers(0, 1 << 62, 20_000)
