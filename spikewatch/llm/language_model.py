@@ -220,16 +220,41 @@ class LanguageModel:
         return self.read(hashes)[0]
 
 
+def _with_weights(pairs: DataFrame, words: DataFrame, tokens: int) -> DataFrame:
+    """Pairs with the weight for smoothing of their first word (``free``) and the uses of their second.
+
+    A few frequent words open or close most pairs. They are looked up in memory, so
+    only pairs with another word are joined, and no join meets a word with very many pairs.
+    """
+    frequent = words.where(F.col("uses") > tokens / FREQUENT_SHARE).select("word", "free", "uses").toArrow().sort_by("word")
+    above_all = np.iinfo(np.int64).max  # so that the search for any word ends at an entry
+    shared = words.sparkSession.sparkContext.broadcast(tuple(np.append(c.to_numpy(), above_all) for c in frequent.columns))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, *weights = shared.value
+        for batch in batches:
+            key = batch.column("key").to_numpy().view(np.uint64)
+            found = []
+            for word, weight in zip((key >> np.uint64(32), key & np.uint64(0xFFFFFFFF)), weights, strict=True):
+                at = np.searchsorted(known, word.view(np.int64))
+                found.append(pa.array(weight[at], mask=known[at] != word.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, "free", "uses"])
+
+    pairs = pairs.mapInArrow(look_up, T.StructType([*pairs.schema, *T.StructType.fromDDL("free long, uses long")]))
+    for weight, word in (("free", F.shiftrightunsigned("key", 32)), ("uses", F.col("key").bitwiseAND(0xFFFFFFFF))):
+        others = pairs.where(F.col(weight).isNull()).drop(weight).withColumn("word", word)
+        others = others.join(words.select("word", weight), "word").drop("word")
+        pairs = pairs.where(F.col(weight).isNotNull()).unionByName(others)
+    return pairs
+
+
 def _exact_gains(counts: DataFrame, words: DataFrame, tokens: int, least: int) -> DataFrame:
     """(kind, key, n, gain) of every word, and of the pairs that are too rare for the filter."""
-    first, second = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF)
     alone = F.when(F.col("uses") < least, F.log10("uses")).otherwise(0.0)
     smoothing = F.when(F.col("opened") < least, F.log10(F.col("free") / (F.col("opened") + F.col("free")))).otherwise(0.0)
-    of_words = counts.where(F.col("kind") == WORD).withColumn("word", first).join(words, "word").select(
+    of_words = counts.where(F.col("kind") == WORD).withColumn("word", F.shiftrightunsigned("key", 32)).join(words, "word").select(
         "kind", "key", "n", (alone + smoothing).alias("gain"))
-    rare = counts.where((F.col("kind") == PAIR) & (F.col("n") < least))
-    rare = rare.withColumn("word", second).join(words.select("word", "uses"), "word").withColumn("word", first)
-    rare = rare.join(words.select("word", "free"), "word")
+    rare = _with_weights(counts.where((F.col("kind") == PAIR) & (F.col("n") < least)).select("kind", "key", "n"), words, tokens)
     share = F.col("n") * float(tokens) / (F.col("free") * F.col("uses"))
     return of_words.unionByName(rare.select("kind", "key", F.lit(None).cast("long").alias("n"), F.log10(share + 1).alias("gain")))
 

@@ -94,6 +94,18 @@ def test_words_and_pairs_too_rare_for_the_filter_count(spark, monkeypatch, held,
         assert abs(r.score - want) <= off * len(text)
 
 
+def test_pairs_of_frequent_words_are_weighed_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_SHARE", 100)
+    uses = {1: 500, 2: 400, 0xFFFFFFFF: 300, 7: 3, 0xFFFFFFF0: 2}  # the last two are not frequent among 1,000 tokens
+    words = spark.createDataFrame([(w, n, n + 1) for w, n in uses.items()], "word long, uses long, free long")
+    pairs = [(a, b) for a in uses for b in uses]
+    keys = spark.createDataFrame([(int(np.uint64(a << 32 | b).astype(np.int64)), 2) for a, b in pairs], "key long, n long")
+    want = sorted((uses[a] + 1, uses[b]) for a, b in pairs)
+    assert sorted((r.free, r.uses) for r in language_model._with_weights(keys, words, 1_000).collect()) == want
+    joined = language_model._with_weights(keys, words.where("uses > 10"), 1_000)  # nothing to join the others with
+    assert sorted((r.free, r.uses) for r in joined.collect()) == [x for x in want if min(x) > 10]
+
+
 def test_counts_leave_in_lists_and_add_up(monkeypatch):
     for name, value in {"BUCKETS": 8, "AT_ONCE": 50, "COUNTED_AT_ONCE": 2_000, "BUCKETS_AT_ONCE": 3}.items():
         monkeypatch.setattr(language_model, name, value)
